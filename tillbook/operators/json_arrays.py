@@ -1,0 +1,38 @@
+"""Strict parsing of a text column that should hold one JSON array."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+
+
+def with_json_array(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
+    """Add column ``name``: ``text`` as an array of ``element_type``, or null if it is not one.
+
+    On its own ``from_json`` ignores whatever follows the array and salvages parts of broken
+    text. Parsing the text inside an envelope shows both: a sound array is the envelope's only
+    value and leaves its closing field readable.
+    """
+    envelope = F.from_json(
+        F.concat(F.lit('{"arrays":['), text, F.lit('],"closed":true}')),
+        f"arrays array<array<{element_type}>>, closed boolean, error string",
+        _STRICT,
+    )
+    parsed = F.col(name)
+    sound = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["arrays"]) == 1)
+    return with_computed_once(rows, name, envelope).withColumn(
+        name, F.when(sound, F.get(parsed["arrays"], 0))
+    )
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters use it instead of recomputing it.
+
+    Spark copies a projected expression into each filter that it pushes down, but it leaves the
+    output of a generator alone.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
