@@ -1,0 +1,179 @@
+"""The command line: ``python -m tillbook``, or ``spark-submit`` with ``tillbook/__main__.py``."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import os
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+import tillbook
+from tillbook.operators.items import ItemRules, OnMalformed
+from tillbook.plans.expense_etl import Stage, run_expense_etl
+from tillbook.plans.record_items_etl import run_record_items_etl
+from tillbook.schemas import BILLS_ITEMS, RECORD_ITEMS
+from tillbook.session import build_session
+from tillbook.sources.application import Application, DatabaseApplication, FrameApplication
+from tillbook.sources.database import Database
+from tillbook.sources.folders import publish
+from tillbook.sources.lake import Lake
+from tillbook.sources.tables import read_evolving
+from tillbook.sources.warehouse import (
+    CatalogWarehouse,
+    DatabaseWarehouse,
+    FolderWarehouse,
+    Warehouse,
+)
+from tillbook.streaming.arrivals import DistinctStatesStream, ExtractLagStream
+from tillbook.streaming.items import ItemStream, NewestItemsStream
+from tillbook.streaming.outcome import OutcomeStream, RevisedOutcomeStream
+from tillbook.streaming.uploads import SpendLimitStream, UploadSessionStream
+
+# The JDBC class for each kind of database address.
+JDBC_CLASSES = {
+    "mysql": "com.mysql.cj.jdbc.Driver",
+    "postgresql": "org.postgresql.Driver",
+    "derby": "org.apache.derby.jdbc.EmbeddedDriver",
+}
+
+STREAMS = {
+    "items": ItemStream,
+    "newest-items": NewestItemsStream,
+    "outcome": OutcomeStream,
+    "revised-outcome": RevisedOutcomeStream,
+    "distinct-states": DistinctStatesStream,
+    "extract-lag": ExtractLagStream,
+    "upload-sessions": UploadSessionStream,
+    "spend-limit": SpendLimitStream,
+}
+
+_WAREHOUSE_HELP = "a JDBC address, catalog:NAMESPACE[:FORMAT], or a folder"
+
+
+def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that take a session and a data folder, by name."""
+    jobs = {}
+    for module in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
+        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in members:
+            parameters = inspect.signature(function).parameters.values()
+            required = [each.name for each in parameters if each.default is each.empty]
+            if required == ["spark", "data_dir"] and not name.startswith("_"):
+                jobs[name] = function
+    return jobs
+
+
+def open_database(spark: SparkSession, url: str, role: str, connections: int) -> Database:
+    """Credentials come from ``TILLBOOK_<ROLE>_USER`` and ``_PASSWORD``, not the command line."""
+    kind = url.split(":")[1]
+    if kind not in JDBC_CLASSES:
+        raise ValueError(f"unsupported database {kind!r}; use one of {', '.join(JDBC_CLASSES)}")
+    variables = {name: f"TILLBOOK_{role}_{name}".upper() for name in ("user", "password")}
+    credentials = {name: os.environ[key] for name, key in variables.items() if key in os.environ}
+    return Database(spark, url, JDBC_CLASSES[kind], credentials, connections)
+
+
+def open_application(spark: SparkSession, location: str, connections: int) -> Application:
+    """The bills at a JDBC address or a Parquet path."""
+    if location.startswith("jdbc:"):
+        return DatabaseApplication(open_database(spark, location, "application", connections))
+    return FrameApplication(read_evolving(spark, location))
+
+
+def open_warehouse(
+    spark: SparkSession, location: str, connections: int, role: str = "warehouse"
+) -> Warehouse:
+    """The warehouse at a JDBC address, in a catalog namespace or in a folder."""
+    if location.startswith("jdbc:"):
+        return DatabaseWarehouse(open_database(spark, location, role, connections))
+    if location.startswith("catalog:"):
+        return CatalogWarehouse(spark, *location.split(":")[1:])
+    return FolderWarehouse(spark, location)
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in table_jobs().items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    result = table_jobs()[options.job](build_session(options.job), options.data)
+    if options.output:
+        publish(result, options.output)
+    else:
+        result.show()
+
+
+def _etl_arguments(options: argparse.Namespace) -> tuple[Application, Warehouse, Lake, ItemRules]:
+    spark = build_session(options.command)
+    return (
+        open_application(spark, options.application, options.connections),
+        open_warehouse(spark, options.warehouse, options.connections),
+        Lake(spark, options.lake),
+        ItemRules(on_malformed=options.on_malformed),
+    )
+
+
+def _run_expense_etl(options: argparse.Namespace) -> None:
+    run_expense_etl(*_etl_arguments(options), stop_after=options.stop_after)
+
+
+def _run_record_items_etl(options: argparse.Namespace) -> None:
+    application, warehouse, lake, rules = _etl_arguments(options)
+    if options.follow:
+        followed = open_warehouse(lake.spark, options.follow, options.connections, "followed")
+        run_record_items_etl(application, warehouse, lake, rules, BILLS_ITEMS, followed)
+    else:
+        run_record_items_etl(application, warehouse, lake, rules, RECORD_ITEMS)
+
+
+def _run_stream(options: argparse.Namespace) -> None:
+    job = STREAMS[options.job](build_session(options.job), options.path)
+    job.start(options.inbox, options.every, options.files_per_batch).awaitTermination()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description=tillbook.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(action=action)
+        return subparser
+
+    command("list", _list_jobs, "list the jobs that read a data folder")
+
+    run = command("run", _run_job, "run one of those jobs")
+    run.add_argument("job", choices=table_jobs(), metavar="JOB")
+    run.add_argument("--data", required=True, help="the folder with the input tables")
+    run.add_argument("--output", help="a new Parquet folder; without it, some rows are shown")
+
+    expense = command("expense-etl", _run_expense_etl, "load items and daily expenses")
+    records = command("record-items-etl", _run_record_items_etl, "load items with dates as text")
+    for etl in (expense, records):
+        etl.add_argument("--application", required=True, help="a JDBC address or a Parquet path")
+        etl.add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
+        etl.add_argument("--lake", required=True, help="this job's own folder for its runs' files")
+        etl.add_argument("--connections", type=int, default=8, help="per database (default: 8)")
+        etl.add_argument("--on-malformed", choices=list(OnMalformed), default=OnMalformed.DEFAULT)
+    expense.add_argument("--stop-after", choices=list(Stage), help="leave the rest to the next run")
+    records.add_argument("--follow", help=f"take the mark from the main job in {_WAREHOUSE_HELP}")
+
+    stream = command("stream", _run_stream, "keep a table current while bill files arrive")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
+    stream.add_argument("--path", required=True, help="where the job keeps tables and progress")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments``, by default the process's own, describe."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    options.action(options)

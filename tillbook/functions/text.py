@@ -17,8 +17,9 @@ def number(text: Column) -> Column:
     A plain cast would also accept ``NaN``, ``Infinity`` and ``2d``, and one such value would
     spoil every sum it reaches.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER), F.when(F.abs(value) < math.inf, value))
+    # The remainder leaves a finite number as it is and makes NaN of one that overflowed.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite)
 
 
 def ascii_digits(text: Column) -> Column:

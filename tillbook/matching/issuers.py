@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.spelling import composed, slip_keys, without_blanks
 from tillbook.functions.text import commonest, fingerprint
 from tillbook.operators.bills import UNKNOWN_ISSUER
-from tillbook.operators.components import as_nodes, links_by_shared_key, with_component
+from tillbook.operators.components import links_by_shared_key, with_component
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS
+from tillbook.sources.scratch import numbered
 from tillbook.sources.tables import read_table
 
 
@@ -21,9 +22,8 @@ def spelling_groups(bills: DataFrame, min_slip_length: int = 8) -> DataFrame:
     """
     form = F.col("form")
     counts = bills.dropna(subset="issuer").groupBy("issuer").agg(F.count("*").alias("bills"))
-    spellings = as_nodes(counts.withColumn("form", without_blanks(composed("issuer")))).where(
-        ~form.isin("", UNKNOWN_ISSUER)
-    )
+    formed = numbered(counts.withColumn("form", without_blanks(composed("issuer"))), "node")
+    spellings = formed.where(~form.isin("", UNKNOWN_ISSUER))
     keys = F.when(F.length(form) >= min_slip_length, slip_keys(form)).otherwise(
         F.array(fingerprint(form))
     )

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.spelling import composed, product_words, slip_keys
 from tillbook.functions.text import commonest, fingerprint
 from tillbook.operators.bills import has_known_issuer
-from tillbook.operators.components import as_nodes, with_component
+from tillbook.operators.components import with_component
 from tillbook.operators.loads import LOAD_ORDER, current_items, names_a_product
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, numbered
 from tillbook.sources.tables import read_table
 
 # How a name without its blanks states a pack: a weight or volume, or a count such as "x12".
@@ -29,12 +29,13 @@ def product_catalog(items: DataFrame, dominance: int = 3, min_slip_length: int =
     """
     counts = items.where(names_a_product()).groupBy("name").agg(F.count("*").alias("item_rows"))
     names = materialize(_with_form(counts))
-    forms = as_nodes(
+    forms = numbered(
         names.groupBy("form").agg(
             F.sum("item_rows").alias("item_rows"),
             commonest("pack", "item_rows").alias("pack"),
             commonest("stem", "item_rows").alias("stem"),
-        )
+        ),
+        "node",
     )
     links = materialize(_dominant_neighbours(forms, dominance, min_slip_length))
     products = with_component(forms, links).join(links, F.col("node") == F.col("b"), "left")

@@ -13,7 +13,7 @@ from tillbook.functions.dates import timestamp_literal
 from tillbook.functions.expense_types import UNTYPED
 from tillbook.functions.spelling import product_words
 from tillbook.functions.text import commonest
-from tillbook.operators.json_arrays import with_computed_once
+from tillbook.operators.parsing import with_computed_once
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
 from tillbook.sources.tables import read_table

@@ -9,66 +9,57 @@ for pairs that were found elsewhere. One giant basket therefore forms no pairs a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
 from tillbook.operators.skew import join_per_key, pairs_in_tiles
-from tillbook.sources.scratch import materialize
-
-_PAIR = ["name_a", "name_b"]
+from tillbook.sources.scratch import materialize, numbered
 
 
 def frequent_pairs(lines: DataFrame, min_baskets: int, large_basket: int = 32) -> DataFrame:
     """From rows of ``basket`` and ``name``: the pairs that share at least ``min_baskets``.
 
-    Returns ``name_a`` < ``name_b``, their shared ``baskets``, and ``baskets_a`` and ``baskets_b``
-    for each name alone. ``large_basket`` is the size above which a look-up is cheaper than
-    pairing; it does not affect the result.
+    Returns the number of shared ``baskets`` and the structs ``a`` < ``b``, each with a ``name``
+    and its own number of ``baskets``. ``large_basket`` is the size above which a look-up is
+    cheaper than pairing; it does not affect the result.
     """
-    lines = _frequent_lines(lines, min_baskets)
-    largest_first = Window.partitionBy("name").orderBy(F.desc("size"), "basket")
-    deferred = materialize(
-        lines.where(F.col("size") > large_basket)
-        .withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_baskets)
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list("basket")).alias("deferred"))
-    )
-    paired = (
-        join_per_key(lines, deferred, ["name"], "left")
-        .withColumn("deferred", F.coalesce("deferred", F.array()))
-        .where(~F.array_contains("deferred", F.col("basket")))
-    )
-    looked_up = F.array_union("a.deferred", "b.deferred")
+    distinct = lines.select("basket", "name").distinct()
+    counts = distinct.groupBy("name").agg(F.count("*").alias("baskets"))
+    names = numbered(counts.where(F.col("baskets") >= min_baskets), "code")
+    coded = join_per_key(distinct, names, ["name"]).select("basket", "code")
+    sizes = coded.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = materialize(join_per_key(coded, sizes.where("size > 1"), ["basket"]))
+    pairs = _count_pairs(sized, min_baskets, large_basket)
+    for side in "ab":
+        labels = names.select(F.col("code").alias(side), F.struct("name", "baskets").alias("label"))
+        pairs = join_per_key(pairs, labels, [side]).withColumnRenamed("label", f"{side}_label")
+    both = ("a_label", "b_label")
+    return pairs.select(F.least(*both).alias("a"), F.greatest(*both).alias("b"), "baskets")
+
+
+def _count_pairs(lines: DataFrame, min_baskets: int, large_basket: int) -> DataFrame:
+    large = lines.where(F.col("size") > large_basket)
+    rank = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "basket"))
+    deferred = materialize(large.withColumn("rank", rank).where(F.col("rank") < min_baskets))
+    paired = lines.join(deferred, ["basket", "code"], "left_anti")
+    met = pairs_in_tiles(paired, ["basket"], F.col("code"), "size").groupBy("a", "b").count()
+
+    # Each list holds fewer than ``min_baskets`` baskets.
+    lists = deferred.groupBy("code").agg(F.collect_list("basket"))
+    for side in "ab":
+        met = join_per_key(met, lists.toDF(side, f"{side}_deferred"), [side], "left")
+    to_look_up = F.array_union(*[F.coalesce(f"{side}_deferred", F.array()) for side in "ab"])
     candidates = materialize(
-        pairs_in_tiles(paired, ["basket"], F.struct("name", "baskets", "deferred"), "size")
-        .groupBy(
-            *[F.col(f"{side}.name").alias(f"name_{side}") for side in "ab"],
-            *[F.col(f"{side}.baskets").alias(f"baskets_{side}") for side in "ab"],
-            looked_up.alias("deferred"),
+        met.select("a", "b", "count", to_look_up.alias("deferred")).where(
+            F.col("count") + F.size("deferred") >= min_baskets
         )
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") + F.size("deferred") >= min_baskets)
     )
-    found = _shared_deferred_baskets(candidates, lines.where(F.col("size") > large_basket))
+
+    found = candidates.select("a", "b", F.explode("deferred").alias("basket"))
+    for side in "ab":
+        members = large.select("basket", F.col("code").alias(side))
+        found = found.join(members, ["basket", side], "left_semi")
     return (
-        candidates.join(found, _PAIR, "left")
-        .withColumn("baskets", F.col("baskets") + or_zero("count"))
+        candidates.select("a", "b", "count")
+        .union(found.select("a", "b", F.lit(1)))
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
-        .select(*_PAIR, "baskets", "baskets_a", "baskets_b")
     )
-
-
-def _frequent_lines(lines: DataFrame, min_baskets: int) -> DataFrame:
-    """Distinct lines of frequent names, with the name's ``baskets`` and the basket's ``size``."""
-    distinct = lines.select("basket", "name").distinct()
-    names = distinct.groupBy("name").agg(F.count("*").alias("baskets"))
-    frequent = join_per_key(distinct, names.where(F.col("baskets") >= min_baskets), ["name"])
-    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(join_per_key(frequent, sizes.where("size > 1"), ["basket"]))
-
-
-def _shared_deferred_baskets(candidates: DataFrame, lines: DataFrame) -> DataFrame:
-    shared = candidates.select(*_PAIR, F.explode("deferred").alias("basket"))
-    for side in _PAIR:
-        members = lines.select("basket", F.col("name").alias(side))
-        shared = shared.join(members, ["basket", side], "left_semi")
-    return shared.groupBy(*_PAIR).count()

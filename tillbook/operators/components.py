@@ -9,11 +9,6 @@ from tillbook.operators.skew import join_per_key
 from tillbook.sources.scratch import materialize
 
 
-def as_nodes(rows: DataFrame) -> DataFrame:
-    """Give each row a ``node`` number, stored so that it is the same in every later step."""
-    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
-
-
 def links_by_shared_key(keyed: DataFrame) -> DataFrame:
     """From rows of ``node`` and ``key``: links ``a``, ``b`` that connect all nodes of each key.
 

@@ -15,7 +15,7 @@ from tillbook.functions.dates import DATE_REPLACEMENTS, bill_date, gregorian_tex
 from tillbook.functions.expense_types import EXPENSE_LABELS, expense_type
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import number
-from tillbook.operators.json_arrays import with_json_array
+from tillbook.operators.parsing import with_json_array
 
 # Every field is read as text, because the application writes numbers with and without quotes.
 ITEM_OBJECT = (
@@ -51,11 +51,6 @@ class ItemRules:
 STANDARD_RULES = ItemRules()
 
 
-def opening_character() -> Column:
-    """The first character of ``items`` that is not white space; empty for blank text."""
-    return F.substring(F.ltrim("items", F.lit(_JSON_WHITESPACE)), 1, 1)
-
-
 def with_item_objects(bills: DataFrame) -> DataFrame:
     """Add ``objects``: the items as written, or null unless they are an array of objects.
 
@@ -71,30 +66,44 @@ def with_item_lines(bills: DataFrame, on_malformed: OnMalformed = OnMalformed.DE
     null line, and by default so has a bill whose text is missing or unreadable. Read the values
     of a line with :func:`line_fields`.
     """
-    text, objects, opening = F.col("items"), F.col("objects"), opening_character()
-    as_array = F.when(opening == "{", F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    null_line = F.array(F.lit(None).cast(ITEM_OBJECT))
-    lines = (
-        F.when(text == NO_ITEMS, null_line)
-        .when(objects.isNotNull() & ((opening == "[") | (F.size(objects) == 1)), objects)
-        .when(opening == "", F.array())
-        .otherwise(_malformed_lines(on_malformed, null_line))
-    )
-    return (
-        with_json_array(bills, "objects", as_array, ITEM_OBJECT)
-        .withColumns({"lines": lines, "total_only": text.eqNullSafe(NO_ITEMS)})
-        .drop("objects")
+    return _parsed(bills).withColumn("lines", _lines(on_malformed)).drop("opening", "objects")
+
+
+def explode_lines(bills: DataFrame, on_malformed: OnMalformed = OnMalformed.DEFAULT) -> DataFrame:
+    """Like :func:`with_item_lines`, but with one row per ``line``."""
+    line = F.explode(_lines(on_malformed))
+    return _parsed(bills).withColumn("line", line).drop("opening", "objects")
+
+
+def _parsed(bills: DataFrame) -> DataFrame:
+    text = F.col("items")
+    shaped = bills.withColumns(
+        {
+            "total_only": text.eqNullSafe(NO_ITEMS),
+            "opening": F.substring(F.ltrim(text, F.lit(_JSON_WHITESPACE)), 1, 1),
+        }
     )
+    in_brackets = F.concat(F.lit("["), text, F.lit("]"))
+    as_array = F.when(F.col("opening") == "{", in_brackets).otherwise(text)
+    return with_json_array(shaped, "objects", as_array, ITEM_OBJECT)
 
 
-def _malformed_lines(on_malformed: OnMalformed, null_line: Column) -> Column:
+def _lines(on_malformed: OnMalformed) -> Column:
+    objects, opening = F.col("objects"), F.col("opening")
+    null_line = F.array(F.lit(None).cast(ITEM_OBJECT))
     match OnMalformed(on_malformed):
         case OnMalformed.DEFAULT:
-            return null_line
+            unreadable = null_line
         case OnMalformed.DROP:
-            return F.array()
+            unreadable = F.array()
         case OnMalformed.FAIL:
-            return F.raise_error(F.format_string("bill %s has unreadable items", "id"))
+            unreadable = F.raise_error(F.format_string("bill %s has unreadable items", "id"))
+    return (
+        F.when(F.col("total_only"), null_line)
+        .when(objects.isNotNull() & ((opening == "[") | (F.size(objects) == 1)), objects)
+        .when(opening == "", F.array())
+        .otherwise(unreadable)
+    )
 
 
 def line_total(line: Column) -> Column:
@@ -119,11 +128,6 @@ def line_fields(line: Column, labels: Mapping[str, str] = EXPENSE_LABELS) -> dic
     }
 
 
-def explode_lines(bills: DataFrame, on_malformed: OnMalformed = OnMalformed.DEFAULT) -> DataFrame:
-    """One row per item, in column ``line``, beside the columns of its bill."""
-    return with_item_lines(bills, on_malformed).withColumn("line", F.explode("lines"))
-
-
 def with_date_text(bills: DataFrame) -> DataFrame:
     """The bills that loads keep: those whose date was filled in, readable or not."""
     return bills.where(has_date_text(F.col("date")))

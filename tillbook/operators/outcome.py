@@ -34,11 +34,8 @@ def sum_by_type(items: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     Conditional sums over the fixed list need one shuffle where a pivot needs two, give the same
     columns whatever types occur, and also run on streams.
     """
-    kind, total = F.col("type"), F.col("total")
-    per_type = [
-        F.sum(F.when(kind == name, total).otherwise(0.0)).alias(name) for name in EXPENSE_TYPES
-    ]
-    return items.groupBy(*keys).agg(*per_type, F.sum(total).alias("total"))
+    per_type = [F.expr(f"sum(if(type = '{name}', total, 0)) AS {name}") for name in EXPENSE_TYPES]
+    return items.groupBy(*keys).agg(*per_type, F.sum("total").alias("total"))
 
 
 def as_money(sums: DataFrame) -> DataFrame:
@@ -48,4 +45,6 @@ def as_money(sums: DataFrame) -> DataFrame:
 
 def daily_outcome(items: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """Spend per store and day, leaving out unknown issuers and rows with a null anywhere."""
-    return as_money(sum_by_type(counted_items(items).dropna(), [*OUTCOME_KEY, *also_by]))
+    nullable = [field.name for field in items.schema if field.nullable]
+    complete = counted_items(items).dropna(subset=nullable)
+    return as_money(sum_by_type(complete, [*OUTCOME_KEY, *also_by]))

@@ -1,4 +1,4 @@
-"""Strict parsing of a text column that should hold one JSON array."""
+"""Parsing text columns strictly, and only once per row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -50,5 +50,5 @@ def pairs_in_tiles(
         F.explode(F.sequence(F.lit(0), own)).alias("low"),
         own.alias("high"),
     )
-    met = left.join(right.hint("shuffle_hash"), [*keys, "low", "high"]).where("low < high OR a < b")
+    met = left.join(right.hint("merge"), [*keys, "low", "high"]).where("low < high OR a < b")
     return met.select(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

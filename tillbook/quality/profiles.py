@@ -6,7 +6,7 @@ from pyspark.sql.types import FractionalType, NumericType, StringType, StructFie
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import fingerprint
-from tillbook.operators.json_arrays import with_computed_once, with_json_array
+from tillbook.operators.parsing import with_computed_once, with_json_array
 from tillbook.schemas import BILLS, BILLS_EXTRACTED
 from tillbook.sources.tables import read_table
 

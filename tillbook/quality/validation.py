@@ -8,7 +8,7 @@ from tillbook.functions.money import money, or_zero
 from tillbook.functions.text import number
 from tillbook.operators.bills import is_eligible
 from tillbook.operators.items import NO_ITEMS, line_total, with_item_lines, with_item_objects
-from tillbook.operators.json_arrays import with_computed_once
+from tillbook.operators.parsing import with_computed_once
 from tillbook.schemas import BILLS, BILLS_EXTRACTED
 from tillbook.sources.folders import publish, read_partition
 from tillbook.sources.scratch import scratch_folder

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import bill_date, month_of
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.operators.bills import is_eligible
+from tillbook.operators.parsing import with_computed_once
 from tillbook.schemas import BILLS, BILLS_EXTRACTED, BILLS_ITEMS
 from tillbook.sources.tables import read_table
 
@@ -23,8 +24,7 @@ def vat_summary(bills: DataFrame) -> DataFrame:
     """Header amounts of eligible, dated bills per store and month, and the base that was taxed."""
     taxed = F.col("vat_price") > 0
     return (
-        bills.where(is_eligible())
-        .withColumn("month", month_of(bill_date(F.col("date"))))
+        with_computed_once(bills.where(is_eligible()), "month", month_of(bill_date(F.col("date"))))
         .dropna(subset="month")
         .groupBy(or_zero("store_id").alias("store_id"), "month")
         .agg(
@@ -43,9 +43,9 @@ def entry_delays(bills: DataFrame, late_after_days: int = 7) -> DataFrame:
     the calendar and not with its bills.
     """
     delay = F.col("delay")
+    days_passed = F.datediff(F.col("created_at").cast("date"), bill_date(F.col("date")))
     histogram = (
-        bills.where(F.col("deleted_at").isNull())
-        .withColumn("delay", F.datediff(F.col("created_at").cast("date"), bill_date(F.col("date"))))
+        with_computed_once(bills.where(F.col("deleted_at").isNull()), "delay", days_passed)
         .dropna(subset=["store_id", "delay"])
         .groupBy("store_id", "delay")
         .count()

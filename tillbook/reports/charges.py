@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, whole_quotient
 from tillbook.operators.bills import is_eligible
 from tillbook.operators.items import line_fields, line_total, with_item_lines
-from tillbook.operators.json_arrays import with_computed_once
+from tillbook.operators.parsing import with_computed_once
 from tillbook.schemas import BILLS
 from tillbook.sources.tables import read_table
 

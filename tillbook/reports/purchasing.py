@@ -107,12 +107,12 @@ def bought_together(items: DataFrame, min_bills: int = 5) -> DataFrame:
     lines = items.where(F.col("name") != "").select(F.col("bill_id").alias("basket"), "name")
     all_bills = lines.agg(F.count_distinct("basket")).scalar()
     return frequent_pairs(lines, min_bills).select(
-        "name_a",
-        "name_b",
+        F.col("a.name").alias("name_a"),
+        F.col("b.name").alias("name_b"),
         F.col("baskets").alias("bills"),
-        F.col("baskets_a").alias("bills_a"),
-        F.col("baskets_b").alias("bills_b"),
-        (F.col("baskets") / F.col("baskets_a") * all_bills / F.col("baskets_b")).alias("lift"),
+        F.col("a.baskets").alias("bills_a"),
+        F.col("b.baskets").alias("bills_b"),
+        (F.col("baskets") / F.col("a.baskets") * all_bills / F.col("b.baskets")).alias("lift"),
     )
 
 

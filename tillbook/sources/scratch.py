@@ -37,3 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return read_parquet(rows.sparkSession, rows.schema, path)
+
+
+def numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Give each row a unique number, stored so that it is the same in every later step."""
+    return materialize(rows.withColumn(column, F.monotonically_increasing_id()))

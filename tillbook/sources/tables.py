@@ -31,15 +31,13 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name and cast; missing ones are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *[
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+    adjusted = {
+        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if types.get(field.name) != field.dataType
+    }
+    return rows.withColumns(adjusted).selectExpr(*schema.names)
 
 
 def read_landed(spark: SparkSession, path: str, absent_issuer: str | None = None) -> DataFrame:

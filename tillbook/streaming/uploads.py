@@ -80,8 +80,7 @@ class UploadSessionStream(StreamJob):
             )
             .select(*SESSION.names, F.lit(True).alias("is_new"))
         )
-        stored = self.sessions.read().join(slots.select("store_id"), "store_id", "left_semi")
-        spans = slots.unionByName(stored.withColumn("is_new", F.lit(False)))
+        spans = slots.unionByName(self._sessions_near(slots).withColumn("is_new", F.lit(False)))
         changed = (
             self._with_session_start(spans)
             .withColumn("is_changed", F.max("is_new").over(Window.partitionBy("store_id", "start")))
@@ -97,6 +96,12 @@ class UploadSessionStream(StreamJob):
     def result(self) -> DataFrame:
         return self.sessions.read().withColumn("total_price", money("total_price"))
 
+    def _sessions_near(self, slots: DataFrame) -> DataFrame:
+        """The stored sessions that end late enough for their store's new uploads to reach them."""
+        reach = slots.groupBy("store_id").agg((F.min("first_at") - F.lit(self.gap)).alias("since"))
+        stored = self.sessions.read().join(reach, "store_id")
+        return stored.where("last_at >= since").drop("since")
+
     def _with_session_start(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("store_id").orderBy("first_at")
         busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
