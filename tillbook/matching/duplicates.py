@@ -6,27 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import bill_date
+from tillbook.functions.text import fingerprint
 from tillbook.operators.bills import has_known_issuer
 from tillbook.operators.components import connected_components, links_by_shared_key
 from tillbook.operators.loads import LOAD_ORDER, current_items
 from tillbook.operators.similar_sets import SimilarSets, similar_sets
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS, BILLS_ITEMS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 
 def repeated_receipts(bills: DataFrame) -> DataFrame:
     """Group undeleted bills that share an image, or a store, known issuer, total and date."""
     path = F.col("bill_path")
-    header = ["store_id", "issuer", "total_price", "date"]
-    dated = bills.where(F.col("deleted_at").isNull()).withColumn("date", bill_date(F.col("date")))
-    by_image = dated.where(path != "").select(F.col("id").alias("node"), path.alias("key"))
-    by_header = (
-        dated.where(has_known_issuer())
-        .dropna(subset=header)
-        .select(F.col("id").alias("node"), F.struct(*header).alias("key"))
+    live = bills.where(F.col("deleted_at").isNull())
+    has_header = has_known_issuer() & F.isnotnull("store_id") & F.isnotnull("total_price")
+    # Adding zero turns -0.0 into 0.0, so that the two are one total.
+    header = fingerprint("store_id", "issuer", F.col("total_price") + 0, "day")
+    keys = F.array(
+        F.when(path != "", fingerprint(path)), F.when(has_header & F.isnotnull("day"), header)
     )
-    return _bill_groups(links_by_shared_key(by_image).unionByName(links_by_shared_key(by_header)))
+    keyed = live.withColumn("day", bill_date(F.col("date"))).select(
+        F.col("id").alias("node"), F.explode(keys).alias("key")
+    )
+    return _bill_groups(links_by_shared_key(materialize(keyed.dropna())))
 
 
 def _bill_groups(links: DataFrame) -> DataFrame:

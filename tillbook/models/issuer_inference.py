@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import timestamp_literal
 from tillbook.functions.text import commonest
 from tillbook.operators.bills import has_known_issuer
-from tillbook.operators.loads import LOAD_ORDER, current_items, names_a_product
+from tillbook.operators.loads import LOAD_ORDER, names_a_product
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
 from tillbook.sources.scratch import materialize
@@ -22,6 +22,7 @@ from tillbook.sources.tables import read_table
 _SHARPNESS = 4
 _SMOOTHING = 0.5
 
+_LOAD = ["bill_id", *LOAD_ORDER]
 _STORE_CLUE = ["store_id", "clue"]
 
 
@@ -31,18 +32,13 @@ def infer_issuers(items: DataFrame, trained_until: datetime) -> DataFrame:
     Bills with a known issuer get a guess too, which shows how often the guesses are right. A
     store without a bill to learn from gets none.
     """
-    wanted = ["bill_id", "store_id", "issuer", "name", "type", "unit", *LOAD_ORDER]
-    lines = materialize(current_items(items.select(*wanted)))
-    bills = (
-        lines.groupBy("bill_id")
-        .agg(*[F.min(name).alias(name) for name in ("store_id", "issuer", "updated_at")])
-        .withColumn("is_known", has_known_issuer())
-    )
-    described = join_per_key(lines.select("bill_id", "name", "type", "unit"), bills, ["bill_id"])
+    bills = materialize(_latest_headers(items))
+    lines = join_per_key(items.select(*_LOAD, "name", "type", "unit"), bills, _LOAD)
     teaches = F.col("is_known") & (F.col("updated_at") < timestamp_literal(trained_until))
-    rules = _rules(_clues(described.where(teaches), "issuer"))
+    rules = _rules(_clues(lines.where(teaches), "issuer"))
+    clues = _clues(lines.where(~teaches), "bill_id", "is_known").distinct()
     return (
-        join_per_key(_clues(described.where(~teaches), "is_known"), rules, _STORE_CLUE)
+        join_per_key(clues, rules, _STORE_CLUE)
         .groupBy("bill_id", "store_id", "is_known", "issuer")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("bill_id", "store_id", "is_known")
@@ -50,10 +46,23 @@ def infer_issuers(items: DataFrame, trained_until: datetime) -> DataFrame:
     )
 
 
-def _clues(lines: DataFrame, carry: str) -> DataFrame:
-    """Each bill's distinct clues: its products, their first words, and its kinds of goods.
+def _latest_headers(items: DataFrame) -> DataFrame:
+    """One row per bill: its latest load, with the store and the issuer named there."""
+    header = ("store_id", "issuer")
+    return (
+        items.groupBy(*_LOAD)
+        .agg(*[F.min(name).alias(name) for name in header])
+        .groupBy("bill_id")
+        .agg(F.max(F.struct(*LOAD_ORDER, *header)).alias("latest"))
+        .select("bill_id", "latest.*")
+        .withColumn("is_known", has_known_issuer())
+    )
+
+
+def _clues(lines: DataFrame, *carry: str) -> DataFrame:
+    """Each line's clues: its product, the product's first word, and its kind of goods.
 
-    One clue is common to all bills, so the store's usual issuer is the guess of last resort.
+    One clue is common to all lines, so the store's usual issuer is the guess of last resort.
     """
     product = F.when(names_a_product(), F.lower(F.trim("name")))
     clues = F.array(
@@ -62,8 +71,8 @@ def _clues(lines: DataFrame, carry: str) -> DataFrame:
         F.concat(F.lit("family "), F.substring_index(product, " ", 1)),
         F.concat_ws(" ", F.lit("kind"), "type", "unit"),
     )
-    found = lines.select("bill_id", "store_id", carry, F.explode(clues).alias("clue"))
-    return found.dropna(subset="clue").withColumn("clue", F.xxhash64("clue")).distinct()
+    found = lines.select("store_id", *carry, F.explode(clues).alias("clue"))
+    return found.dropna(subset="clue").withColumn("clue", F.xxhash64("clue"))
 
 
 def _rules(examples: DataFrame) -> DataFrame:

@@ -1,51 +1,52 @@
 """Rating suppliers as cheap or dear after allowing for which products they sell."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.bills import has_known_issuer
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, numbered
 from tillbook.sources.tables import read_table
 
-_ISSUER = ("issuer",)
-_PRODUCT = ("name", "unit")
-_SWEEPS_PER_CHECKPOINT = 3
+_SWEEPS_PER_CHECKPOINT = 5
 
 
 def price_levels(items: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit log price as a product effect plus an issuer effect, by alternating means.
 
     ``price_level`` is the issuer's effect as a factor, so 1 means usual prices. Items are summed
-    per issuer and product once, and every sweep works on those cells.
+    per issuer and product once, and the sweeps shuffle only numbers, never the names.
     """
-    cells = materialize(
+    named = materialize(
         items.where((F.col("price") > 0) & (F.col("name") != "") & has_known_issuer())
-        .groupBy(*_ISSUER, *_PRODUCT)
+        .groupBy("issuer", "name", "unit")
         .agg(F.count("*").alias("item_rows"), F.sum(F.log("price")).alias("logs"))
     )
-    issuers = cells.groupBy(*_ISSUER).agg(
+    per_issuer = named.groupBy("issuer").agg(
         F.sum("item_rows").alias("item_rows"), F.count("*").alias("products")
     )
-    effects = issuers.select(*_ISSUER, F.lit(0.0).alias("effect"))
-    for sweep in range(1, sweeps + 1):
-        product_effects = _mean_residual(cells, effects, _ISSUER, _PRODUCT)
-        effects = _mean_residual(cells, product_effects, _PRODUCT, _ISSUER)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
+    issuers = numbered(per_issuer, "issuer_no")
+    products = numbered(named.select("name", "unit").distinct(), "product_no")
+    coded = join_per_key(named, products, ["name", "unit"])
+    coded = join_per_key(coded, issuers.select("issuer", "issuer_no"), ["issuer"])
+    cells = materialize(coded.select("issuer_no", "product_no", "item_rows", "logs"))
+
+    effects = issuers.select("issuer_no", F.lit(0.0).alias("effect"))
+    for sweep in range(sweeps):
+        if sweep and sweep % _SWEEPS_PER_CHECKPOINT == 0:
             effects = materialize(effects)
-    return issuers.join(effects.select(*_ISSUER, F.exp("effect").alias("price_level")), "issuer")
+        product_effects = _mean_residual(cells, effects, "issuer_no", "product_no")
+        effects = _mean_residual(cells, product_effects, "product_no", "issuer_no")
+    levels = effects.select("issuer_no", F.exp("effect").alias("price_level"))
+    return issuers.join(levels, "issuer_no").drop("issuer_no")
 
 
-def _mean_residual(
-    cells: DataFrame, effects: DataFrame, known: Sequence[str], wanted: Sequence[str]
-) -> DataFrame:
+def _mean_residual(cells: DataFrame, effects: DataFrame, known: str, wanted: str) -> DataFrame:
     residual = F.col("logs") - F.col("item_rows") * F.col("effect")
     return (
-        join_per_key(cells, effects, known)
-        .groupBy(*wanted)
+        join_per_key(cells, effects, [known])
+        .groupBy(wanted)
         .agg((F.sum(residual) / F.sum("item_rows")).alias("effect"))
     )
 

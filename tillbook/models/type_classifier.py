@@ -1,7 +1,8 @@
 """Suggesting expense types for items, with a weighted naive Bayes model.
 
 The model is a table of counts with one row per clue, and it is applied by a join. So it grows
-with the vocabulary without ever having to fit on one machine.
+with the vocabulary without ever having to fit on one machine. An item's name and its offer, which
+is its issuer and unit, are scored apart, since there are far fewer of each than of both together.
 """
 
 from datetime import datetime
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import timestamp_literal
 from tillbook.functions.expense_types import UNTYPED
+from tillbook.functions.money import or_zero
 from tillbook.functions.spelling import product_words
-from tillbook.functions.text import commonest
 from tillbook.operators.parsing import with_computed_once
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
-_DESCRIPTION = ("name", "issuer", "unit")
+_NAME = ("name",)
+_OFFER = ("issuer", "unit")
+_DESCRIPTION = (*_NAME, *_OFFER)
 
 # How far each kind of clue is trusted. The clues overlap, so none counts in full.
 CLUE_WEIGHTS = {"name": 0.7, "form": 0.4, "word": 0.4, "issuer": 0.15, "unit": 0.3, "offer": 0.15}
@@ -31,27 +35,29 @@ def _descriptions(items: DataFrame) -> DataFrame:
     return items.fillna("", subset=_DESCRIPTION)
 
 
-def _with_clues(descriptions: DataFrame) -> DataFrame:
-    """One row per description and clue: its ``kind``, its ``value`` and its ``weight``."""
+def _clue(kind: str, value: Column, among: Column | int = 1) -> Column:
+    weight = F.lit(CLUE_WEIGHTS.get(kind, 1.0)) / among
+    return F.struct(F.lit(kind).alias("kind"), value.alias("value"), weight.alias("weight"))
 
-    def clue(kind: str, value: Column, among: Column | int = 1) -> Column:
-        weight = F.lit(CLUE_WEIGHTS.get(kind, 1.0)) / among
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), weight.alias("weight"))
 
-    words, issuer, unit = F.col("words"), F.col("issuer"), F.col("unit")
+def _with_name_clues(names: DataFrame) -> DataFrame:
+    words = F.col("words")
     clues = F.concat(
-        F.array(
-            clue("prior", F.lit("")),
-            clue("name", F.col("name")),
-            clue("form", F.array_join(words, "")),
-            clue("issuer", issuer),
-            clue("unit", unit),
-            clue("offer", F.concat_ws("\n", issuer, unit)),
-        ),
-        F.transform(words, lambda word: clue("word", word, F.size(words))),
+        F.array(_clue("name", F.col("name")), _clue("form", F.array_join(words, ""))),
+        F.transform(words, lambda word: _clue("word", word, F.size(words))),
     )
-    worded = with_computed_once(descriptions, "words", product_words(F.col("name")))
-    return worded.select(*descriptions.columns, F.inline(clues))
+    worded = with_computed_once(names, "words", product_words(F.col("name")))
+    return worded.select(*names.columns, F.inline(clues))
+
+
+def _with_offer_clues(offers: DataFrame) -> DataFrame:
+    clues = F.array(
+        _clue("prior", F.lit("")),
+        _clue("issuer", F.col("issuer")),
+        _clue("unit", F.col("unit")),
+        _clue("offer", F.concat_ws("\n", *_OFFER)),
+    )
+    return offers.select(*offers.columns, F.inline(clues))
 
 
 def train(labelled: DataFrame) -> DataFrame:
@@ -59,30 +65,48 @@ def train(labelled: DataFrame) -> DataFrame:
 
     A type that was never seen with a clue gets no evidence from it and needs no row.
     """
-    examples = _descriptions(labelled).groupBy(*_DESCRIPTION, "type").count()
-    counts = _with_clues(examples).groupBy("kind", "value", "type").agg(F.sum("count").alias("seen"))
-    all_items = labelled.agg(F.count("*")).scalar()
-    priors = labelled.groupBy("type").count().withColumn("prior", F.col("count") / all_items)
-    evidence = F.when(F.col("kind") == "prior", F.log("prior")).otherwise(
-        F.log1p(F.col("seen") / (F.col("prior") * _SMOOTHING))
-    )
-    return join_per_key(counts, priors, ["type"]).select(
-        "kind", "value", "type", evidence.alias("evidence")
+    examples = _descriptions(labelled)
+    clues = _with_name_clues(examples.groupBy(*_NAME, "type").count()).unionByName(
+        _with_offer_clues(examples.groupBy(*_OFFER, "type").count()), allowMissingColumns=True
     )
+    counts = materialize(clues.groupBy("kind", "value", "type").agg(F.sum("count").alias("seen")))
+    is_prior, seen = F.col("kind") == "prior", F.col("seen")
+    all_items = counts.where(is_prior).agg(F.sum(seen)).scalar()
+    priors = counts.where(is_prior).select("type", (seen / all_items).alias("prior"))
+    lift = F.log1p(seen / (F.col("prior") * _SMOOTHING))
+    evidence = F.when(is_prior, F.log("prior")).otherwise(lift).alias("evidence")
+    return join_per_key(counts, priors, ["type"]).select("kind", "value", "type", evidence)
 
 
 def suggest(model: DataFrame, items: DataFrame) -> DataFrame:
     """The likeliest type, and its probability, for each distinct name, issuer and unit."""
-    clues = _with_clues(_descriptions(items).select(*_DESCRIPTION).distinct())
-    return (
-        clues.join(model, ["kind", "value"])
-        .groupBy(*_DESCRIPTION, "type")
-        .agg(F.exp(F.sum(F.col("weight") * F.col("evidence"))).alias("odds"))
-        .groupBy(*_DESCRIPTION)
-        .agg(
-            commonest("type", "odds").alias("predicted_type"),
-            (F.max("odds") / F.sum("odds")).alias("confidence"),
+    descriptions = materialize(_descriptions(items).select(*_DESCRIPTION).distinct())
+    scored = descriptions
+    parts = {"by_name": (_NAME, _with_name_clues), "by_offer": (_OFFER, _with_offer_clues)}
+    for column, (part, with_clues) in parts.items():
+        clues = with_clues(descriptions.select(*part).distinct())
+        scores = (
+            join_per_key(clues, model, ["kind", "value"])
+            .groupBy(*part, "type")
+            .agg(F.sum(F.col("weight") * F.col("evidence")).alias("score"))
         )
+        score_per_type = F.map_from_entries(F.collect_list(F.struct("type", "score"))).alias(column)
+        scored = join_per_key(scored, scores.groupBy(*part).agg(score_per_type), part, "left")
+
+    def doubt(entry: Column) -> Column:
+        score = entry["value"] + or_zero(F.try_element_at("by_name", entry["key"]))
+        return F.struct((-score).alias("doubt"), entry["key"].alias("type"))
+
+    # The priors are among an offer's clues, so every offer has a score for every type.
+    ranking = F.sort_array(F.transform(F.map_entries("by_offer"), doubt))
+    best = F.get("ranking", 0)
+    odds = F.aggregate(
+        "ranking.doubt", F.lit(0.0), lambda so_far, other: so_far + F.exp(best["doubt"] - other)
+    )
+    return (
+        with_computed_once(scored.dropna(subset="by_offer"), "ranking", ranking)
+        .withColumns({"predicted_type": best["type"], "confidence": 1 / odds})
+        .select(*_DESCRIPTION, "predicted_type", "confidence")
     )
 
 
@@ -92,4 +116,4 @@ def expense_type_classifier(
     """Learn from the items typed before ``trained_until`` and suggest a type for all others."""
     items = read_table(spark, data_dir, BILLS_ITEMS)
     teaches = (F.col("type") != UNTYPED) & (F.col("updated_at") < timestamp_literal(trained_until))
-    return suggest(train(items.where(teaches)), items.where(~teaches))
+    return suggest(materialize(train(items.where(teaches))), items.where(~teaches))

@@ -54,13 +54,13 @@ def newest_landed(landed: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:
     return newest.select(*[name if name in per else f"newest.{name}" for name in landed.columns])
 
 
-def newer_than_stored(landed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest ``landed`` row of each bill, unless its one ``stored`` row is at least as new.
+def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """With one row per bill on both sides: those ``arrived`` that are newer than the ``stored``.
 
-    The stored row that it supersedes, if any, comes along in column ``stored``.
+    The row that each one supersedes, if any, comes along in column ``stored``.
     """
     known = stored.select(
         "id", landed_version().alias("stored_version"), F.struct("*").alias("stored")
     )
     is_newer = F.col("stored_version").isNull() | (landed_version() > F.col("stored_version"))
-    return newest_landed(landed).join(known, "id", "left").where(is_newer).drop("stored_version")
+    return arrived.join(known, "id", "left").where(is_newer).drop("stored_version")

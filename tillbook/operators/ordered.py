@@ -1,84 +1,132 @@
-"""Running aggregates over groups that are too large for one task.
+"""Running aggregates over ordered groups of any size.
 
-A window puts a whole group into one task. Here each group is cut into blocks that follow its
-order. Blocks are windowed on their own, and what earlier blocks contribute is carried in from a
-summary that has one row per block.
+A window puts a whole group into one task, which suits nearly all groups. A hot group is cut into
+blocks that follow its order instead. Each block is windowed on its own, and what the other blocks
+contribute is carried in from a summary that has one row per block.
+
+Keys must not be null, and an order must leave no ties within a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.operators.skew import hot_keys, join_per_key
 from tillbook.sources.scratch import materialize
 
+Order = Sequence[Column | str]
+
 _BLOCK = "_block"
 
 
-class OrderedGroups:
-    """Rows grouped by non-null ``keys``, in an ``order`` that leaves no ties within a group."""
-
-    def __init__(self, blocks: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self._blocks = blocks
-        self._keys = keys
-        self._block_keys = [*keys, _BLOCK]
-        self._earlier_rows = _earlier(self._block_keys, order)
-        self._earlier_blocks = _earlier(keys, [_BLOCK])
-
-    @classmethod
-    def by_day(cls, rows: DataFrame, keys: Sequence[str], moment: str) -> "OrderedGroups":
-        """Order by the timestamp ``moment``, in blocks of one day."""
-        return cls(rows.withColumn(_BLOCK, F.col(moment).cast("date")), keys, [moment])
-
-    @classmethod
-    def by_range(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> "OrderedGroups":
-        """Order by anything, in blocks of equal size however the values are distributed.
-
-        Spark draws the block bounds from a sample, so the blocks are written out once to make
-        every later step and every retry see the same ones.
-        """
-        ranges = rows.repartitionByRange(*keys, *order)
-        return cls(materialize(ranges.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
-
-    def with_sums(self, *columns: str) -> DataFrame:
-        """Add ``<column>_before``, summed over the group's earlier rows, and ``<column>_all``."""
-        summary = self._blocks.groupBy(*self._block_keys).agg(
-            *[F.sum(name).alias(name) for name in columns]
-        )
-        group = Window.partitionBy(*self._keys)
-        carried = summary.select(
-            *self._block_keys,
-            *[F.sum(name).over(self._earlier_blocks).alias(f"{name}_before") for name in columns],
-            *[F.sum(name).over(group).alias(f"{name}_all") for name in columns],
-        )
-        within = {f"{name}_before": F.sum(name).over(self._earlier_rows) for name in columns}
-        return (
-            self._blocks.join(carried, self._block_keys)
-            .withColumns({name: or_zero(name) + or_zero(value) for name, value in within.items()})
-            .drop(_BLOCK)
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of ``value`` over the rows before each row, or over its whole group.
+
+    ``combine`` makes the result from that of the other blocks and that of the row's own block.
+    """
+
+    function: Callable[[Column | str], Column]
+    value: Column | str
+    combine: Callable[[Column, Column], Column]
+    last_row: int = -1
+
+    def over(self, value: Column | str, keys: Sequence[str], order: Order) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        frame = window.rowsBetween(Window.unboundedPreceding, self.last_row)
+        return self.function(value).over(frame)
+
+
+def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows; zero in the first row."""
+    return Running(F.sum, value, lambda others, own: or_zero(others) + or_zero(own))
+
+
+def rows_before() -> Running:
+    """The number of earlier rows."""
+    return sum_before(F.lit(1))
+
+
+def max_before(value: Column | str) -> Running:
+    """The greatest earlier value. A struct that starts with the order gives the previous row."""
+    return Running(F.max, value, F.greatest)
+
+
+def min_before(value: Column | str) -> Running:
+    """The least earlier value."""
+    return Running(F.min, value, F.least)
+
+
+def sum_of_group(value: Column | str) -> Running:
+    """The sum over all rows of the group."""
+    return Running(F.sum, value, F.coalesce, Window.unboundedFollowing)
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Groups that each fit into a task. Successive steps share one shuffle."""
+
+    keys: Sequence[str]
+
+    def with_running(self, rows: DataFrame, order: Order, **aggregates: Running) -> DataFrame:
+        """Add each of ``aggregates`` as a new column."""
+        return rows.withColumns(
+            {
+                name: each.combine(F.lit(None), each.over(each.value, self.keys, order))
+                for name, each in aggregates.items()
+            }
         )
 
-    def with_max_before(self, **values: Column) -> DataFrame:
-        """Add, under each name, the greatest value among the group's earlier rows, if any.
 
-        A struct that starts with the ordering column gives the values of the previous row.
-        """
-        summary = self._blocks.groupBy(*self._block_keys).agg(
-            *[F.max(value).alias(name) for name, value in values.items()]
+class SplitGroups(Groups):
+    """Groups cut into blocks of equal size, however their values are distributed.
+
+    Spark draws the block bounds from a sample, so the blocks are written out once to make every
+    later step and every retry see the same ones.
+    """
+
+    def with_running(self, rows: DataFrame, order: Order, **aggregates: Running) -> DataFrame:
+        block = [*self.keys, _BLOCK]
+        ranges = rows.repartitionByRange(*self.keys, *order)
+        blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        summary = blocks.groupBy(*block).agg(
+            *[each.function(each.value).alias(name) for name, each in aggregates.items()]
         )
         carried = summary.withColumns(
-            {name: F.max(name).over(self._earlier_blocks) for name in values}
-        ).dropna("all", subset=list(values))
-        within = {name: F.max(value).over(self._earlier_rows) for name, value in values.items()}
-        return (
-            self._blocks.join(carried, self._block_keys, "left")
-            .withColumns({name: F.greatest(name, value) for name, value in within.items()})
-            .drop(_BLOCK)
+            {name: each.over(name, self.keys, [_BLOCK]) for name, each in aggregates.items()}
         )
-
-
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        combined = {
+            name: each.combine(F.col(name), each.over(each.value, block, order))
+            for name, each in aggregates.items()
+        }
+        return blocks.join(carried, block).withColumns(combined).select(*rows.columns, *aggregates)
+
+
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Apply ``steps`` to the ordinary and to the hot groups, so that only the latter are split.
+
+    ``rows`` are read once more to find the hot groups, so store them first if they are costly.
+    """
+    if not keys:
+        return steps(rows, SplitGroups(keys))
+    hot = hot_keys(rows, keys)
+    if hot.isEmpty():
+        return steps(rows, Groups(keys))
+    hot = materialize(hot)
+    ordinary = steps(join_per_key(rows, hot, keys, "left_anti"), Groups(keys))
+    return ordinary.unionByName(steps(join_per_key(rows, hot, keys, "left_semi"), SplitGroups(keys)))
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running
+) -> DataFrame:
+    """Add each of ``aggregates`` as a new column; without ``keys`` all rows are one group."""
+    added = over_groups(
+        rows, keys, lambda part, groups: groups.with_running(part, order, **aggregates)
+    )
+    return added.select(*rows.columns, *aggregates)

@@ -28,14 +28,14 @@ def counted_items(items: DataFrame) -> DataFrame:
     return items.where(is_counted())
 
 
-def sum_by_type(items: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Unrounded spend per value of ``keys``: one column per expense type, and the total.
+def sum_by_type(items: DataFrame, keys: Sequence[Column | str], *others: Column) -> DataFrame:
+    """Unrounded spend per value of ``keys``: a column per expense type, the total, and ``others``.
 
     Conditional sums over the fixed list need one shuffle where a pivot needs two, give the same
     columns whatever types occur, and also run on streams.
     """
     per_type = [F.expr(f"sum(if(type = '{name}', total, 0)) AS {name}") for name in EXPENSE_TYPES]
-    return items.groupBy(*keys).agg(*per_type, F.sum("total").alias("total"))
+    return items.groupBy(*keys).agg(*per_type, F.sum("total").alias("total"), *others)
 
 
 def as_money(sums: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import sum_before, sum_of_group, with_running
+from tillbook.sources.scratch import materialize
 
 
 def exact_quantiles(
@@ -17,7 +18,13 @@ def exact_quantiles(
     group in one task. Here they are counted and ranked across tasks. Null values are ignored.
     """
     histogram = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = OrderedGroups.by_range(histogram, keys, [value]).with_sums("copies")
+    ranked = with_running(
+        materialize(histogram),
+        keys,
+        [value],
+        copies_before=sum_before("copies"),
+        copies_all=sum_of_group("copies"),
+    )
     first = F.col("copies_before")
     last = first + F.col("copies") - 1
 

@@ -5,9 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot: its rows should not all go to one task.
+HOT_KEY_ROWS = 10_000
+
 _KEY_HASH = "_key_hash"
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot values of ``keys``, from a count that reads no other column."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > HOT_KEY_ROWS).select(*keys)
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

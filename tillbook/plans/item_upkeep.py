@@ -22,9 +22,9 @@ from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
 
-def item_table(spark: SparkSession, path: str) -> KeyedTable:
-    """An item table in which a bill's rows can be replaced."""
-    return KeyedTable(spark, path, BILLS_ITEMS.schema, ["bill_id"])
+def item_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
+    """An item table in which a bill's rows can be replaced, starting with ``initial`` items."""
+    return KeyedTable(spark, path, BILLS_ITEMS.schema, ["bill_id"], initial)
 
 
 def upsert_bills(items: KeyedTable, landed: DataFrame) -> None:
@@ -47,7 +47,8 @@ def purge_deleted_bills(items: KeyedTable, bills: DataFrame, corrections_path: s
     The removed rows are set aside first and everything else is derived from them, so a purge
     that stopped can be started again with the same ``corrections_path``.
     """
-    deleted = bills.where(F.col("deleted_at").isNotNull()).select(F.col("id").alias("bill_id"))
+    # Stored so that Spark knows how few they are before it decides to shuffle the items.
+    deleted = materialize(bills.dropna(subset="deleted_at").select(F.col("id").alias("bill_id")))
     removed = publish_once(
         join_per_key(items.read(), deleted, ["bill_id"], "left_semi"), f"{corrections_path}/items"
     )
@@ -80,9 +81,8 @@ def catch_up(bills: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _copy_of_item_table(spark: SparkSession, data_dir: str) -> KeyedTable:
-    items = item_table(spark, scratch_folder(spark, BILLS_ITEMS.name))
-    items.overwrite(read_table(spark, data_dir, BILLS_ITEMS))
-    return items
+    loaded = read_table(spark, data_dir, BILLS_ITEMS)
+    return item_table(spark, scratch_folder(spark, BILLS_ITEMS.name), loaded)
 
 
 def bills_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +99,14 @@ def bills_items_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deleted_bills_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge soft-deleted bills from a copy of the item table; returns the correcting rows."""
+    """Write the item table without the soft-deleted bills; returns the correcting rows."""
     items, bills = _copy_of_item_table(spark, data_dir), read_table(spark, data_dir, BILLS)
-    return purge_deleted_bills(items, bills, scratch_folder(spark, "corrections"))
+    corrections = purge_deleted_bills(items, bills, scratch_folder(spark, "corrections"))
+    items.compact()
+    return corrections
 
 
 def missed_bills_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bills that the mark skipped into a copy of the warehouse; returns their items."""
-    warehouse, _ = sandbox(spark, read_table(spark, data_dir, BILLS_ITEMS))
+    warehouse, _ = sandbox(spark, data_dir)
     return catch_up(read_table(spark, data_dir, BILLS), warehouse).select(*ITEM.names)

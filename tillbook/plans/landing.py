@@ -7,10 +7,10 @@ from tillbook.functions.money import money
 from tillbook.functions.text import fingerprint
 from tillbook.operators.bills import newest_landed
 from tillbook.operators.items import explode_lines, line_fields
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import Groups, max_before, min_before, over_groups, rows_before
 from tillbook.schemas import BILLS_EXTRACTED
 from tillbook.sources.folders import publish
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import LEGACY_LANDING, read_landed, read_table, table_path
 
 _VERSION_KEY = ["id", "updated_at"]
@@ -40,27 +40,22 @@ def version_history(landed: DataFrame) -> DataFrame:
 
     A bill's periods follow its change times, whatever order its rows were landed in.
     """
+    return over_groups(landed, ["id"], _periods)
+
+
+def _periods(landed: DataFrame, bills: Groups) -> DataFrame:
     narrow = landed.select(
         *_VERSION_KEY, "extract_timestamp", *_HISTORY_VALUES, fingerprint("items").alias("items")
     )
+    changes = newest_landed(narrow, _VERSION_KEY).withColumnRenamed("updated_at", "valid_from")
     content = F.struct(*_HISTORY_VALUES, "items")
-    changes = OrderedGroups.by_day(newest_landed(narrow, _VERSION_KEY), ["id"], "updated_at")
-    starts = materialize(
-        changes.with_max_before(previous=F.struct("updated_at", content.alias("content")))
-        .where(~content.eqNullSafe(F.col("previous.content")))
-        .select("id", F.col("updated_at").alias("valid_from"), *_HISTORY_VALUES)
-    )
-    numbered = (
-        OrderedGroups.by_day(starts.withColumn("versions", F.lit(1)), ["id"], "valid_from")
-        .with_sums("versions")
-        .withColumn("version_no", F.col("versions_before") + 1)
-    )
-    ends = numbered.select(
-        "id", F.col("versions_before").alias("version_no"), F.col("valid_from").alias("valid_to")
-    )
-    return numbered.join(ends, ["id", "version_no"], "left").select(
-        "id", F.col("version_no").cast("int"), "valid_from", "valid_to", *_HISTORY_VALUES
-    )
+    previous = max_before(F.struct("valid_from", content.alias("content")))
+    compared = bills.with_running(changes, ["valid_from"], previous=previous)
+    starts = compared.where(~content.eqNullSafe(F.col("previous.content"))).drop("previous", "items")
+    numbered = bills.with_running(starts, ["valid_from"], earlier=rows_before())
+    ended = bills.with_running(numbered, [F.desc("valid_from")], valid_to=min_before("valid_from"))
+    version_no = (F.col("earlier") + 1).cast("int").alias("version_no")
+    return ended.select("id", version_no, "valid_from", "valid_to", *_HISTORY_VALUES)
 
 
 def item_changes(landed: DataFrame) -> DataFrame:
@@ -68,9 +63,7 @@ def item_changes(landed: DataFrame) -> DataFrame:
 
     Edits are found from two narrow columns first, so only edited bills have their items parsed.
     """
-    times = OrderedGroups.by_day(landed.select(*_VERSION_KEY).distinct(), ["id"], "updated_at")
-    edits = times.with_max_before(previous_at=F.col("updated_at")).dropna(subset="previous_at")
-    sides = edits.select(
+    sides = over_groups(landed.select(*_VERSION_KEY), ["id"], _edits).select(
         "id",
         F.col("updated_at").alias("edited_at"),
         F.explode(F.array("previous_at", "updated_at")).alias("updated_at"),
@@ -100,6 +93,11 @@ def item_changes(landed: DataFrame) -> DataFrame:
     return changed.dropna(subset="change")
 
 
+def _edits(versions: DataFrame, bills: Groups) -> DataFrame:
+    previous_at = max_before("updated_at")
+    return bills.with_running(versions.distinct(), ["updated_at"], previous_at=previous_at).dropna()
+
+
 def _side_sums(side: str, belongs: Column) -> list[Column]:
     return [
         money(F.sum(F.when(belongs, F.col(name)))).alias(f"{side}_{name}")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.bills import changed_since, high_water_mark, is_eligible
 from tillbook.operators.items import bill_items
-from tillbook.operators.outcome import OUTCOME_KEY, counted_items, daily_outcome
+from tillbook.operators.outcome import (
+    OUTCOME_KEY,
+    as_money,
+    counted_items,
+    daily_outcome,
+    sum_by_type,
+)
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS, BILLS_ITEMS, ITEM, OUTCOME, OUTCOME_DAILY
 from tillbook.sources.keyed_table import KeyedTable
@@ -25,18 +31,30 @@ def merge_changed_bills(outcome: KeyedTable, items: DataFrame, changed: DataFram
     """Take out what the ``changed`` bills added through ``items``, and add what they hold now.
 
     The store days that such a bill leaves or enters are summed afresh rather than adjusted, so
-    repeating a merge changes nothing and no error builds up. Returns the rows that were written;
-    a day left without counted items is deleted.
+    repeating a merge changes nothing and no error builds up. Returns those days with their
+    ``change``: inserted, updated, or deleted for want of counted items.
     """
-    changed_ids = changed.select(F.col("id").alias("bill_id"))
-    loaded = counted_items(items).select(*ITEM.names)
-    added = materialize(counted_items(bill_items(changed)))
-    taken_out = join_per_key(loaded, changed_ids, ["bill_id"], "left_semi")
-    touched = materialize(taken_out.unionByName(added).select(*OUTCOME_KEY).distinct())
-    on_touched_days = join_per_key(loaded, touched, OUTCOME_KEY, "left_semi")
-    staying = join_per_key(on_touched_days, changed_ids, ["bill_id"], "left_anti")
-    rows = daily_outcome(staying.unionByName(added))
-    return outcome.replace(rows, Run().id, clear=touched)
+    changed_ids = materialize(changed.select(F.col("id").alias("bill_id")))
+    loaded = join_per_key(
+        counted_items(items).select(*ITEM.names),
+        changed_ids.withColumn("fate", F.lit("taken_out")),
+        ["bill_id"],
+        "left",
+    ).fillna({"fate": "stays"})
+    added = counted_items(bill_items(changed)).withColumn("fate", F.lit("added"))
+    fate = F.col("fate")
+    spend = F.when(fate == "taken_out", 0.0).otherwise(F.col("total"))
+    change = (
+        F.when(F.bool_and(fate == "added"), "inserted")
+        .when(F.bool_and(fate == "taken_out"), "deleted")
+        .when(F.bool_or(fate != "stays"), "updated")
+    )
+    entries = loaded.unionByName(added).withColumn("total", spend)
+    days = sum_by_type(entries, OUTCOME_KEY, change.alias("change"))
+    touched = materialize(as_money(days.dropna(subset="change")))
+    is_deleted = F.col("change") == "deleted"
+    outcome.replace(touched.where(~is_deleted), Run().id, clear=touched.where(is_deleted))
+    return touched.select(*OUTCOME_KEY, "change")
 
 
 def backfill(outcome: KeyedTable, bills: DataFrame, first_day: date, last_day: date) -> None:
@@ -62,11 +80,8 @@ def outcome_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, BILLS_ITEMS)
     changed = changed_since(read_table(spark, data_dir, BILLS), high_water_mark(items))
     outcome = _outcome_table_of(items)
-    key = list(OUTCOME_KEY)
-    earlier_days = outcome.read().select(*key, F.lit("updated").alias("change"))
-    written = merge_changed_bills(outcome, items, changed).select(*key)
-    changes = written.join(earlier_days, key, "left").fillna({"change": "inserted"})
-    return outcome.read().join(changes, key, "left").fillna({"change": "kept"})
+    changes = merge_changed_bills(outcome, items, changed)
+    return outcome.read().join(changes, [*OUTCOME_KEY], "left").fillna({"change": "kept"})
 
 
 def outcome_backfill(

@@ -48,6 +48,6 @@ def run_record_items_etl(
 
 def record_items_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the record-keeping job on a copy of the warehouse; returns the items that it appends."""
-    warehouse, lake = sandbox(spark, read_table(spark, data_dir, BILLS_ITEMS))
+    warehouse, lake = sandbox(spark, data_dir)
     run_record_items_etl(FrameApplication(read_table(spark, data_dir, BILLS)), warehouse, lake)
     return warehouse.read(RECORD_ITEMS).select(*ITEM.names)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import money, money_sum, or_zero
 from tillbook.operators.loads import LOAD_ORDER, latest_loads, load_version
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import max_before, with_running
 from tillbook.operators.outcome import OUTCOME_KEY, counted_items
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 # A month's books close when this day of the next month begins.
@@ -21,14 +22,13 @@ _RUN = BILLS_ITEMS.stamp_column
 def run_summaries(items: DataFrame) -> DataFrame:
     """One row per run: its size, its new, edited and reloaded bills, and the mark that it left."""
     changed_at, known_until = F.col("updated_at"), F.col("known_until")
-    bill_loads = items.groupBy("bill_id", _RUN).agg(
+    loads = items.groupBy("bill_id", _RUN).agg(
         F.count("*").alias("item_rows"),
         F.count_if(F.col("date").isNull()).alias("undated_rows"),
         F.max(changed_at).alias("updated_at"),
     )
     runs = (
-        OrderedGroups.by_day(bill_loads, ["bill_id"], _RUN)
-        .with_max_before(known_until=changed_at)
+        with_running(materialize(loads), ["bill_id"], [_RUN], known_until=max_before(changed_at))
         .groupBy(_RUN)
         .agg(
             F.sum("item_rows").alias("item_rows"),
@@ -39,12 +39,11 @@ def run_summaries(items: DataFrame) -> DataFrame:
             F.max(changed_at).alias("mark_after"),
         )
     )
-    return (
-        OrderedGroups.by_range(runs, [], [_RUN])
-        .with_max_before(mark_before=F.col("mark_after"), previous_run=F.col(_RUN))
-        .withColumn("mark_after", F.greatest("mark_before", "mark_after"))
-        .select(*runs.columns, "previous_run")
+    in_order = with_running(
+        runs, [], [_RUN], mark_before=max_before("mark_after"), previous_run=max_before(_RUN)
     )
+    mark_after = F.greatest("mark_before", "mark_after")
+    return in_order.withColumn("mark_after", mark_after).drop("mark_before")
 
 
 def overcounts(items: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, whole_quotient
 from tillbook.operators.bills import is_eligible
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import sum_before, with_running
 from tillbook.schemas import BILLS
 from tillbook.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def monetary_unit_sample(
     amounts = bills.where(is_eligible()).select(
         "id", "store_id", cents("total_price").alias("cents")
     )
-    laid_out = OrderedGroups.by_range(amounts.where("cents > 0"), [], ["id"]).with_sums("cents")
-    before, after = F.col("cents_before"), F.col("cents_before") + F.col("cents")
+    laid_out = with_running(amounts.where("cents > 0"), [], ["id"], before=sum_before("cents"))
+    before, after = F.col("before"), F.col("before") + F.col("cents")
     return laid_out.select(
         *amounts.columns,
         after.alias("running_cents"),

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, money_sum
 from tillbook.operators.baskets import frequent_pairs
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import rows_before, sum_before, sum_of_group, with_running
 from tillbook.operators.outcome import counted_items
 from tillbook.schemas import BILLS_ITEMS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 # The percentages of a store's spend at which class A and class B end.
@@ -24,7 +25,7 @@ def largest_issuers(items: DataFrame, top: int = 5) -> DataFrame:
     from each task. The store's sums come from an aggregate for the same reason.
     """
     spend = F.col("spend")
-    issuers = (
+    issuers = materialize(
         counted_items(items)
         .groupBy("store_id", "issuer")
         .agg(money_sum("total").alias("spend"), F.count_distinct("bill_id").alias("bills"))
@@ -44,21 +45,28 @@ def largest_issuers(items: DataFrame, top: int = 5) -> DataFrame:
 
 def abc_classes(items: DataFrame) -> DataFrame:
     """Rank the names that each store buys by spend and class them by the spend ranked above."""
-    names = (
+    names = materialize(
         items.where(F.col("name") != "")
         .groupBy("store_id", "name")
         .agg(money_sum("total").alias("spend"))
         .where("spend > 0")
-        .withColumns({"cents": cents("spend"), "names": F.lit(1)})
+        .withColumn("cents", cents("spend"))
     )
-    ranked = OrderedGroups.by_range(names, ["store_id"], [F.desc("spend"), "name"])
-    before, store_cents = F.col("cents_before"), F.col("cents_all")
+    ranked = with_running(
+        names,
+        ["store_id"],
+        [F.desc("spend"), "name"],
+        names_before=rows_before(),
+        cents_before=sum_before("cents"),
+        store_cents=sum_of_group("cents"),
+    )
+    before, store_cents = F.col("cents_before"), F.col("store_cents")
     abc_class = (
         F.when(before * 100 < store_cents * CLASS_A_PERCENT, "A")
         .when(before * 100 < store_cents * CLASS_B_PERCENT, "B")
         .otherwise("C")
     )
-    return ranked.with_sums("cents", "names").select(
+    return ranked.select(
         "store_id",
         "name",
         "spend",

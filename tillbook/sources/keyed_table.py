@@ -24,27 +24,39 @@ _SNAPSHOT = "snapshot"
 class KeyedTable:
     """A table under ``path`` with any number of rows per non-null ``key``, and one writer.
 
-    After ``changes_per_snapshot`` changes the table is written whole, which keeps reads cheap.
+    The table starts with the ``initial`` rows, which are read where they lie until it is first
+    compacted. That happens by itself after ``changes_per_snapshot`` changes.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
+    initial: DataFrame | None = None
     changes_per_snapshot: int = 32
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later changes do not alter the returned frame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now; later changes do not alter the returned frame.
+
+        ``matching`` keeps the rows that agree with one of its own in all its columns. It is
+        applied straight after the scan, so a small look-up does not shuffle the table.
+        """
         live = _since_snapshot(self._folders())
-        base = self._rows(self._scan(live[:1]))
-        if len(live) < 2:
-            return base
-        changes = self._scan(live[1:])
-        latest = changes.groupBy(*self.key).agg(F.max("_number").alias("_latest"))
-        untouched = join_per_key(base, latest, self.key, "left_anti").select(*self.schema.names)
-        if len(live) > 2:
-            changes = join_per_key(changes, latest, self.key).where("_number = _latest")
-        return untouched.unionByName(self._rows(changes))
+        stored, overriding = self._scan(live).where("_is_row"), live[1:]
+        if self.initial is not None and _SNAPSHOT not in map(_label, live):
+            initial = self.initial.select(*self.schema.names, F.lit(-1).alias("_number"))
+            stored, overriding = stored.drop("_is_row").unionByName(initial), live
+        if matching is not None:
+            stored = join_per_key(stored, matching.distinct(), matching.columns, "left_semi")
+        if overriding:
+            latest = self._scan(overriding).groupBy(*self.key).agg(F.max("_number").alias("_latest"))
+            marked = join_per_key(stored, latest, self.key, "left")
+            stored = marked.where("_latest IS NULL OR _latest = _number")
+        return stored.select(*self.schema.names)
+
+    def has_change(self, change_id: int | str) -> bool:
+        """Whether the change was applied."""
+        return bool(_folders_of(change_id, self._folders()))
 
     def replace(
         self, rows: DataFrame, change_id: int | str, clear: DataFrame | None = None
@@ -54,19 +66,22 @@ class KeyedTable:
         A ``change_id`` that was applied before changes nothing. Either way the result is the rows
         that the change stored, so a second table can be derived from them across restarts.
         """
-        folders, label = self._folders(), f"change-{change_id}"
-        applied = [name for name in folders if _label(name) == label]
-        if applied:
+        folders = self._folders()
+        if applied := _folders_of(change_id, folders):
             return self._rows(self._scan(applied))
-        stored = self._add_folder(folders, label, rows, clear)
+        stored = self._add_folder(folders, _change_label(change_id), rows, clear)
         if len(_since_snapshot(folders)) >= self.changes_per_snapshot:
-            self.overwrite(self.read())
+            self.compact()
         return stored
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._add_folder(self._folders(), _SNAPSHOT, rows, clear=None)
 
+    def compact(self) -> None:
+        """Write the table whole and without replaced rows, so that reading it is a plain scan."""
+        self.overwrite(self.read())
+
     def superseded_folders(self) -> list[str]:
         """The paths that reads no longer need, for a retention policy to expire."""
         folders = self._folders()
@@ -99,6 +114,14 @@ def _label(folder: str) -> str:
     return folder.partition("-")[2]
 
 
+def _change_label(change_id: int | str) -> str:
+    return f"change-{change_id}"
+
+
+def _folders_of(change_id: int | str, folders: list[str]) -> list[str]:
+    return [name for name in folders if _label(name) == _change_label(change_id)]
+
+
 def _since_snapshot(folders: list[str]) -> list[str]:
     snapshots = [index for index, name in enumerate(folders) if _label(name) == _SNAPSHOT]
     return folders[max(snapshots, default=0) :]

@@ -14,7 +14,7 @@ from tillbook.schemas import BILL, BILLS_EXTRACTED, struct_of
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.streaming.runner import StreamJob, replay
+from tillbook.streaming.runner import StreamJob, replay, update_table
 
 # A change that takes longer than two nightly extracts to land is late.
 LATE_AFTER_SECONDS = 172_800
@@ -77,8 +77,7 @@ class ExtractLagStream(StreamJob):
             F.max(lag.cast("long")).alias("max_lag_seconds"),
         )
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        updates = windows.withColumns(bounds).writeStream.outputMode("update")
-        return updates.foreachBatch(self.windows.replace)
+        return update_table(windows.withColumns(bounds), self.windows)
 
     def result(self) -> DataFrame:
         return self.windows.read()

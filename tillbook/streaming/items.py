@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tillbook.operators.bills import newer_than_stored
+from tillbook.operators.bills import newest_landed
 from tillbook.operators.items import ITEM_INPUTS, bill_items
-from tillbook.schemas import BILLS_EXTRACTED, LANDED_BILL, LANDED_ITEM
+from tillbook.schemas import BILLS_EXTRACTED, LANDED_ITEM
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
 from tillbook.streaming.runner import StreamJob, replay
 
-NEWEST_BILL = StructType([LANDED_BILL[name] for name in (*ITEM_INPUTS, "extract_timestamp")])
-
 
 class ItemStream(StreamJob):
     """Appends the items of every landed row, exactly as the batch item stage makes them."""
@@ -33,23 +30,23 @@ class ItemStream(StreamJob):
 class NewestItemsStream(StreamJob):
     """Keeps only the items of each bill's newest landed row.
 
-    The newest rows have a table of their own, because a bill that has lost all its items must
-    still shut out an older version that arrives later.
+    Spark's state remembers that row, so a batch never reads the item table, and a bill that has
+    lost all its items still shuts out an older version that arrives later.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.bills = KeyedTable(spark, f"{path}/bills", NEWEST_BILL, ["id"])
         self.items = KeyedTable(spark, f"{path}/items", LANDED_ITEM, ["bill_id"])
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
-        return bills.select(*NEWEST_BILL.names).writeStream.foreachBatch(self.merge)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Applying it again, also after a partial attempt, is safe."""
-        newer = self.bills.replace(newer_than_stored(batch, self.bills.read()), batch_id)
-        replaced = newer.select(F.col("id").alias("bill_id"))
-        self.items.replace(bill_items(newer, ["extract_timestamp"]), batch_id, clear=replaced)
+        newest = newest_landed(bills.select(*ITEM_INPUTS, "extract_timestamp"))
+        return newest.writeStream.outputMode("update").foreachBatch(self.merge)
+
+    def merge(self, newest: DataFrame, batch_id: int) -> None:
+        """Replace the items of a batch's bills. Applying the batch again changes nothing."""
+        newest = materialize(newest)
+        replaced = newest.select(F.col("id").alias("bill_id"))
+        self.items.replace(bill_items(newest, ["extract_timestamp"]), batch_id, clear=replaced)
 
     def result(self) -> DataFrame:
         return self.items.read()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, TimestampNTZType
 
 from tillbook.functions.money import money_sum
-from tillbook.operators.bills import newer_than_stored
+from tillbook.operators.bills import newer_than_stored, newest_landed
 from tillbook.operators.items import ITEM_INPUTS, bill_items
 from tillbook.operators.outcome import (
     OUTCOME_KEY,
@@ -15,12 +15,11 @@ from tillbook.operators.outcome import (
     daily_outcome,
     sum_by_type,
 )
-from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_EXTRACTED, OUTCOME, struct_of
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.streaming.runner import StreamJob, replay
+from tillbook.streaming.runner import StreamJob, replay, update_table
 
 # What a bill's newest version adds to the outcome, if anything, and where the one before counted.
 CONTRIBUTION = struct_of(
@@ -44,8 +43,7 @@ class OutcomeStream(StreamJob):
         self.outcome = KeyedTable(spark, f"{path}/outcome", OUTCOME, OUTCOME_KEY)
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
-        updates = daily_outcome(bill_items(bills)).writeStream.outputMode("update")
-        return updates.foreachBatch(self.outcome.replace)
+        return update_table(daily_outcome(bill_items(bills)), self.outcome)
 
     def result(self) -> DataFrame:
         return self.outcome.read()
@@ -68,12 +66,14 @@ class RevisedOutcomeStream(StreamJob):
         The store days that a bill leaves or enters are summed afresh from the bills' current
         contributions, so taking an amount back leaves no floating-point residue.
         """
-        newer = newer_than_stored(batch, self.contributions.read())
-        revised = self.contributions.replace(_contributions(newer), batch_id)
+        arrived = materialize(_contributions(batch))
+        newer = newer_than_stored(arrived, self.contributions.read(matching=arrived.select("id")))
+        previous = {f"previous_{name}": F.col(f"stored.{name}") for name in OUTCOME_KEY}
+        revised = self.contributions.replace(newer.withColumns(previous), batch_id)
         days_left = revised.select("previous_store_id", "previous_date")
-        touched = revised.select(*OUTCOME_KEY).union(days_left).dropna().distinct()
+        touched = revised.select(*OUTCOME_KEY).union(days_left).dropna()
         sums = (
-            join_per_key(self.contributions.read(), touched, OUTCOME_KEY, "left_semi")
+            self.contributions.read(matching=touched)
             .groupBy(*OUTCOME_KEY)
             .agg(*[money_sum(name).alias(name) for name in OUTCOME_SUMS])
         )
@@ -83,11 +83,12 @@ class RevisedOutcomeStream(StreamJob):
         return self.outcome.read()
 
 
-def _contributions(newer: DataFrame) -> DataFrame:
-    items = counted_items(bill_items(newer))
+def _contributions(landed: DataFrame) -> DataFrame:
+    """Each bill's newest row as sums by type; store and date are null if nothing of it counts."""
+    newest = newest_landed(landed)
+    items = counted_items(bill_items(newest))
     sums = sum_by_type(items, [F.col("bill_id").alias("id"), *OUTCOME_KEY])
-    previous = [F.col(f"stored.{name}").alias(f"previous_{name}") for name in OUTCOME_KEY]
-    return newer.select("id", "updated_at", "extract_timestamp", *previous).join(sums, "id", "left")
+    return newest.select("id", "updated_at", "extract_timestamp").join(sums, "id", "left")
 
 
 def stream_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.schemas import LANDED_BILL
 from tillbook.sources.folders import entries, make_folder, move
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.scratch import scratch_folder
 
 # Bills arrive months late and none may be dropped, so state never expires. It has to live on
@@ -73,6 +74,19 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def update_table(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """After each batch, put the groups of a streaming ``aggregate`` that changed into ``table``."""
+
+    def store(groups: DataFrame, batch_id: int) -> None:
+        if table.has_change(batch_id):
+            # Spark saves a batch's state only while its output is being read.
+            groups.write.format("noop").mode("append").save()
+        else:
+            table.replace(groups, batch_id)
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(store)
+
+
 def replay(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed stored bills through ``job`` and return its result.
 

@@ -9,11 +9,10 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampNTZType
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import money, or_zero
-from tillbook.operators.ordered import OrderedGroups
-from tillbook.operators.skew import join_per_key
+from tillbook.operators.ordered import rows_before, sum_before, with_running
 from tillbook.schemas import BILL, BILLS, struct_of
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
 from tillbook.streaming.runner import StreamJob, replay
 
@@ -136,17 +135,13 @@ class SpendLimitStream(StreamJob):
             .select("store_id", month_of("created_at").alias("month"), *order, "total_price")
             .dropna()
         )
-        earlier = join_per_key(self.running.read(), arrived.select(key).distinct(), key, "left_semi")
-        bills = OrderedGroups.by_range(
-            arrived.unionByName(earlier.select(arrived.columns)).withColumn("bills", F.lit(1)),
-            key,
-            order,
-        )
+        earlier = self.running.read(matching=arrived.select(key)).select(arrived.columns)
+        bills = materialize(arrived.unionByName(earlier))
         up_to_limit = (
-            bills.with_sums("total_price", "bills")
-            .where(money("total_price_before") < self.limit)
-            .withColumn("spend", money(F.col("total_price_before") + F.col("total_price")))
-            .withColumn("bills", F.col("bills_before") + 1)
+            with_running(bills, key, order, spend=sum_before("total_price"), bills=rows_before())
+            .where(money("spend") < self.limit)
+            .withColumn("spend", money(F.col("spend") + F.col("total_price")))
+            .withColumn("bills", F.col("bills") + 1)
         )
         crossings = self.running.replace(up_to_limit, batch_id).where(F.col("spend") >= self.limit)
         alerts = crossings.withColumnsRenamed({"id": "bill_id", "created_at": "crossed_at"})
