@@ -34,10 +34,17 @@ LANDED_VERSIONS = """(
 DATE_TEXT = """(date).replace('2564', '2021').replace('2563', '2020').replace('กันยายน', '9')
     .replace('สิงหาคม', '8').replace('มิถุนายน', '6').replace('กรกฏาคม', '7').replace('มกราคม', '1')"""
 
+
+def date_of(year: str, month: str, day: str) -> str:
+    """The date with these whole numbers, or null if there is no such day."""
+    return f"try_cast(printf('%04d-%02d-%02d', nullif({year}, 0), {month}, {day}) AS DATE)"
+
+
+_DATE_PARTS = [f"try_cast(split_part({DATE_TEXT}, '-', {place}) AS INT)" for place in (3, 2, 1)]
+
 BILL_DATE = f"""CASE
-    WHEN regexp_full_match({DATE_TEXT}, '[0-9]+-[0-9]+-0*[1-9][0-9]{{0,3}}')
-    THEN try(make_date(split_part({DATE_TEXT}, '-', 3)::INT, split_part({DATE_TEXT}, '-', 2)::INT,
-                       split_part({DATE_TEXT}, '-', 1)::INT)) END"""
+    WHEN regexp_full_match({DATE_TEXT}, '0*[0-9]{{1,2}}-0*[0-9]{{1,2}}-0*[0-9]{{1,4}}')
+    THEN {date_of(*_DATE_PARTS)} END"""
 
 # The application's Thai expense labels by expense type.
 EXPENSE_TYPE = """CASE

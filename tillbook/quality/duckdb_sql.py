@@ -14,6 +14,7 @@ from tillbook.operators.duckdb_sql import (
     ITEM_OBJECTS,
     ITEMS_JSON,
     LOAD_RANK,
+    date_of,
     items_of,
     lines_of,
     number_of,
@@ -40,7 +41,7 @@ REPAIRED_DATES_SQL = f"""
             CASE WHEN regexp_full_match(p[3], '[0-9]{{4}}') THEN p[3]::INT
                  WHEN regexp_full_match(p[3], '[0-9]{{2}}') THEN p[3]::INT + 2500 END AS y
         FROM pieces LEFT JOIN month_names ON month_name = p[2])
-    SELECT id, try(make_date(nullif(if(y >= 2400, y - 543, y), 0), m, d)) AS repaired_date,
+    SELECT id, {date_of("if(y >= 2400, y - 543, y)", "m", "d")} AS repaired_date,
         CASE WHEN repaired_date IS NULL THEN 'unreadable'
              WHEN repaired_date = loaded_date THEN 'same' ELSE 'repaired' END AS status
     FROM numbers"""
