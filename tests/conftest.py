@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 from tillbook.session import build_session
+from tillbook.sources.database import Database, embedded_database
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,12 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def database(spark) -> Iterator[Database]:
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

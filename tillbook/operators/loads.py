@@ -20,15 +20,27 @@ def load_version() -> Column:
     return F.struct(*LOAD_ORDER)
 
 
-def latest_loads(items: DataFrame) -> DataFrame:
-    """One row per ``bill_id``, with the version of its ``latest`` load."""
-    return items.groupBy("bill_id").agg(F.max(load_version()).alias("latest"))
+def reloaded_bills(items: DataFrame) -> DataFrame:
+    """One row per ``bill_id`` that has several loads, with the version of its ``latest``."""
+    spans = items.groupBy("bill_id").agg(
+        F.min(load_version()).alias("earliest"), F.max(load_version()).alias("latest")
+    )
+    return spans.where("earliest < latest").drop("earliest")
+
+
+def with_superseded(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``superseded``: whether ``items`` holds a later load of the row's bill.
+
+    Most bills are loaded only once, and the join leaves those out.
+    """
+    marked = join_per_key(rows, reloaded_bills(items), ["bill_id"], "left")
+    superseded = F.coalesce(load_version() < F.col("latest"), F.lit(False))
+    return marked.select(*rows.columns, superseded.alias("superseded"))
 
 
 def current_items(items: DataFrame) -> DataFrame:
     """The rows of each bill's latest load, equal rows included."""
-    marked = join_per_key(items, latest_loads(items), ["bill_id"])
-    return marked.where(load_version() == F.col("latest")).select(*items.columns)
+    return with_superseded(items, items).where("NOT superseded").drop("superseded")
 
 
 def loaded_bills(items: DataFrame) -> DataFrame:

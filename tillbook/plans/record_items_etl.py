@@ -11,7 +11,7 @@ from tillbook.schemas import BILLS, BILLS_ITEMS, ITEM, RECORD_ITEMS, WarehouseTa
 from tillbook.sources.application import Application, FrameApplication
 from tillbook.sources.folders import exists
 from tillbook.sources.lake import LANDING, Lake, Run
-from tillbook.sources.tables import read_evolving, read_table
+from tillbook.sources.tables import read_evolving, read_table, spread
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def run_record_items_etl(
     if not exists(lake.spark, landed_path):
         mark = (mark_warehouse or warehouse).high_water_mark(mark_table)
         extract_stage(application, mark, lake, run, _EXTRACTED_AT)
-    items = record_items(read_evolving(lake.spark, landed_path), [_EXTRACTED_AT], rules)
+    items = record_items(spread(read_evolving(lake.spark, landed_path)), [_EXTRACTED_AT], rules)
     items = stamped(items, RECORD_ITEMS.stamp_column, run.started_at)
     warehouse.append(RECORD_ITEMS, items, run.id)
     lake.finish(run)

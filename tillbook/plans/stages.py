@@ -23,6 +23,7 @@ from tillbook.sources.tables import (
     read_evolving,
     read_landed,
     read_table,
+    spread,
     table_path,
 )
 
@@ -48,7 +49,7 @@ def item_stage(
     spark: SparkSession, landed_path: str, items_path: str, rules: ItemRules = STANDARD_RULES
 ) -> DataFrame:
     """Split landed bills of any layout into item rows."""
-    landed = read_landed(spark, landed_path, absent_issuer="")
+    landed = spread(read_landed(spark, landed_path, absent_issuer=""))
     items = bill_items(landed, ["extract_timestamp"], rules)
     return publish_once(stamped(items, BILLS_ITEMS.stamp_column), items_path)
 

@@ -8,7 +8,7 @@ from tillbook.functions.money import money_sum, or_zero
 from tillbook.operators.bills import is_eligible
 from tillbook.operators.items import explode_lines, line_total, with_date_text, with_item_objects
 from tillbook.schemas import BILLS, EXTRA_LABELS
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
 
 
 def label_usage(bills: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def reclassified_spend(bills: DataFrame, extra_labels: DataFrame) -> DataFrame:
 
 def expense_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expense type of every label in use; ``none`` marks those the dictionary misses."""
-    return label_usage(read_table(spark, data_dir, BILLS))
+    return label_usage(spread(read_table(spark, data_dir, BILLS)))
 
 
 def expense_types_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much spend moves between expense types under the extended label dictionary."""
     extra_labels = read_table(spark, data_dir, EXTRA_LABELS)
-    return reclassified_spend(read_table(spark, data_dir, BILLS), extra_labels)
+    return reclassified_spend(spread(read_table(spark, data_dir, BILLS)), extra_labels)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import money, money_sum, or_zero
-from tillbook.operators.loads import LOAD_ORDER, latest_loads, load_version
+from tillbook.operators.loads import LOAD_ORDER, load_version, with_superseded
 from tillbook.operators.ordered import max_before, with_running
 from tillbook.operators.outcome import OUTCOME_KEY, counted_items
 from tillbook.operators.skew import join_per_key
@@ -53,9 +53,9 @@ def overcounts(items: DataFrame) -> DataFrame:
         .groupBy("bill_id", *LOAD_ORDER, *OUTCOME_KEY)
         .agg(F.count("*").alias("item_rows"), F.sum("total").alias("total"))
     )
-    superseded, total = load_version() != F.col("latest"), F.col("total")
+    superseded, total = F.col("superseded"), F.col("total")
     return (
-        join_per_key(spend, latest_loads(items), ["bill_id"])
+        with_superseded(spend, items)
         .groupBy(*OUTCOME_KEY)
         .agg(
             F.sum(F.when(superseded, F.col("item_rows"))).alias("superseded_rows"),

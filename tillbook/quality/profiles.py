@@ -8,7 +8,7 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.text import fingerprint
 from tillbook.operators.parsing import with_computed_once, with_json_array
 from tillbook.schemas import BILLS, BILLS_EXTRACTED
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
 
 # Texts longer than this many bytes are told apart by their fingerprint.
 _SHORT_TEXT = 31
@@ -109,9 +109,9 @@ def _json_type(marked_value: Column) -> Column:
 
 def bills_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the application's bill table."""
-    return column_profile(read_table(spark, data_dir, BILLS))
+    return column_profile(spread(read_table(spark, data_dir, BILLS)))
 
 
 def item_json_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types inside the landed item JSON, to spot schema drift."""
-    return json_key_profile(read_table(spark, data_dir, BILLS_EXTRACTED))
+    return json_key_profile(spread(read_table(spark, data_dir, BILLS_EXTRACTED)))

@@ -12,7 +12,7 @@ from tillbook.operators.parsing import with_computed_once
 from tillbook.schemas import BILLS, BILLS_EXTRACTED
 from tillbook.sources.folders import publish, read_partition
 from tillbook.sources.scratch import scratch_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
 
 # The largest gap between two sums of a bill that is put down to its printing.
 GAP_TOLERANCE = 0.01
@@ -84,11 +84,11 @@ def inconsistent_totals(bills: DataFrame) -> DataFrame:
 
 def landed_bills_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside, with a reason, the landed bills that would be dropped or filled with defaults."""
-    landed = read_table(spark, data_dir, BILLS_EXTRACTED)
+    landed = spread(read_table(spark, data_dir, BILLS_EXTRACTED))
     _, quarantined = quarantine(landed, scratch_folder(spark, "validated"))
     return quarantined.select("id", "extract_timestamp", "reason")
 
 
 def bill_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills whose items or charges do not add up."""
-    return inconsistent_totals(read_table(spark, data_dir, BILLS))
+    return inconsistent_totals(spread(read_table(spark, data_dir, BILLS)))

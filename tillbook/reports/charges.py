@@ -8,7 +8,7 @@ from tillbook.operators.bills import is_eligible
 from tillbook.operators.items import line_fields, line_total, with_item_lines
 from tillbook.operators.parsing import with_computed_once
 from tillbook.schemas import BILLS
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
 
 # Wide enough for any number of cents; the product of two amounts can overflow 64 bits.
 _WIDE_INTEGER = "decimal(19, 0)"
@@ -64,4 +64,4 @@ def _array_sum(values: str) -> Column:
 
 def bill_charges_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's share of its bill's charges, to get full item costs."""
-    return allocate_charges(read_table(spark, data_dir, BILLS))
+    return allocate_charges(spread(read_table(spark, data_dir, BILLS)))

@@ -70,7 +70,8 @@ def frequent_names(items: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(name, {_NAME_COUNTERS})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Without a key, a task that gets no sketch would emit an empty one, on which Spark fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("input_rows").alias("input_rows"),
         F.expr(f"approx_top_k_combine(sketch, {_NAME_COUNTERS})").alias("sketch"),
     )

@@ -13,6 +13,10 @@ LEGACY_LANDING = "bills_extracted_legacy"
 # The names under which landing files carry the time of their extract.
 _EXTRACT_TIME_NAMES = ("extract_timestamp", "extracted_timestamp")
 
+# Bytes of Parquet that are worth a task of their own, and that one row group usually holds.
+_TASK_BYTES = 2**18
+_ROW_GROUP_BYTES = 2**24
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
@@ -29,6 +33,18 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan over the cores if its files would leave most of them idle.
+
+    Parquet splits only between row groups, so one night's extract would be parsed by one core.
+    Moving a bill costs a fraction of parsing it. Large inputs are returned as they are.
+    """
+    size = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    parts = max(len(scan._jdf.inputFiles()), size // _ROW_GROUP_BYTES, 1)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 3 * parts else scan
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name and cast; missing ones are null."""
     types = {field.name: field.dataType for field in rows.schema}
