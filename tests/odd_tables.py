@@ -116,7 +116,7 @@ def _landed(random: Random, bills: int) -> list[dict]:
 
 def _in_days(landed: dict) -> dict:
     row = {**landed, "extracted_timestamp": landed["extract_timestamp"]}
-    return {key: value.date() if isinstance(value, datetime) else value for key, value in row.items()}
+    return row | {key: value.date() for key, value in row.items() if isinstance(value, datetime)}
 
 
 def _loads(random: Random, number: int) -> list[dict]:

@@ -49,7 +49,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
 
 
 def test_frequent_names_are_all_reported_and_rare_ones_are_not(spark, data_dir):
-    exact = dict(query(data_dir, "SELECT name, count(*) FROM bills_items WHERE name > '' GROUP BY 1"))
+    counts = "SELECT name, count(*) FROM bills_items WHERE name <> '' GROUP BY name"
+    exact = dict(query(data_dir, counts))
     named_rows = sum(exact.values())
     reported = estimates.approx_frequent_items(spark, data_dir).collect()
     frequent = {name for name, rows in exact.items() if rows >= 0.005 * named_rows}

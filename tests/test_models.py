@@ -184,7 +184,11 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, request,
 
 def test_stores_with_equal_mixes_share_a_segment(spark):
     mixes = [("rent", "none"), ("rent", "rent"), ("inventory", "none")]
-    rows = [item(1, store_id=n, type=name, total=0.1 * n) for n in range(1, 13) for name in mixes[n % 3]]
+    rows = [
+        item(1, store_id=store, type=name, total=0.1 * store)
+        for store in range(1, 13)
+        for name in mixes[store % 3]
+    ]
     segments = tuples(segment_stores(frame(spark, ITEM_ROW, rows)), "store_id", "segment")
     assert len({(store % 3, segment) for store, segment in segments}) == 3
     assert len({segment for _, segment in segments}) == 3

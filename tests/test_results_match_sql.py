@@ -19,6 +19,7 @@ from tillbook.plans import (
 )
 from tillbook.plans import duckdb_sql as plans_sql
 from tillbook.quality import (
+    corrections,
     dates,
     labels,
     load_audits,
@@ -28,7 +29,7 @@ from tillbook.quality import (
     validation,
 )
 from tillbook.quality import duckdb_sql as quality_sql
-from tillbook.reports import bookkeeping, charges, prices, purchasing, spend
+from tillbook.reports import bookkeeping, charges, prices, purchasing, recurring, spend
 from tillbook.reports import duckdb_sql as reports_sql
 from tillbook.streaming import arrivals, items, outcome, uploads
 from tillbook.streaming import duckdb_sql as streaming_sql
@@ -59,6 +60,7 @@ SQL_OF = {
     dates.bill_dates_clean: quality_sql.CLEANED_DATES_SQL,
     dates.bill_dates_repair: quality_sql.REPAIRED_DATES_SQL,
     labels.expense_type_lookup: quality_sql.LABEL_USAGE_SQL,
+    labels.expense_label_suggestions: quality_sql.LABEL_SUGGESTIONS_SQL,
     labels.expense_types_reclassify: quality_sql.RECLASSIFIED_SPEND_SQL,
     validation.landed_bills_quarantine: quality_sql.QUARANTINED_BILLS_SQL,
     validation.bill_totals_check: quality_sql.INCONSISTENT_TOTALS_SQL,
@@ -69,11 +71,14 @@ SQL_OF = {
     load_audits.load_run_audit: quality_sql.RUN_SUMMARIES_SQL,
     load_audits.outcome_overcount_audit: quality_sql.OVERCOUNTS_SQL,
     load_audits.outcome_restatements: quality_sql.RESTATEMENTS_SQL,
+    corrections.spend_correction_bridge: quality_sql.CORRECTION_BRIDGE_SQL,
+    corrections.item_decimal_slips: quality_sql.DECIMAL_SLIPS_SQL,
     sampling.audit_sample: quality_sql.MONETARY_UNIT_SAMPLE_SQL,
     spend.outcome_period_rollup: reports_sql.PERIOD_STATEMENT_SQL,
     spend.outcome_calendar_rolling: reports_sql.ROLLING_CALENDAR_SQL,
     spend.expense_mix_monthly: reports_sql.EXPENSE_MIX_SQL,
-    spend.recurring_expenses: reports_sql.STEADY_PAYMENTS_SQL,
+    recurring.recurring_expenses: reports_sql.STEADY_PAYMENTS_SQL,
+    recurring.recurring_payment_gaps: reports_sql.MISSING_PAYMENTS_SQL,
     spend.daily_spend_anomalies: reports_sql.SPEND_SPIKES_SQL,
     bookkeeping.vat_monthly_summary: reports_sql.VAT_SUMMARY_SQL,
     bookkeeping.bill_entry_delay: reports_sql.ENTRY_DELAYS_SQL,
@@ -85,6 +90,7 @@ SQL_OF = {
     purchasing.items_bought_together: reports_sql.BOUGHT_TOGETHER_SQL,
     prices.item_price_benchmark: reports_sql.MARKET_PRICES_SQL,
     prices.item_price_changes: reports_sql.PRICE_CHANGES_SQL,
+    prices.purchase_price_index: reports_sql.CHAINED_PRICE_INDEX_SQL,
     prices.price_volume_variance: reports_sql.PRICE_AND_VOLUME_INDICES_SQL,
     items.stream_bill_items: streaming_sql.STREAMED_ITEMS_SQL,
     items.stream_items_upsert: streaming_sql.NEWEST_ITEMS_SQL,

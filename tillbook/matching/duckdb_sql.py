@@ -16,7 +16,8 @@ _BILL_GROUPS = """
 SPELLING_GROUPS_SQL = rf"""
     WITH RECURSIVE spellings AS (
         SELECT issuer, count(*) AS bills,
-            regexp_replace(lower(nfc_normalize(issuer)), '[\t-\r\x85\pZ\x{{200B}}]', '', 'g') AS form
+            regexp_replace(lower(nfc_normalize(issuer)), '[\t-\r\x85\pZ\x{{200B}}]', '', 'g')
+                AS form
         FROM bills GROUP BY issuer HAVING form NOT IN ('', 'unknown')),
     forms AS (SELECT DISTINCT form, length(form) AS size FROM spellings),
     slips AS (
@@ -33,7 +34,8 @@ REPEATED_RECEIPTS_SQL = f"""
     WITH RECURSIVE live AS (
         SELECT * REPLACE ({BILL_DATE} AS date) FROM bills WHERE deleted_at IS NULL),
     same_image AS (
-        SELECT x.id AS a, y.id AS b FROM live x JOIN live y USING (bill_path) WHERE bill_path <> ''),
+        SELECT x.id AS a, y.id AS b FROM live x JOIN live y USING (bill_path)
+        WHERE bill_path <> ''),
     same_header AS (
         SELECT x.id, y.id FROM live x JOIN live y USING (store_id, issuer, total_price, date)
         WHERE issuer NOT IN ('', 'unknown')),

@@ -42,7 +42,9 @@ def product_catalog(items: DataFrame, dominance: int = 3, min_slip_length: int =
     matched = materialize(
         join_per_key(names, products.select("form", "component", "matched_by"), ["form"])
     )
-    standard_first = F.struct(F.isnotnull("matched_by"), -F.col("item_rows"), "name", "form", "pack")
+    standard_first = F.struct(
+        F.isnotnull("matched_by"), -F.col("item_rows"), "name", "form", "pack"
+    )
     standards = matched.groupBy("component").agg(F.min(standard_first).alias("standard"))
     is_standard = F.col("name") == F.col("standard.name")
     return join_per_key(matched, standards, ["component"]).select(

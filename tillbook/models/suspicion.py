@@ -55,7 +55,7 @@ def suspicion_scores(bills: DataFrame, landed: DataFrame) -> DataFrame:
     for strength in weighted.values():
         harmless *= 1 - strength
     strongest = F.greatest(
-        *[F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in weighted.items()]
+        *[F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in weighted.items()]
     )
     return signals.select(
         "id",
@@ -76,7 +76,8 @@ def _with_unusualness(rows: DataFrame, name: str, amount: str, keys: Sequence[st
     others = F.nullif(F.col("group.n") - 1, F.lit(0))
     mean = (F.col("group.sum") - own) / others
     scatter = F.col("group.squares") - own**2 - others * mean**2
-    variance = (scatter + _PRIOR_OBSERVATIONS * _PRIOR_DEVIATION**2) / (others + _PRIOR_OBSERVATIONS)
+    prior_scatter = _PRIOR_OBSERVATIONS * _PRIOR_DEVIATION**2
+    variance = (scatter + prior_scatter) / (others + _PRIOR_OBSERVATIONS)
     squared_score = (own - mean) ** 2 / (variance * (1 + 1 / others))
     signal = 1 - 1 / (1 + (squared_score / _HALF_SIGNAL_DEVIATIONS**2) ** 2)
     return join_per_key(rows, groups, keys).withColumn(name, signal).drop("group")

@@ -119,7 +119,8 @@ def over_groups(
         return steps(rows, Groups(keys))
     hot = materialize(hot)
     ordinary = steps(join_per_key(rows, hot, keys, "left_anti"), Groups(keys))
-    return ordinary.unionByName(steps(join_per_key(rows, hot, keys, "left_semi"), SplitGroups(keys)))
+    split = steps(join_per_key(rows, hot, keys, "left_semi"), SplitGroups(keys))
+    return ordinary.unionByName(split)
 
 
 def with_running(

@@ -10,9 +10,13 @@ from tillbook.sources.scratch import materialize
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    min_values: int = 1,
 ) -> DataFrame:
-    """One row per group, with a linearly interpolated quantile for each entry of ``fractions``.
+    """For each group with at least ``min_values``: its linearly interpolated ``fractions``.
 
     The results are those of Spark's ``percentile``, which holds all the distinct values of a
     group in one task. Here they are counted and ranked across tasks. Null values are ignored.
@@ -36,6 +40,5 @@ def exact_quantiles(
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return ranked.groupBy(*keys).agg(
-        *[quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    )
+    groups = ranked.where(F.col("copies_all") >= min_values).groupBy(*keys)
+    return groups.agg(*[quantile(fraction).alias(name) for name, fraction in fractions.items()])

@@ -43,7 +43,9 @@ class SimilarSets:
             return self.owners.select(F.col("set_id").alias(side), F.col("owner").alias(f"{side}_"))
 
         expanded = self.matches.join(owners_of("a"), "a").join(owners_of("b"), "b")
-        unequal = expanded.select(F.least("a_", "b_"), F.greatest("a_", "b_"), "scope", "similarity")
+        unequal = expanded.select(
+            F.least("a_", "b_"), F.greatest("a_", "b_"), "scope", "similarity"
+        )
         return equal.select("a", "b", "scope", F.lit(1.0).alias("similarity")).union(unequal)
 
 
@@ -64,7 +66,8 @@ def similar_sets(
     compared = candidates.select("a", "b").distinct()
     for side in "ab":
         contents = F.struct("scope", "size", "tokens").alias(f"{side}_set")
-        compared = join_per_key(compared, sets.select(F.col("set_id").alias(side), contents), [side])
+        one_side = sets.select(F.col("set_id").alias(side), contents)
+        compared = join_per_key(compared, one_side, [side])
     shared = F.size(F.array_intersect("a_set.tokens", "b_set.tokens"))
     union = F.col("a_set.size") + F.col("b_set.size") - shared
     matches = compared.where(

@@ -133,12 +133,12 @@ MERGED_OUTCOME_SQL = f"""
     WITH added AS (SELECT {ITEM_COLUMNS} FROM {items_of(CHANGED_BILLS)}),
     everything AS (
         SELECT {ITEM_COLUMNS},
-            CASE WHEN bill_id IN (SELECT id FROM {CHANGED_BILLS}) THEN 'out' ELSE 'stays' END AS fate
+            if(bill_id IN (SELECT id FROM {CHANGED_BILLS}), 'out', 'stays') AS fate
         FROM bills_items UNION ALL SELECT *, 'in' FROM added),
     changes AS (
         SELECT store_id, date,
-            CASE WHEN bool_and(fate = 'in') THEN 'inserted' WHEN bool_and(fate = 'stays') THEN 'kept'
-                 ELSE 'updated' END AS change
+            CASE WHEN bool_and(fate = 'in') THEN 'inserted'
+                 WHEN bool_and(fate = 'stays') THEN 'kept' ELSE 'updated' END AS change
         FROM everything WHERE {IS_COUNTED} GROUP BY ALL)
     SELECT * FROM ({outcome_of("(SELECT * FROM everything WHERE fate <> 'out')")})
     JOIN changes USING (store_id, date)"""

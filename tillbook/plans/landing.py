@@ -51,7 +51,8 @@ def _periods(landed: DataFrame, bills: Groups) -> DataFrame:
     content = F.struct(*_HISTORY_VALUES, "items")
     previous = max_before(F.struct("valid_from", content.alias("content")))
     compared = bills.with_running(changes, ["valid_from"], previous=previous)
-    starts = compared.where(~content.eqNullSafe(F.col("previous.content"))).drop("previous", "items")
+    differs = ~content.eqNullSafe(F.col("previous.content"))
+    starts = compared.where(differs).drop("previous", "items")
     numbered = bills.with_running(starts, ["valid_from"], earlier=rows_before())
     ended = bills.with_running(numbered, [F.desc("valid_from")], valid_to=min_before("valid_from"))
     version_no = (F.col("earlier") + 1).cast("int").alias("version_no")

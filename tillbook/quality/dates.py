@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import bill_date, day_month_year, gregorian_text
+from tillbook.functions.dates import (
+    BUDDHIST_CENTURY,
+    BUDDHIST_LEAD,
+    FIRST_BUDDHIST_YEAR,
+    bill_date,
+    day_month_year,
+    gregorian_text,
+)
 from tillbook.functions.text import ascii_digits
 from tillbook.operators.items import with_date_text
 from tillbook.schemas import BILLS, MONTH_NAMES
 from tillbook.sources.tables import read_table
 
-# The Buddhist era: its lead over the Gregorian calendar, the century meant by a two-digit year,
-# and the first year that is taken to be Buddhist.
-BUDDHIST_LEAD = 543
-BUDDHIST_CENTURY = 2500
-FIRST_BUDDHIST_YEAR = 2400
-
 
 def cleaned_dates(bills: DataFrame) -> DataFrame:
     """For each bill that loads keep: its translated date text and its date, if that is readable."""
-    translated = with_date_text(bills).select("id", gregorian_text(F.col("date")).alias("date_text"))
+    date_text = gregorian_text(F.col("date")).alias("date_text")
+    translated = with_date_text(bills).select("id", date_text)
     return translated.withColumn("date", day_month_year(F.col("date_text")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from tillbook.operators.duckdb_sql import (
     BILL_DATE,
     COUNTED_ITEMS,
+    CURRENT_ITEMS,
     DATE_TEXT,
     ELIGIBLE,
     ELIGIBLE_BILLS,
@@ -53,6 +54,21 @@ LABEL_USAGE_SQL = f"""
           WHERE json_type(item) = 'OBJECT')
     GROUP BY label"""
 
+LABEL_SUGGESTIONS_SQL = f"""
+    WITH objects AS (
+        SELECT {text_of("name")} AS name, {text_of("type")} AS label, {EXPENSE_TYPE} AS type
+        FROM (SELECT unnest({ITEM_OBJECTS}) AS item FROM bills)),
+    usual AS (
+        SELECT name, type AS vote FROM objects WHERE type <> 'none' AND name <> '' GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, type) = 1),
+    voted AS (
+        SELECT label, vote, count(vote) OVER (PARTITION BY label, vote) AS alike
+        FROM objects LEFT JOIN usual USING (name) WHERE type = 'none' AND label <> '')
+    SELECT label, count(*) AS item_rows, count(vote) AS votes,
+        first(vote ORDER BY alike DESC, vote) AS suggested_type,
+        max(alike) / nullif(votes, 0) AS agreement
+    FROM voted GROUP BY label"""
+
 RECLASSIFIED_SPEND_SQL = f"""
     SELECT store_id, i.type AS old_type, coalesce(e.type, i.type) AS new_type,
         count(*) AS item_rows, round(sum(total), 2) AS total
@@ -80,8 +96,8 @@ INCONSISTENT_TOTALS_SQL = f"""
         if(items = '[]', NULL, round(coalesce(summed, 0), 2)) AS items_total,
         if(items = '[]', NULL, round(coalesce(price, 0) - coalesce(summed, 0), 2)) AS items_gap,
         round(coalesce(total_price, 0) - (coalesce(price, 0) - coalesce(discount_price, 0)
-            + coalesce(service_price, 0) + coalesce(transport_price, 0) + coalesce(vat_price, 0)), 2)
-            AS header_gap
+            + coalesce(service_price, 0) + coalesce(transport_price, 0)
+            + coalesce(vat_price, 0)), 2) AS header_gap
     FROM {ELIGIBLE_BILLS} LEFT JOIN sums USING (id)
     WHERE abs(items_gap) > 0.01 OR abs(header_gap) > 0.01"""
 
@@ -115,7 +131,8 @@ JSON_KEY_PROFILE_SQL = f"""
     FROM members WHERE NOT list_contains(all_keys[place + 1:], json_key) GROUP BY ALL"""
 
 EXTRACT_FUNNEL_SQL = f"""
-    SELECT store_id, stage, count(*) AS bills, round(coalesce(sum(total_price), 0), 2) AS total_price
+    SELECT store_id, stage, count(*) AS bills,
+        round(coalesce(sum(total_price), 0), 2) AS total_price
     FROM (
         SELECT coalesce(store_id, 0) AS store_id, total_price, CASE
             WHEN is_analyzed IS DISTINCT FROM 1 THEN 'not_analyzed'
@@ -192,7 +209,40 @@ MONETARY_UNIT_SAMPLE_SQL = f"""
         SELECT *, (sum(cents) OVER (ORDER BY id))::BIGINT AS running_cents
         FROM (SELECT id, store_id, round(total_price * 100)::BIGINT AS cents FROM {ELIGIBLE_BILLS})
         WHERE cents > 0),
-    points AS (SELECT unnest(range(1234567, max(running_cents) + 1, 5000000)) AS point FROM laid_out)
+    points AS (
+        SELECT unnest(range(1234567, max(running_cents) + 1, 5000000)) AS point FROM laid_out)
     SELECT laid_out.*, count(*) AS hits
     FROM laid_out JOIN points ON point > running_cents - cents AND point <= running_cents
     GROUP BY ALL"""
+
+DECIMAL_SLIPS_SQL = f"""
+    SELECT bill_id, store_id, name, unit, total, price, median(price) OVER product AS usual_price,
+        if(price > usual_price, price / 100, price * 100) AS repaired_price
+    FROM {CURRENT_ITEMS} WHERE price > 0 AND name <> '' AND name IS DISTINCT FROM issuer
+    WINDOW product AS (PARTITION BY name, unit)
+    QUALIFY count(*) OVER product >= 5
+        AND repaired_price BETWEEN usual_price / 2 AND usual_price * 2"""
+
+CORRECTION_BRIDGE_SQL = f"""
+    WITH reported AS (
+        SELECT store_id, date_trunc('month', date)::DATE AS month, total, bill_id, is_current
+        FROM (SELECT *, {LOAD_RANK} = 1 AS is_current FROM bills_items) WHERE {IS_COUNTED}),
+    live AS (
+        SELECT * FROM reported
+        WHERE is_current AND bill_id NOT IN (SELECT id FROM bills WHERE deleted_at IS NOT NULL)),
+    states AS (
+        SELECT store_id, month, coalesce(sum(COLUMNS('^as_')), 0) FROM (
+            SELECT store_id, month, total AS as_reported FROM reported
+            UNION ALL BY NAME
+            SELECT store_id, month, total AS as_current FROM reported WHERE is_current
+            UNION ALL BY NAME
+            SELECT store_id, month, total AS as_live FROM live
+            UNION ALL BY NAME
+            SELECT store_id, total AS as_dated,
+                if(year(month) < 2400, month, month - INTERVAL 543 YEAR)::DATE AS month
+            FROM live)
+        GROUP BY store_id, month)
+    SELECT store_id, month, round(as_reported, 2) AS reported_total,
+        round(as_current - as_reported, 2) AS superseded, round(as_live - as_current, 2) AS deleted,
+        round(as_dated - as_live, 2) AS redated, round(as_dated, 2) AS corrected_total
+    FROM states"""

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.expense_types import expense_type
+from tillbook.functions.expense_types import UNTYPED, expense_type
 from tillbook.functions.money import money_sum, or_zero
+from tillbook.functions.text import commonest
 from tillbook.operators.bills import is_eligible
 from tillbook.operators.items import explode_lines, line_total, with_date_text, with_item_objects
+from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS, EXTRA_LABELS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table, spread
 
 
@@ -19,6 +22,36 @@ def label_usage(bills: DataFrame) -> DataFrame:
     return counts.select("label", expense_type(F.col("label")).alias("type"), "item_rows")
 
 
+def label_suggestions(bills: DataFrame) -> DataFrame:
+    """For each label that the dictionary misses: the type that its products have elsewhere.
+
+    Each item votes for the commonest type of its name under known labels, if there is one.
+    ``agreement`` is the winner's share of the votes; it is low for a catch-all label.
+    """
+    objects = with_item_objects(bills).select(F.inline("objects")).where("type != ''")
+    uses = materialize(objects.groupBy("name", F.col("type").alias("label")).count())
+    known_type = expense_type(F.col("label"))
+    usual_types = (
+        uses.where((known_type != UNTYPED) & (F.col("name") != ""))
+        .groupBy("name", known_type.alias("type"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("name")
+        .agg(commonest("type", "count").alias("type"))
+    )
+    tallies = (
+        join_per_key(uses.where(known_type == UNTYPED), usual_types, ["name"], "left")
+        .groupBy("label", "type")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("votes", F.when(F.isnotnull("type"), F.col("count")).otherwise(0))
+    )
+    return tallies.groupBy("label").agg(
+        F.sum("count").alias("item_rows"),
+        F.sum("votes").alias("votes"),
+        commonest("type", "votes").alias("suggested_type"),
+        F.try_divide(F.max("votes"), F.sum("votes")).alias("agreement"),
+    )
+
+
 def reclassified_spend(bills: DataFrame, extra_labels: DataFrame) -> DataFrame:
     """Items and spend per store, by their type today and their type under ``extra_labels``.
 
@@ -43,6 +76,11 @@ def expense_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_usage(spread(read_table(spark, data_dir, BILLS)))
 
 
+def expense_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose dictionary entries for the unknown labels, from what is bought under them."""
+    return label_suggestions(spread(read_table(spark, data_dir, BILLS)))
+
+
 def expense_types_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much spend moves between expense types under the extended label dictionary."""
     extra_labels = read_table(spark, data_dir, EXTRA_LABELS)

@@ -52,15 +52,30 @@ STEADY_PAYMENTS_SQL = f"""
         FROM {COUNTED_ITEMS} GROUP BY 1, 2, 3, 4 HAVING spend > 0),
     breaks AS (
         SELECT *, if(lag(month) OVER series = month - INTERVAL 1 MONTH
-            AND abs(cents - lag(cents) OVER series) * 10 <= lag(cents) OVER series, 0, 1) AS is_start
+            AND abs(cents - lag(cents) OVER series) * 10 <= lag(cents) OVER series, 0, 1) AS starts
         FROM monthly WINDOW series AS (PARTITION BY store_id, issuer, type ORDER BY month)),
     streaks AS (
-        SELECT *, sum(is_start) OVER (PARTITION BY store_id, issuer, type ORDER BY month) AS streak
+        SELECT *, sum(starts) OVER (PARTITION BY store_id, issuer, type ORDER BY month) AS streak
         FROM breaks)
     SELECT store_id, issuer, type, min(month) AS first_month, max(month) AS last_month,
         count(*)::INT AS months, avg(spend) AS mean_spend
     FROM streaks GROUP BY store_id, issuer, type, streak HAVING count(*) >= 3"""
 
+MISSING_PAYMENTS_SQL = f"""
+    WITH paid AS (
+        SELECT store_id, issuer, type, month FROM {COUNTED_ITEMS}
+        GROUP BY ALL HAVING round(sum(total), 2) > 0),
+    ends AS (
+        SELECT store_id, issuer, type, (last_month + INTERVAL 1 MONTH)::DATE AS month,
+            months AS steady_months, mean_spend AS expected_spend,
+            (SELECT min(p.month) FROM paid p WHERE p.month > s.last_month
+                AND p.store_id = s.store_id AND p.issuer = s.issuer AND p.type = s.type)
+                AS next_paid_month
+        FROM ({STEADY_PAYMENTS_SQL}) s)
+    SELECT * FROM ends e WHERE next_paid_month IS DISTINCT FROM month AND EXISTS (
+        SELECT 1 FROM {COUNTED_ITEMS} i
+        WHERE i.store_id = e.store_id AND i.month > e.month AND i.date <= i.updated_at)"""
+
 SPEND_SPIKES_SQL = f"""
     WITH daily AS (
         SELECT store_id, date, round(sum(total), 2) AS total FROM {COUNTED_ITEMS} GROUP BY ALL)
@@ -195,8 +210,25 @@ PRICE_AND_VOLUME_INDICES_SQL = """
             sum(amount) AS quantity, sum(total) AS spend
         FROM bills_items WHERE name <> '' AND amount > 0 AND total > 0 GROUP BY ALL)
     SELECT store_id, m.month, count(*) AS products, sum(p.spend) AS previous_spend,
-        sum(m.spend) AS current_spend, sum(m.quantity * p.spend / p.quantity) AS spend_at_old_prices,
+        sum(m.spend) AS current_spend,
+        sum(m.quantity * p.spend / p.quantity) AS spend_at_old_prices,
         current_spend / spend_at_old_prices AS price_index,
         spend_at_old_prices / previous_spend AS volume_index
     FROM monthly m JOIN monthly p USING (store_id, name, unit)
     WHERE p.month = m.month - INTERVAL 1 MONTH GROUP BY store_id, m.month"""
+
+CHAINED_PRICE_INDEX_SQL = f"""
+    WITH offers AS (
+        SELECT type, issuer, name, unit, month, exp(avg(ln(price))) AS price
+        FROM {COUNTED_ITEMS} WHERE name <> '' AND price > 0 GROUP BY ALL),
+    ratios AS (
+        SELECT type, month, m.price / p.price AS ratio, round(ratio, 9) BETWEEN 0.25 AND 4 AS usable
+        FROM offers m
+        LEFT JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM offers) p
+            USING (type, issuer, name, unit, month))
+    SELECT *, product(coalesce(change, 1)) OVER (PARTITION BY type ORDER BY month) AS price_index
+    FROM (
+        SELECT type, month, count(*) FILTER (usable) AS matched_offers,
+            count(*) FILTER (NOT usable) AS misread_offers,
+            exp(avg(ln(ratio)) FILTER (usable)) AS change
+        FROM ratios GROUP BY ALL)"""

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
@@ -29,11 +29,12 @@ _MERGE_GROUPS = 256
 
 def activity_sketches(items: DataFrame) -> DataFrame:
     """One small row per month of change. Rows made from later loads can simply be appended."""
-    # Hashing first makes empty text a value like any other; the sketch itself would skip it.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS).alias(name)
-        for name, column in _DISTINCT_COUNTS.items()
-    ]
+
+    def sketch(column: str) -> Column:
+        # Hashing first makes empty text a value like any other; the sketch itself would skip it.
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+
+    sketches = [sketch(column).alias(name) for name, column in _DISTINCT_COUNTS.items()]
     months = items.groupBy(month_of("updated_at").alias("month"))
     return months.agg(F.count("*").alias("item_rows"), *sketches)
 
@@ -44,7 +45,8 @@ def activity_estimates(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCT_COUNTS
     ]
     months = sketches.groupBy(F.date_format("month", "yyyy-MM").alias("period"))
-    return months.agg(*estimates).unionByName(sketches.agg(F.lit("all").alias("period"), *estimates))
+    overall = sketches.agg(F.lit("all").alias("period"), *estimates)
+    return months.agg(*estimates).unionByName(overall)
 
 
 def spend_quantiles(items: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Unit prices: across stores, over time, and as a cause of cost changes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, value_month_before
+from tillbook.functions.money import or_zero
 from tillbook.operators.outcome import counted_items
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.schemas import BILLS_ITEMS
@@ -82,6 +85,35 @@ def price_and_volume_indices(items: DataFrame) -> DataFrame:
     )
 
 
+def chained_price_index(items: DataFrame, max_jump: float = 4.0) -> DataFrame:
+    """How the prices of each expense type move from month to month, over all stores.
+
+    ``change`` is the geometric mean of the price ratios of the offers, each an issuer's product,
+    that were also bought the month before (a Jevons index). ``price_index`` chains the changes,
+    starting from 1. A ratio beyond ``max_jump`` either way is taken for a misread price and is
+    only counted.
+    """
+    offer = ["type", "issuer", "name", "unit"]
+    log_ratio = F.col("log_price") - value_month_before("log_price", offer)
+    # The margin keeps a ratio of exactly ``max_jump`` from depending on floating-point error.
+    plausible = F.abs("log_ratio") <= math.log(max_jump) + 1e-9
+    months = (
+        priced_items(items)
+        .groupBy(*offer, month_of("date").alias("month"))
+        .agg(F.avg(F.log("price")).alias("log_price"))
+        .select("type", "month", log_ratio.alias("log_ratio"))
+        .groupBy("type", "month")
+        .agg(
+            F.count_if(plausible).alias("matched_offers"),
+            F.count_if(~plausible).alias("misread_offers"),
+            F.avg(F.when(plausible, F.col("log_ratio"))).alias("log_change"),
+        )
+    )
+    so_far = or_zero(F.sum("log_change").over(Window.partitionBy("type").orderBy("month")))
+    indices = {"change": F.exp("log_change"), "price_index": F.exp(so_far)}
+    return months.withColumns(indices).drop("log_change")
+
+
 def item_price_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly market prices per product across all stores, with the cheapest supplier."""
     return market_prices(read_table(spark, data_dir, BILLS_ITEMS))
@@ -95,3 +127,8 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a store's month-to-month cost change comes from prices or from quantities."""
     return price_and_volume_indices(read_table(spark, data_dir, BILLS_ITEMS))
+
+
+def purchase_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly inflation of each expense type, from offers bought in consecutive months."""
+    return chained_price_index(read_table(spark, data_dir, BILLS_ITEMS))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, value_month_before
-from tillbook.functions.money import cents, money, money_sum
+from tillbook.functions.money import money, money_sum
 from tillbook.operators.outcome import OUTCOME_KEY, OUTCOME_SUMS, counted_items, sum_by_type
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.operators.skew import join_per_key
@@ -88,33 +88,6 @@ def expense_mix(items: DataFrame) -> DataFrame:
     return compared.select(*shares.columns, "peer_share")
 
 
-def steady_payments(items: DataFrame, min_months: int = 3, tolerance_percent: int = 10) -> DataFrame:
-    """Streaks of consecutive months in which a store paid one issuer about the same for one type."""
-    series = ["store_id", "issuer", "type"]
-    monthly = (
-        counted_items(items)
-        .groupBy(*series, month_of("date").alias("month"))
-        .agg(money_sum("total").alias("spend"))
-        .where("spend > 0")
-        .withColumn("cents", cents("spend"))
-    )
-    before = value_month_before("cents", series)
-    continues = F.abs(F.col("cents") - before) * 100 <= before * tolerance_percent
-    start = F.when(continues, F.lit(None)).otherwise(F.col("month"))
-    so_far = Window.partitionBy(*series).orderBy("month")
-    return (
-        monthly.withColumn("start", start)
-        .withColumn("first_month", F.max("start").over(so_far))
-        .groupBy(*series, "first_month")
-        .agg(
-            F.max("month").alias("last_month"),
-            F.count("*").cast("int").alias("months"),
-            F.avg("spend").alias("mean_spend"),
-        )
-        .where(F.col("months") >= min_months)
-    )
-
-
 def spend_spikes(
     items: DataFrame, lookback_days: int = 90, min_history_days: int = 8, min_score: float = 3.0
 ) -> DataFrame:
@@ -153,11 +126,6 @@ def expense_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return expense_mix(read_table(spark, data_dir, BILLS_ITEMS))
 
 
-def recurring_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed monthly costs such as rent and wages."""
-    return steady_payments(read_table(spark, data_dir, BILLS_ITEMS))
-
-
 def daily_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a store spent far more than in its recent past."""
     return spend_spikes(read_table(spark, data_dir, BILLS_ITEMS))

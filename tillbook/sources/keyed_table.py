@@ -49,7 +49,8 @@ class KeyedTable:
         if matching is not None:
             stored = join_per_key(stored, matching.distinct(), matching.columns, "left_semi")
         if overriding:
-            latest = self._scan(overriding).groupBy(*self.key).agg(F.max("_number").alias("_latest"))
+            changed_keys = self._scan(overriding).groupBy(*self.key)
+            latest = changed_keys.agg(F.max("_number").alias("_latest"))
             marked = join_per_key(stored, latest, self.key, "left")
             stored = marked.where("_latest IS NULL OR _latest = _number")
         return stored.select(*self.schema.names)
