@@ -2,9 +2,13 @@
 
 import pytest
 
-from tests.rows import at, bill, frame, tuples, write_file, write_tables
+from tests.rows import ITEM_ROW, at, bill, frame, item, tuples, write_file, write_tables
 from tillbook import cli
-from tillbook.schemas import BILL, BILLS, OUTCOME_DAILY, RECORD_ITEMS
+from tillbook.cli.jobs import table_jobs
+from tillbook.plans.item_upkeep import item_table
+from tillbook.plans.outcome_upkeep import outcome_table
+from tillbook.schemas import BILL, BILLS, BILLS_ITEMS, LANDED_BILL, OUTCOME_DAILY, RECORD_ITEMS
+from tillbook.sources.locations import open_warehouse
 from tillbook.sources.warehouse import DatabaseWarehouse, FolderWarehouse
 from tillbook.streaming.items import ItemStream
 
@@ -16,7 +20,7 @@ def run(*words: str, **options) -> None:
 def test_list_says_what_each_job_does(capsys):
     run("list")
     summaries = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert summaries.keys() == cli.table_jobs().keys() >= {"expense_etl_run", "store_segments"}
+    assert summaries.keys() == table_jobs().keys() >= {"expense_etl_run", "store_segments"}
 
 
 def test_run_writes_or_shows_a_jobs_result(spark, tmp_path, capsys):
@@ -27,6 +31,14 @@ def test_run_writes_or_shows_a_jobs_result(spark, tmp_path, capsys):
     assert "2021-06-01" in capsys.readouterr().out
 
 
+def test_a_jobs_parameters_can_be_set(spark, tmp_path):
+    data = write_tables(tmp_path / "data", bills=[bill(1)])
+    run("run", "stream_spend_limit_alerts", data=data, output=tmp_path / "out", set="limit=9.5")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "bill_id", "spend") == [(1, 10.0)]
+    with pytest.raises(SystemExit, match="this job has limit"):
+        run("run", "stream_spend_limit_alerts", data=data, set="ceiling=9.5")
+
+
 def test_the_main_job_runs_between_databases_and_resumes(spark, database, tmp_path):
     database.append_once(BILLS, frame(spark, BILL, [bill(1), bill(2)]), "all")
     places = {"application": database.url, "warehouse": database.url, "lake": tmp_path}
@@ -45,6 +57,31 @@ def test_the_record_job_keeps_its_own_mark(spark, tmp_path):
     assert tuples(records, "bill_id") == [(1,), (2,)]
 
 
+def test_catch_up_reads_behind_the_mark_in_a_database(spark, database):
+    database.append_once(BILLS, frame(spark, BILL, [bill(1), bill(2)]), "all")
+    database.append_once(BILLS_ITEMS, frame(spark, ITEM_ROW, [item(2, updated_at=at(2))]), "first")
+    run("catch-up", application=database.url, warehouse=database.url)
+    assert tuples(DatabaseWarehouse(database).read(BILLS_ITEMS), "bill_id") == [(1,), (2,)]
+
+
+def test_upsert_and_purge_keep_one_item_table(spark, tmp_path):
+    loaded = write_file(tmp_path / "loaded.parquet", ITEM_ROW, map(item, [1, 2, 3]))
+    landed = write_file(tmp_path / "landed.parquet", LANDED_BILL, [bill(1)])
+    export = write_file(tmp_path / "bills.parquet", BILL, [bill(2, deleted_at=at(9))])
+    table = {"table": f"{tmp_path}/items", "initial": loaded}
+    run("upsert", **table, landed=landed)
+    run("purge", **table, application=export, corrections=tmp_path / "corrections")
+    stored = item_table(spark, table["table"]).read()
+    assert tuples(stored, "bill_id", "updated_at") == [(1, at(2)), (3, at(1))]
+
+
+def test_backfill_takes_its_period(spark, tmp_path):
+    export = write_file(tmp_path / "bills.parquet", BILL, [bill(1), bill(2, date="2-6-2021")])
+    period = {"first_day": "2021-05-01", "last_day": "2021-06-01"}
+    run("backfill", table=tmp_path / "outcome", application=export, **period)
+    assert tuples(outcome_table(spark, f"{tmp_path}/outcome").read(), "total") == [(10.0,)]
+
+
 def test_a_stream_follows_the_main_jobs_landing_folder(spark, tmp_path):
     export = write_file(tmp_path / "bills.parquet", BILL, [bill(1)])
     run("expense-etl", application=export, warehouse=tmp_path, lake=tmp_path, stop_after="extract")
@@ -56,7 +93,7 @@ def test_credentials_come_from_the_environment(spark, monkeypatch):
     # The address and the credentials are made up for the test.
     monkeypatch.setenv("TILLBOOK_WAREHOUSE_USER", "someone")
     monkeypatch.setenv("TILLBOOK_WAREHOUSE_PASSWORD", "made-up")
-    database = cli.open_warehouse(spark, "jdbc:postgresql://db.invalid/books", 2).database
+    database = open_warehouse(spark, "jdbc:postgresql://db.invalid/books", 2).database
     assert database.properties == {"user": "someone", "password": "made-up"}
     with pytest.raises(ValueError, match="unsupported database"):
-        cli.open_warehouse(spark, "jdbc:other://db.invalid/books", 2)
+        open_warehouse(spark, "jdbc:other://db.invalid/books", 2)

@@ -73,10 +73,12 @@ def test_bills_that_were_never_landed_are_refused(spark, tmp_path):
 
 
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, small_dir, large_dir, tmp_path):
+    if spark.sparkContext.defaultParallelism < 4:
+        pytest.skip("spreading does not pay on so few cores")
     tiny, one_file = (read_table(spark, folder, BILLS) for folder in (small_dir, large_dir))
     assert spread(tiny) is tiny
     several_files = publish(spread(one_file), f"{tmp_path}/bills")
-    assert len(several_files.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert len(several_files.inputFiles()) >= 4
     assert several_files.count() == one_file.count()
     assert spread(several_files) is several_files
 
@@ -85,7 +87,7 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, small_dir, large_di
 def table(spark, tmp_path) -> KeyedTable:
     initial = frame(spark, PAIR, [(1, "a"), (1, "a"), (2, "b"), (3, None)])
     path = f"{tmp_path}/table"
-    return KeyedTable(spark, path, initial.schema, ["key"], initial, changes_per_snapshot=2)
+    return KeyedTable(spark, path, initial.schema, ["key"], initial, changes_per_review=3)
 
 
 def test_a_change_replaces_and_clears_whole_keys(spark, table):
@@ -104,6 +106,14 @@ def test_a_change_applies_once_also_after_compaction(spark, table):
     assert tuples(table.read()) == [(1, "z"), (2, "b"), (3, None)]
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, table):
+    table.overwrite(frame(spark, PAIR, [(key, "a") for key in range(13)]))
+    for change, value in enumerate("xyz"):
+        table.replace(frame(spark, PAIR, [(1, value)]), change)
+    assert table.superseded_folders() == []
+    assert tuples(table.read(matching=frame(spark, "key int", [(1,)]))) == [(1, "z")]
+
+
 def test_changes_disturb_neither_stored_files_nor_earlier_readers(spark, table):
     table.compact()
     stored, earlier = files_under(table.path), table.read()

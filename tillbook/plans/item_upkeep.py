@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import timestamp_literal
 from tillbook.operators.bills import NEVER_LOADED, is_eligible, newest_landed
-from tillbook.operators.items import ITEM_INPUTS, bill_items
+from tillbook.operators.items import ITEM_INPUTS, STANDARD_RULES, ItemRules, bill_items
 from tillbook.operators.loads import current_items, newer_than_loaded
 from tillbook.operators.outcome import OUTCOME_SUMS, daily_outcome
 from tillbook.operators.skew import join_per_key
@@ -70,11 +70,13 @@ def missed_bills(bills: DataFrame, items: DataFrame, mark: datetime) -> DataFram
     return newer_than_loaded(passed, items)
 
 
-def catch_up(bills: DataFrame, warehouse: Warehouse) -> DataFrame:
+def catch_up(
+    bills: DataFrame, warehouse: Warehouse, rules: ItemRules = STANDARD_RULES
+) -> DataFrame:
     """Append the items of all missed bills and return them; the mark stays where it is."""
     run = Run()
     missed = missed_bills(bills, warehouse.read(BILLS_ITEMS), warehouse.high_water_mark())
-    items = stamped(bill_items(missed), "extract_timestamp", run.started_at)
+    items = stamped(bill_items(missed, rules=rules), "extract_timestamp", run.started_at)
     recovered = materialize(stamped(items, BILLS_ITEMS.stamp_column, run.started_at))
     warehouse.append(BILLS_ITEMS, recovered, run.id)
     return recovered

@@ -19,7 +19,7 @@ from tillbook.schemas import BILLS, BILLS_ITEMS, ITEM, OUTCOME, OUTCOME_DAILY
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.lake import Run
 from tillbook.sources.scratch import materialize, scratch_folder
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, spread
 
 
 def outcome_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -78,7 +78,7 @@ def _outcome_table_of(items: DataFrame) -> KeyedTable:
 def outcome_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a run's new and edited bills into the outcome table, saying how each row changed."""
     items = read_table(spark, data_dir, BILLS_ITEMS)
-    changed = changed_since(read_table(spark, data_dir, BILLS), high_water_mark(items))
+    changed = changed_since(spread(read_table(spark, data_dir, BILLS)), high_water_mark(items))
     outcome = _outcome_table_of(items)
     changes = merge_changed_bills(outcome, items, changed)
     return outcome.read().join(changes, [*OUTCOME_KEY], "left").fillna({"change": "kept"})

@@ -1,6 +1,6 @@
 """How loads read the printed dates, and what a more tolerant reading recovers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import (
@@ -16,6 +16,10 @@ from tillbook.operators.items import with_date_text
 from tillbook.schemas import BILLS, MONTH_NAMES
 from tillbook.sources.tables import read_table
 
+_YEAR_FIRST = r"\A([0-9]{4})-([^-]+)-([^-]+)\z"
+_DAY_FIRST = r"\A[0-9]{1,2}-[^-]+-(?:[0-9]{2}|[0-9]{4})\z"
+_MONTH_NUMBER = r"\A[0-9]{1,2}\z"
+
 
 def cleaned_dates(bills: DataFrame) -> DataFrame:
     """For each bill that loads keep: its translated date text and its date, if that is readable."""
@@ -30,23 +34,21 @@ def repaired_dates(bills: DataFrame, month_names: DataFrame) -> DataFrame:
     This accepts Thai digits, slashes and spaces, the year first, any month in ``month_names``
     and any Buddhist year.
     """
-    pieces = F.split(ascii_digits(F.trim("date")), "[-/ ]+")
-    first, middle, last = (F.get("pieces", position) for position in range(3))
-    year_first = _digits(first, "{4}").isNotNull()
-    parts = bills.withColumn("pieces", pieces).select(
+    hyphenated = F.regexp_replace(ascii_digits(F.trim("date")), "[-/ ]+", "-")
+    day_first = F.regexp_replace(hyphenated, _YEAR_FIRST, "$3-$2-$1")
+    day, month, year = (F.split_part("text", F.lit("-"), F.lit(place)) for place in (1, 2, 3))
+    century = F.when(F.length(year) == 2, BUDDHIST_CENTURY).otherwise(0)
+    parts = bills.withColumn("text", F.regexp_extract(day_first, _DAY_FIRST, 0)).select(
         "id",
         bill_date(F.col("date")).alias("loaded_date"),
-        F.when(F.size("pieces") == 3, middle).alias("month_name"),
-        F.when(year_first, last).otherwise(first).alias("day"),
-        F.when(year_first, first).otherwise(last).alias("year"),
-    )
-    year = F.coalesce(_digits("year", "{4}"), _digits("year", "{2}") + BUDDHIST_CENTURY)
-    numeric = F.concat_ws(
-        "-",
-        _digits("day", "{1,2}"),
-        F.coalesce(_digits("month_name", "{1,2}"), "month_number"),
-        year - F.when(year >= FIRST_BUDDHIST_YEAR, BUDDHIST_LEAD).otherwise(0),
+        day.alias("day"),
+        month.alias("month_name"),
+        F.when(year != "", year.cast("int") + century).alias("year"),
     )
+    lead = F.when(F.col("year") >= FIRST_BUDDHIST_YEAR, BUDDHIST_LEAD).otherwise(0)
+    written_month, listed_month = F.col("month_name"), F.col("month_number").cast("string")
+    month_number = F.when(written_month.rlike(_MONTH_NUMBER), written_month).otherwise(listed_month)
+    numeric = F.concat_ws("-", "day", month_number, F.col("year") - lead)
     repaired = F.col("repaired_date")
     status = (
         F.when(repaired.isNull(), "unreadable")
@@ -60,10 +62,6 @@ def repaired_dates(bills: DataFrame, month_names: DataFrame) -> DataFrame:
     )
 
 
-def _digits(text: Column | str, repeats: str) -> Column:
-    return F.regexp_substr(text, F.lit(rf"\A[0-9]{repeats}\z")).cast("int")
-
-
 def bill_dates_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date text and calendar date that loads give each bill they keep."""
     return cleaned_dates(read_table(spark, data_dir, BILLS))

@@ -18,6 +18,7 @@ from tillbook.schemas import struct_of
 from tillbook.sources.folders import entries, publish, read_parquet
 
 _SNAPSHOT = "snapshot"
+_COMPACTION_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class KeyedTable:
     """A table under ``path`` with any number of rows per non-null ``key``, and one writer.
 
     The table starts with the ``initial`` rows, which are read where they lie until it is first
-    compacted. That happens by itself after ``changes_per_snapshot`` changes.
+    compacted. After every ``changes_per_review`` changes it is compacted if these have grown to a
+    quarter of the rest, so the cost of rewriting stays in proportion to what was changed.
     """
 
     spark: SparkSession
@@ -33,7 +35,7 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     initial: DataFrame | None = None
-    changes_per_snapshot: int = 32
+    changes_per_review: int = 32
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later changes do not alter the returned frame.
@@ -41,19 +43,24 @@ class KeyedTable:
         ``matching`` keeps the rows that agree with one of its own in all its columns. It is
         applied straight after the scan, so a small look-up does not shuffle the table.
         """
-        live = _since_snapshot(self._folders())
-        stored, overriding = self._scan(live).where("_is_row"), live[1:]
-        if self.initial is not None and _SNAPSHOT not in map(_label, live):
-            initial = self.initial.select(*self.schema.names, F.lit(-1).alias("_number"))
-            stored, overriding = stored.drop("_is_row").unionByName(initial), live
-        if matching is not None:
-            stored = join_per_key(stored, matching.distinct(), matching.columns, "left_semi")
-        if overriding:
-            changed_keys = self._scan(overriding).groupBy(*self.key)
-            latest = changed_keys.agg(F.max("_number").alias("_latest"))
-            marked = join_per_key(stored, latest, self.key, "left")
-            stored = marked.where("_latest IS NULL OR _latest = _number")
-        return stored.select(*self.schema.names)
+        base, changes = self._base_and_changes()
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None or not set(matching.columns) <= set(rows.columns):
+                return rows
+            return join_per_key(rows, matching.distinct(), matching.columns, "left_semi")
+
+        if changes is None:
+            return wanted(base).select(*self.schema.names)
+        changed_keys = wanted(changes.select(*self.key, "_number")).groupBy(*self.key)
+        latest = changed_keys.agg(F.max("_number").alias("_latest"))
+        stored = base.unionByName(changes.where("_is_row"), allowMissingColumns=True)
+        marked = join_per_key(wanted(stored), latest, self.key, "left")
+        return marked.where("_number <=> _latest").select(*self.schema.names)
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self._folders()
 
     def has_change(self, change_id: int | str) -> bool:
         """Whether the change was applied."""
@@ -71,8 +78,10 @@ class KeyedTable:
         if applied := _folders_of(change_id, folders):
             return self._rows(self._scan(applied))
         stored = self._add_folder(folders, _change_label(change_id), rows, clear)
-        if len(_since_snapshot(folders)) >= self.changes_per_snapshot:
-            self.compact()
+        if (len(_live(folders)[1]) + 1) % self.changes_per_review == 0:
+            base, changes = self._base_and_changes()
+            if changes is not None and changes.count() >= base.count() * _COMPACTION_SHARE:
+                self.compact()
         return stored
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -86,12 +95,22 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The paths that reads no longer need, for a retention policy to expire."""
         folders = self._folders()
-        superseded = folders[: len(folders) - len(_since_snapshot(folders))]
+        superseded = folders[: len(folders) - sum(map(len, _live(folders)))]
         return [f"{self.path}/{name}" for name in superseded]
 
     def _folders(self) -> list[str]:
         return entries(self.spark, self.path)
 
+    def _base_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        snapshot, changes = _live(self._folders())
+        if snapshot or self.initial is None:
+            # In a table that started empty, the first change overrides nothing.
+            oldest, changes = (snapshot + changes)[:1], (snapshot + changes)[1:]
+            base = self._rows(self._scan(oldest))
+        else:
+            base = self.initial.select(*self.schema.names)
+        return base, self._scan(changes) if changes else None
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = struct_of(self.schema, _is_row=BooleanType(), _number=IntegerType())
         return read_parquet(self.spark, stored, *[f"{self.path}/{name}" for name in folders])
@@ -123,6 +142,7 @@ def _folders_of(change_id: int | str, folders: list[str]) -> list[str]:
     return [name for name in folders if _label(name) == _change_label(change_id)]
 
 
-def _since_snapshot(folders: list[str]) -> list[str]:
-    snapshots = [index for index, name in enumerate(folders) if _label(name) == _SNAPSHOT]
-    return folders[max(snapshots, default=0) :]
+def _live(folders: list[str]) -> tuple[list[str], list[str]]:
+    """The last snapshot, if there is one, and the changes after it."""
+    snapshot = [name for name in folders if _label(name) == _SNAPSHOT][-1:]
+    return snapshot, [name for name in folders if name > max(snapshot, default="")]

@@ -33,13 +33,18 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
 
 
+def file_bytes(scan: DataFrame) -> int:
+    """The size of the files that ``scan`` reads, which Spark knows from listing them."""
+    return scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a scan over the cores if its files would leave most of them idle.
 
     Parquet splits only between row groups, so one night's extract would be parsed by one core.
     Moving a bill costs a fraction of parsing it. Large inputs are returned as they are.
     """
-    size = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    size = file_bytes(scan)
     parts = max(len(scan._jdf.inputFiles()), size // _ROW_GROUP_BYTES, 1)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
     return scan.repartition(tasks) if tasks > 3 * parts else scan

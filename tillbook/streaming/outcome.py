@@ -85,7 +85,8 @@ class RevisedOutcomeStream(StreamJob):
 
 def _contributions(landed: DataFrame) -> DataFrame:
     """Each bill's newest row as sums by type; store and date are null if nothing of it counts."""
-    newest = newest_landed(landed)
+    # With this filter on both sides of the join, the two share one shuffle of the batch.
+    newest = newest_landed(landed.where(F.col("id").isNotNull()))
     items = counted_items(bill_items(newest))
     sums = sum_by_type(items, [F.col("bill_id").alias("id"), *OUTCOME_KEY])
     return newest.select("id", "updated_at", "extract_timestamp").join(sums, "id", "left")

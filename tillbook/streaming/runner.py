@@ -1,8 +1,9 @@
 """Running a streaming job over the Parquet files that arrive in a folder."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from tillbook.schemas import LANDED_BILL
 from tillbook.sources.folders import entries, make_folder, move
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.tables import file_bytes
 
 # Bills arrive months late and none may be dropped, so state never expires. It has to live on
-# disk, and each batch should save only what it changed.
+# disk, and each batch should save only what it changed. The session's own choices take priority.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +25,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+# Every state partition saves files in every batch, so it should have this much input to hold.
+_BYTES_PER_PARTITION = 2**20
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress together under ``path``.
@@ -45,33 +53,45 @@ class StreamJob(ABC):
         """The job's output table as of the last finished batch."""
 
     def start(
-        self, inbox: str, every: str | None = None, files_per_batch: int = 1000
+        self,
+        inbox: str,
+        every: str | None = None,
+        files_per_batch: int = 1000,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Process the files under ``inbox``.
 
         With an interval such as ``"5 minutes"`` the job keeps running; without one it stops
-        once it has caught up.
+        once it has caught up. Its state is split into ``partitions``, by default as many as the
+        session's shuffles have, and keeps that number from its first start on.
         """
         reader = self.spark.readStream.schema(self.input_schema).options(
             recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(reader.parquet(inbox)).trigger(**trigger)
-        with _state_defaults(self.spark):
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in STATE_SETTINGS.items()}
+        if partitions:
+            settings[_PARTITIONS] = str(partitions)
+        with _while_starting(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user left open; a query copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back at once."""
+    with _STARTING:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def update_table(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -101,9 +121,11 @@ def replay(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFrame
     history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     make_folder(spark, inbox)
     names = entries(spark, waiting)
+    worthwhile = file_bytes(history) // _BYTES_PER_PARTITION + 1
+    partitions = min(worthwhile, int(spark.conf.get(_PARTITIONS)))
     for arriving in (names[:-1], names[-1:]):
         for name in arriving:
             move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
         files = max((len(entries(spark, f"{inbox}/{name}")) for name in arriving), default=1)
-        job.start(inbox, files_per_batch=files).awaitTermination()
+        job.start(inbox, files_per_batch=files, partitions=partitions).awaitTermination()
     return job.result()

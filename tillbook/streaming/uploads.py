@@ -16,6 +16,8 @@ from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
 from tillbook.streaming.runner import StreamJob, replay
 
+MONTHLY_LIMIT = 20_000.0
+
 SESSION = struct_of(
     store_id=LongType(),
     first_at=TimestampNTZType(),
@@ -117,7 +119,7 @@ class SpendLimitStream(StreamJob):
 
     input_schema = BILL
 
-    def __init__(self, spark: SparkSession, path: str, limit: float = 20_000.0):
+    def __init__(self, spark: SparkSession, path: str, limit: float = MONTHLY_LIMIT):
         super().__init__(spark, path)
         self.limit = limit
         self.running = KeyedTable(spark, f"{path}/running", RUNNING_SPEND, STORE_MONTH.names)
@@ -157,7 +159,9 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_table(spark, data_dir, BILLS))
 
 
-def stream_spend_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spend_limit_alerts(
+    spark: SparkSession, data_dir: str, limit: float = MONTHLY_LIMIT
+) -> DataFrame:
     """Replay the bills as a stream that names the bill which reaches each monthly limit."""
-    job = SpendLimitStream(spark, scratch_folder(spark, "stream"))
+    job = SpendLimitStream(spark, scratch_folder(spark, "stream"), limit)
     return replay(job, read_table(spark, data_dir, BILLS))
