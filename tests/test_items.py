@@ -39,6 +39,7 @@ LINES_OF_TEXT = {
     **dict.fromkeys(['[{"total":1},5]', '[[{"total":1}]]', '[{"total":1},""]'], [line()]),
     **dict.fromkeys(['[{"total":1}] x', '[{"total":1},]', "[{'total':1}]"], [line()]),
     **dict.fromkeys(['[{"total":1}],[{"total":2}]', '[{"total":NaN}]'], [line()]),
+    **dict.fromkeys(['[{"total":1}]]}}', '[{"total":1}]],"more":['], [line()]),
 }
 
 

@@ -9,23 +9,26 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The envelope's last key. It is arbitrary, and only must not occur in a bill.
+_SEAL = "end-7f3c9a1e"
+
 
 def with_json_array(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
     """Add column ``name``: ``text`` as an array of ``element_type``, or null if it is not one.
 
     On its own ``from_json`` ignores whatever follows the array and salvages parts of broken
-    text. Parsing the text inside an envelope shows both: a sound array is the envelope's only
-    value and leaves its closing field readable.
+    text. Parsing the text inside an envelope shows both: only a sound array leaves the envelope
+    with the one value and the two keys that it was given.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"arrays":['), text, F.lit('],"closed":true}')),
-        f"arrays array<array<{element_type}>>, closed boolean, error string",
+        F.concat(F.lit('{"body":{"values":['), text, F.lit(f'],"{_SEAL}":null}}}}')),
+        f"body map<string, array<array<{element_type}>>>, error string",
         _STRICT,
     )
-    parsed = F.col(name)
-    sound = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["arrays"]) == 1)
+    body = F.col(name)["body"]
+    intact = F.col(name)["error"].isNull() & (F.size(body) == 2) & F.map_contains_key(body, _SEAL)
     return with_computed_once(rows, name, envelope).withColumn(
-        name, F.when(sound, F.get(parsed["arrays"], 0))
+        name, F.when(intact & (F.size(body["values"]) == 1), F.get(body["values"], 0))
     )
 
 

@@ -208,12 +208,10 @@ MONETARY_UNIT_SAMPLE_SQL = f"""
     WITH laid_out AS (
         SELECT *, (sum(cents) OVER (ORDER BY id))::BIGINT AS running_cents
         FROM (SELECT id, store_id, round(total_price * 100)::BIGINT AS cents FROM {ELIGIBLE_BILLS})
-        WHERE cents > 0),
-    points AS (
-        SELECT unnest(range(1234567, max(running_cents) + 1, 5000000)) AS point FROM laid_out)
-    SELECT laid_out.*, count(*) AS hits
-    FROM laid_out JOIN points ON point > running_cents - cents AND point <= running_cents
-    GROUP BY ALL"""
+        WHERE cents > 0)
+    SELECT *, (running_cents + 5000000 - 1234567) // 5000000
+        - (running_cents - cents + 5000000 - 1234567) // 5000000 AS hits
+    FROM laid_out WHERE hits > 0"""
 
 DECIMAL_SLIPS_SQL = f"""
     SELECT bill_id, store_id, name, unit, total, price, median(price) OVER product AS usual_price,

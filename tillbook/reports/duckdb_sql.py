@@ -38,8 +38,7 @@ EXPENSE_MIX_SQL = f"""
         FROM {COUNTED_ITEMS} GROUP BY ALL),
     shares AS (
         SELECT m.*, p.spend AS previous_spend,
-            if(round(sum(m.spend) OVER whole, 2) > 0, m.spend / sum(m.spend) OVER whole, NULL)
-                AS share
+            m.spend / nullif(greatest(round(sum(m.spend) OVER whole, 2), 0), 0) AS share
         FROM monthly m LEFT JOIN monthly p
             ON p.store_id = m.store_id AND p.type = m.type AND p.month = m.month - INTERVAL 1 MONTH
         WINDOW whole AS (PARTITION BY m.store_id, m.month))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, value_month_before
-from tillbook.functions.money import money, money_sum
+from tillbook.functions.money import cents, money, money_sum
 from tillbook.operators.outcome import OUTCOME_KEY, OUTCOME_SUMS, counted_items, sum_by_type
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.operators.skew import join_per_key
@@ -73,13 +73,13 @@ def expense_mix(items: DataFrame) -> DataFrame:
         .groupBy("store_id", month_of("date").alias("month"), "type")
         .agg(money_sum("total").alias("spend"))
     )
-    month_spend = F.sum("spend").over(Window.partitionBy("store_id", "month"))
+    month_spend = F.sum(cents("spend")).over(Window.partitionBy("store_id", "month")) / 100
     # One shuffle by store serves both windows.
     shares = materialize(
         monthly.repartition("store_id").withColumns(
             {
                 "previous_spend": value_month_before("spend", ["store_id", "type"]),
-                "share": F.when(money(month_spend) > 0, F.col("spend") / month_spend),
+                "share": F.when(month_spend > 0, F.col("spend") / month_spend),
             }
         )
     )
