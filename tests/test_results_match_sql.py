@@ -1,5 +1,7 @@
 """Every job with an exact answer against the DuckDB statement of that answer."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -111,6 +113,7 @@ JOBS_THAT_SPLIT_HOT_GROUPS = [
     landing.bill_version_history,
     landing.bill_item_changes,
     load_audits.load_run_audit,
+    corrections.item_decimal_slips,
     sampling.audit_sample,
     spend.expense_mix_monthly,
     purchasing.item_abc_classes,
@@ -130,21 +133,36 @@ JOBS_THAT_COMPARE_TIMES = [
 ]
 
 
+def compare(spark, job, data_dir: str) -> None:
+    assert_matches_sql(job(spark, data_dir), SQL_OF[job], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple, Future]:
+    """The selected comparisons, run side by side because each is too small to fill the cores."""
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (job, tables): pool.submit(compare, spark, job, request.getfixturevalue(tables))
+            for job, tables in cases
+        }
+
+
 @pytest.mark.parametrize("job", SQL_OF)
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_returns_what_its_sql_states(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), SQL_OF[job], data_dir)
+def test_job_returns_what_its_sql_states(comparisons, tables, job):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize("job", JOBS_THAT_SPLIT_HOT_GROUPS)
 def test_splitting_hot_groups_changes_no_result(spark, odd_dir, configure, monkeypatch, job):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_matches_sql(job(spark, odd_dir), SQL_OF[job], odd_dir)
+    compare(spark, job, odd_dir)
 
 
 @pytest.mark.parametrize("job", JOBS_THAT_COMPARE_TIMES)
 def test_the_session_time_zone_changes_no_result(spark, odd_dir, configure, job):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(job(spark, odd_dir), SQL_OF[job], odd_dir)
+    compare(spark, job, odd_dir)
