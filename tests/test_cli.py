@@ -57,10 +57,10 @@ def test_the_record_job_keeps_its_own_mark(spark, tmp_path):
     assert tuples(records, "bill_id") == [(1,), (2,)]
 
 
-def test_catch_up_reads_behind_the_mark_in_a_database(spark, database):
+def test_catch_up_reads_behind_the_mark_in_a_database(spark, database, tmp_path):
     database.append_once(BILLS, frame(spark, BILL, [bill(1), bill(2)]), "all")
     database.append_once(BILLS_ITEMS, frame(spark, ITEM_ROW, [item(2, updated_at=at(2))]), "first")
-    run("catch-up", application=database.url, warehouse=database.url)
+    run("catch-up", application=database.url, warehouse=database.url, lake=tmp_path)
     assert tuples(DatabaseWarehouse(database).read(BILLS_ITEMS), "bill_id") == [(1,), (2,)]
 
 

@@ -11,6 +11,7 @@ from tillbook.models import duckdb_sql as models_sql
 from tillbook.models import price_levels
 from tillbook.operators import skew
 from tillbook.plans import (
+    catch_up,
     database_loads,
     expense_etl,
     item_upkeep,
@@ -56,7 +57,7 @@ SQL_OF = {
     item_upkeep.bills_items_upsert: plans_sql.UPSERTED_ITEMS_SQL,
     item_upkeep.bills_items_compact: plans_sql.CURRENT_ITEMS_SQL,
     item_upkeep.deleted_bills_purge: plans_sql.PURGE_CORRECTIONS_SQL,
-    item_upkeep.missed_bills_catch_up: plans_sql.MISSED_ITEMS_SQL,
+    catch_up.missed_bills_catch_up: plans_sql.MISSED_ITEMS_SQL,
     outcome_upkeep.outcome_daily_merge: plans_sql.MERGED_OUTCOME_SQL,
     outcome_upkeep.outcome_backfill: plans_sql.BACKFILLED_OUTCOME_SQL,
     dates.bill_dates_clean: quality_sql.CLEANED_DATES_SQL,

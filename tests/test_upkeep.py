@@ -6,10 +6,12 @@ from tests.comparison import assert_same_rows
 from tests.rows import ITEM_ROW, at, bill, frame, item, listing, tuples
 from tillbook.operators.loads import current_items
 from tillbook.operators.outcome import daily_outcome
-from tillbook.plans.item_upkeep import catch_up, item_table, purge_deleted_bills, upsert_bills
+from tillbook.plans.catch_up import catch_up
+from tillbook.plans.item_upkeep import item_table, purge_deleted_bills, upsert_bills
 from tillbook.plans.outcome_upkeep import backfill, merge_changed_bills, outcome_table
 from tillbook.quality.validation import quarantine
-from tillbook.schemas import BILL, BILLS_EXTRACTED, BILLS_ITEMS, LANDED_BILL
+from tillbook.schemas import BILL, BILLS_EXTRACTED, BILLS_ITEMS, LANDED_BILL, OUTCOME_DAILY
+from tillbook.sources.lake import Lake
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import FolderWarehouse
 
@@ -49,13 +51,14 @@ def test_purge_cancels_deleted_bills_once(spark, tmp_path):
 
 
 def test_catch_up_loads_what_lies_behind_the_mark_and_leaves_the_mark(spark, tmp_path):
-    warehouse = FolderWarehouse(spark, str(tmp_path))
+    warehouse, lake = FolderWarehouse(spark, f"{tmp_path}/tables"), Lake(spark, f"{tmp_path}/lake")
     warehouse.append(BILLS_ITEMS, frame(spark, ITEM_ROW, [item(1), item(2, updated_at=at(5))]), "a")
     changed_at = {1: at(3), 2: at(5), 3: at(5), 4: at(-400), 5: at(6), 6: None}
     bills = frame(spark, BILL, [bill(id, updated_at=time) for id, time in changed_at.items()])
-    assert tuples(catch_up(bills, warehouse), "bill_id") == [(1,), (3,), (4,)]
+    assert tuples(catch_up(bills, warehouse, lake), "bill_id") == [(1,), (3,), (4,)]
     assert warehouse.high_water_mark() == at(5)
-    assert catch_up(bills, warehouse).isEmpty()
+    assert catch_up(bills, warehouse, lake).isEmpty()
+    assert tuples(warehouse.read(OUTCOME_DAILY), "total") == [(30.0,)]
 
 
 def test_merge_moves_an_edited_bill_between_stores(spark, tmp_path):

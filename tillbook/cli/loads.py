@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from tillbook.cli.options import WAREHOUSE_HELP, AddCommand, add_application
 from tillbook.operators.items import ItemRules, OnMalformed
+from tillbook.plans.catch_up import catch_up
 from tillbook.plans.expense_etl import Stage, run_expense_etl
-from tillbook.plans.item_upkeep import catch_up
 from tillbook.plans.record_items_etl import run_record_items_etl
 from tillbook.schemas import BILLS_ITEMS, RECORD_ITEMS
 from tillbook.session import build_session
@@ -21,13 +21,12 @@ def add_commands(add_command: AddCommand) -> None:
     """Add ``expense-etl``, ``record-items-etl`` and ``catch-up``."""
     expense = add_command("expense-etl", _expense_etl, "load items and daily expenses")
     records = add_command("record-items-etl", _record_items_etl, "load items with dates as text")
-    missed = add_command("catch-up", _catch_up, "load the items of bills that the mark skipped")
+    missed = add_command("catch-up", _catch_up, "load the bills that the mark skipped")
     for load in (expense, records, missed):
         add_application(load)
         load.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
         load.add_argument("--on-malformed", choices=list(OnMalformed), default=OnMalformed.DEFAULT)
-    for etl in (expense, records):
-        etl.add_argument("--lake", required=True, help="this job's own folder for its runs' files")
+        load.add_argument("--lake", required=True, help="this job's own folder for its runs' files")
     expense.add_argument("--stop-after", choices=list(Stage), help="leave the rest to the next run")
     records.add_argument("--follow", help=f"take the mark from the main job in {WAREHOUSE_HELP}")
 
@@ -58,5 +57,5 @@ def _record_items_etl(options: Namespace) -> None:
 
 
 def _catch_up(options: Namespace) -> None:
-    _, application, warehouse, rules = _open(options)
-    catch_up(application.all_bills(), warehouse, rules)
+    spark, application, warehouse, rules = _open(options)
+    catch_up(application.all_bills(), warehouse, Lake(spark, options.lake), rules)

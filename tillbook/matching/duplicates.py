@@ -47,12 +47,9 @@ def bills_with_similar_items(
     items: DataFrame, min_similarity: Fraction = Fraction(7, 10), min_lines: int = 3
 ) -> SimilarSets:
     """Compare, within each store, the sets of name and total in the bills' latest loads."""
-    current = current_items(items.select("bill_id", "store_id", "name", "total", *LOAD_ORDER))
-    lines = current.select(
-        F.col("bill_id").alias("owner"),
-        F.col("store_id").alias("scope"),
-        F.when(F.col("name") != "", F.xxhash64("name", "total")).alias("token"),
-    )
+    token = F.when(F.col("name") != "", F.xxhash64("name", "total")).alias("token")
+    current = current_items(items.select("bill_id", "store_id", token, *LOAD_ORDER))
+    lines = current.withColumnsRenamed({"bill_id": "owner", "store_id": "scope"})
     return similar_sets(lines, min_similarity, min_lines)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import timestamp_literal
 from tillbook.functions.text import commonest
 from tillbook.operators.bills import has_known_issuer
-from tillbook.operators.loads import LOAD_ORDER, names_a_product
+from tillbook.operators.loads import LOAD_ORDER
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
 from tillbook.sources.scratch import materialize
@@ -24,6 +24,7 @@ _SMOOTHING = 0.5
 
 _LOAD = ["bill_id", *LOAD_ORDER]
 _STORE_CLUE = ["store_id", "clue"]
+_STORE_ISSUER = ["store_id", "issuer_hash"]
 
 
 def infer_issuers(items: DataFrame, trained_until: datetime) -> DataFrame:
@@ -33,16 +34,20 @@ def infer_issuers(items: DataFrame, trained_until: datetime) -> DataFrame:
     store without a bill to learn from gets none.
     """
     bills = materialize(_latest_headers(items))
-    lines = join_per_key(items.select(*_LOAD, "name", "type", "unit"), bills, _LOAD)
     teaches = F.col("is_known") & (F.col("updated_at") < timestamp_literal(trained_until))
-    rules = _rules(_clues(lines.where(teaches), "issuer"))
+    names = bills.where(teaches).groupBy(*_STORE_ISSUER).agg(F.min("issuer").alias("issuer"))
+    lines = join_per_key(_hashed_lines(items), bills.drop("issuer"), _LOAD)
+    rules = _rules(_clues(lines.where(teaches), "issuer_hash"))
     clues = _clues(lines.where(~teaches), "bill_id", "is_known").distinct()
-    return (
+    guesses = (
         join_per_key(clues, rules, _STORE_CLUE)
-        .groupBy("bill_id", "store_id", "is_known", "issuer")
+        .groupBy("bill_id", "store_id", "is_known", "issuer_hash")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("bill_id", "store_id", "is_known")
-        .agg(commonest("issuer", "votes").alias("predicted_issuer"))
+        .agg(commonest("issuer_hash", "votes").alias("issuer_hash"))
+    )
+    return join_per_key(guesses, names, _STORE_ISSUER).select(
+        "bill_id", "store_id", "is_known", F.col("issuer").alias("predicted_issuer")
     )
 
 
@@ -55,24 +60,31 @@ def _latest_headers(items: DataFrame) -> DataFrame:
         .groupBy("bill_id")
         .agg(F.max(F.struct(*LOAD_ORDER, *header)).alias("latest"))
         .select("bill_id", "latest.*")
-        .withColumn("is_known", has_known_issuer())
+        .withColumns({"is_known": has_known_issuer(), "issuer_hash": F.xxhash64("issuer")})
+    )
+
+
+def _hashed_lines(items: DataFrame) -> DataFrame:
+    """What a line says about its supplier, as hashes so that no text is shuffled."""
+    product = F.lower(F.trim("name"))
+    return items.select(
+        *_LOAD,
+        F.when(F.col("name") != "", F.xxhash64("name")).alias("name_hash"),
+        F.xxhash64(F.lit("product"), product).alias("product"),
+        F.xxhash64(F.lit("family"), F.substring_index(product, " ", 1)).alias("family"),
+        F.xxhash64(F.lit("kind"), "type", "unit").alias("kind"),
     )
 
 
 def _clues(lines: DataFrame, *carry: str) -> DataFrame:
-    """Each line's clues: its product, the product's first word, and its kind of goods.
+    """Each line's clues: its kind of goods and, unless it repeats the issuer, its product.
 
     One clue is common to all lines, so the store's usual issuer is the guess of last resort.
     """
-    product = F.when(names_a_product(), F.lower(F.trim("name")))
-    clues = F.array(
-        F.lit("any"),
-        F.concat(F.lit("product "), product),
-        F.concat(F.lit("family "), F.substring_index(product, " ", 1)),
-        F.concat_ws(" ", F.lit("kind"), "type", "unit"),
-    )
-    found = lines.select("store_id", *carry, F.explode(clues).alias("clue"))
-    return found.dropna(subset="clue").withColumn("clue", F.xxhash64("clue"))
+    general = [F.lit(0).cast("long"), F.col("kind")]
+    is_product = F.col("name_hash") != F.col("issuer_hash")
+    clues = F.when(is_product, F.array(*general, "product", "family")).otherwise(F.array(*general))
+    return lines.select("store_id", *carry, F.explode(clues).alias("clue"))
 
 
 def _rules(examples: DataFrame) -> DataFrame:
@@ -80,10 +92,10 @@ def _rules(examples: DataFrame) -> DataFrame:
     # Whole-number votes add up the same in any order, so ties break the same in every run.
     vote = F.round(precision**_SHARPNESS * 1e9).cast("long")
     return (
-        examples.groupBy(*_STORE_CLUE, "issuer")
+        examples.groupBy(*_STORE_CLUE, "issuer_hash")
         .count()
         .groupBy(*_STORE_CLUE)
-        .agg(commonest("issuer", "count").alias("issuer"), vote.alias("vote"))
+        .agg(commonest("issuer_hash", "count").alias("issuer_hash"), vote.alias("vote"))
     )
 
 

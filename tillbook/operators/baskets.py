@@ -20,12 +20,12 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, large_basket: int = 32) -
     and its own number of ``baskets``. ``large_basket`` is the size above which a look-up is
     cheaper than pairing; it does not affect the result.
     """
-    distinct = lines.select("basket", "name").distinct()
-    counts = distinct.groupBy("name").agg(F.count("*").alias("baskets"))
-    names = numbered(counts.where(F.col("baskets") >= min_baskets), "code")
-    coded = join_per_key(distinct, names, ["name"]).select("basket", "code")
+    common = lines.groupBy("name").count().where(F.col("count") >= min_baskets)
+    codes = numbered(common.select("name"), "code")
+    coded = join_per_key(lines, codes, ["name"]).select("basket", "code").dropna().distinct()
     sizes = coded.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = materialize(join_per_key(coded, sizes.where("size > 1"), ["basket"]))
+    sized = materialize(join_per_key(coded, sizes, ["basket"]))
+    names = codes.join(sized.groupBy("code").agg(F.count("*").alias("baskets")), "code")
     pairs = _count_pairs(sized, min_baskets, large_basket)
     for side in "ab":
         labels = names.select(F.col("code").alias(side), F.struct("name", "baskets").alias("label"))
@@ -38,7 +38,8 @@ def _count_pairs(lines: DataFrame, min_baskets: int, large_basket: int) -> DataF
     large = lines.where(F.col("size") > large_basket)
     rank = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "basket"))
     deferred = materialize(large.withColumn("rank", rank).where(F.col("rank") < min_baskets))
-    paired = lines.join(deferred, ["basket", "code"], "left_anti")
+    small = lines.where(F.col("size").between(2, large_basket))
+    paired = small.unionByName(large.join(deferred, ["basket", "code"], "left_anti"))
     met = pairs_in_tiles(paired, ["basket"], F.col("code"), "size").groupBy("a", "b").count()
 
     # Each list holds fewer than ``min_baskets`` baskets.

@@ -114,10 +114,9 @@ def over_groups(
     """
     if not keys:
         return steps(rows, SplitGroups(keys))
-    hot = hot_keys(rows, keys)
+    hot = materialize(hot_keys(rows, keys))
     if hot.isEmpty():
         return steps(rows, Groups(keys))
-    hot = materialize(hot)
     ordinary = steps(join_per_key(rows, hot, keys, "left_anti"), Groups(keys))
     split = steps(join_per_key(rows, hot, keys, "left_semi"), SplitGroups(keys))
     return ordinary.unionByName(split)

@@ -1,4 +1,4 @@
-"""Repairs for what an append-only item table gets wrong: edits, deletes and skipped bills."""
+"""Repairs for what an append-only item table gets wrong: edits and deletes."""
 
 from datetime import datetime
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import timestamp_literal
-from tillbook.operators.bills import NEVER_LOADED, is_eligible, newest_landed
-from tillbook.operators.items import ITEM_INPUTS, STANDARD_RULES, ItemRules, bill_items
+from tillbook.operators.bills import newest_landed
+from tillbook.operators.items import ITEM_INPUTS, bill_items
 from tillbook.operators.loads import current_items, newer_than_loaded
 from tillbook.operators.outcome import OUTCOME_SUMS, daily_outcome
 from tillbook.operators.skew import join_per_key
-from tillbook.plans.expense_etl import sandbox
 from tillbook.plans.stages import stamped
 from tillbook.schemas import BILLS, BILLS_EXTRACTED, BILLS_ITEMS, ITEM
 from tillbook.sources.folders import no_rows, publish, publish_once
@@ -19,7 +18,6 @@ from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.lake import Run
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.sources.warehouse import Warehouse
 
 
 def item_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
@@ -34,7 +32,10 @@ def upsert_bills(items: KeyedTable, landed: DataFrame) -> None:
     """
     run = Run()
     newest = newest_landed(landed.select(*ITEM_INPUTS, "extract_timestamp"))
-    newer = materialize(newer_than_loaded(newest, items.read()))
+    # Older rows cannot hold a landed bill back, so the scan skips the files of earlier history.
+    earliest = landed.agg(F.min("updated_at")).first()[0] or datetime.max
+    recent = items.read().where(F.col("updated_at") >= timestamp_literal(earliest))
+    newer = materialize(newer_than_loaded(newest, recent))
     rows = stamped(
         bill_items(newer, ["extract_timestamp"]), BILLS_ITEMS.stamp_column, run.started_at
     )
@@ -59,29 +60,6 @@ def purge_deleted_bills(items: KeyedTable, bills: DataFrame, corrections_path: s
     return corrections
 
 
-def missed_bills(bills: DataFrame, items: DataFrame, mark: datetime) -> DataFrame:
-    """Eligible bills that lie at or behind ``mark`` although their last change was never loaded.
-
-    They were committed late or tied with the mark, so no incremental run will take them.
-    """
-    if mark == NEVER_LOADED:
-        return bills.limit(0)
-    passed = bills.where(is_eligible() & (F.col("updated_at") <= timestamp_literal(mark)))
-    return newer_than_loaded(passed, items)
-
-
-def catch_up(
-    bills: DataFrame, warehouse: Warehouse, rules: ItemRules = STANDARD_RULES
-) -> DataFrame:
-    """Append the items of all missed bills and return them; the mark stays where it is."""
-    run = Run()
-    missed = missed_bills(bills, warehouse.read(BILLS_ITEMS), warehouse.high_water_mark())
-    items = stamped(bill_items(missed, rules=rules), "extract_timestamp", run.started_at)
-    recovered = materialize(stamped(items, BILLS_ITEMS.stamp_column, run.started_at))
-    warehouse.append(BILLS_ITEMS, recovered, run.id)
-    return recovered
-
-
 def _copy_of_item_table(spark: SparkSession, data_dir: str) -> KeyedTable:
     loaded = read_table(spark, data_dir, BILLS_ITEMS)
     return item_table(spark, scratch_folder(spark, BILLS_ITEMS.name), loaded)
@@ -106,9 +84,3 @@ def deleted_bills_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = purge_deleted_bills(items, bills, scratch_folder(spark, "corrections"))
     items.compact()
     return corrections
-
-
-def missed_bills_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the bills that the mark skipped into a copy of the warehouse; returns their items."""
-    warehouse, _ = sandbox(spark, data_dir)
-    return catch_up(read_table(spark, data_dir, BILLS), warehouse).select(*ITEM.names)

@@ -2,16 +2,29 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 from tillbook.functions.money import or_zero
-from tillbook.functions.text import fingerprint
 from tillbook.operators.parsing import with_computed_once, with_json_array
 from tillbook.schemas import BILLS, BILLS_EXTRACTED
 from tillbook.sources.tables import read_table, spread
 
-# Texts longer than this many bytes are told apart by their fingerprint.
-_SHORT_TEXT = 31
+# Texts longer than this many bytes are told apart by their digest, which has one byte more.
+_SHORT_TEXT = 63
+
+_SLOTS = {
+    "whole": "long",
+    "fraction": "double",
+    "moment": "timestamp_ntz",
+    "text": "string",
+    "length": "long",
+}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -27,13 +40,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
     cells = rows.select(F.inline(F.array(*[_cell(field) for field in rows.schema])))
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("cells"))
+    number = F.coalesce("fraction", F.col("whole").cast("double"))
     profile = values.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("cells"))).alias("null_rows"),
-        F.count("value").alias("distinct_values"),
+        F.sum(F.when(F.col("is_null"), F.col("cells"))).alias("null_rows"),
+        F.count_if(~F.col("is_null")).alias("distinct_values"),
         F.sum(F.when(F.col("length") == 0, F.col("cells"))).alias("empty_rows"),
         F.max("length").alias("max_length"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     )
     names = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
@@ -47,21 +61,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def _cell(field: StructField) -> Column:
-    cell, nothing = F.col(field.name), F.lit(None)
-    is_text = isinstance(field.dataType, StringType)
-    # Adding zero turns -0.0 into 0.0, so that the two count as one value.
-    text = (cell + 0 if isinstance(field.dataType, FractionalType) else cell).cast("string")
-    value = text.cast("binary")
-    if is_text:
-        value = F.when(F.octet_length(cell) > _SHORT_TEXT, fingerprint(cell)).otherwise(value)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        value.alias("value"),
-        (F.length(cell) if is_text else nothing).cast("long").alias("length"),
-        (cell if isinstance(field.dataType, NumericType) else nothing)
-        .cast("double")
-        .alias("number"),
-    )
+    """A value in a form that all columns share, without the cost of turning it into text."""
+    cell = F.col(field.name)
+    match field.dataType:
+        case IntegralType():
+            filled = {"whole": cell}
+        case FractionalType():
+            filled = {"fraction": cell}
+        case TimestampNTZType():
+            filled = {"moment": cell}
+        case StringType():
+            long_text = F.when(F.octet_length(cell) > _SHORT_TEXT, F.sha2(cell, 256))
+            filled = {"text": long_text.otherwise(cell), "length": F.length(cell)}
+        case _:
+            filled = {"text": cell}
+    slots = [filled.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _SLOTS.items()]
+    return F.struct(F.lit(field.name).alias("column_name"), cell.isNull().alias("is_null"), *slots)
 
 
 def json_key_profile(landed: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from tillbook.sources.folders import publish
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
 
+# One task merges all sketches of a group, and every scan task makes one. A larger table is
+# therefore read by this many longer tasks, which needs no shuffle.
+_MAX_SCAN_TASKS = 20_000
+
 # What is counted, and in which column.
 _DISTINCT_COUNTS = {"bills": "bill_id", "issuers": "issuer", "names": "name"}
 
@@ -35,7 +39,7 @@ def activity_sketches(items: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
 
     sketches = [sketch(column).alias(name) for name, column in _DISTINCT_COUNTS.items()]
-    months = items.groupBy(month_of("updated_at").alias("month"))
+    months = items.coalesce(_MAX_SCAN_TASKS).groupBy(month_of("updated_at").alias("month"))
     return months.agg(F.count("*").alias("item_rows"), *sketches)
 
 
@@ -52,7 +56,8 @@ def activity_estimates(sketches: DataFrame) -> DataFrame:
 def spend_quantiles(items: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the item totals of each expense type."""
     estimates = F.percentile_approx("total", list(_SPEND_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return items.groupBy("type").agg(
+    types = items.coalesce(_MAX_SCAN_TASKS).groupBy("type")
+    return types.agg(
         F.count("*").alias("item_rows"),
         *[estimates[position].alias(name) for position, name in enumerate(_SPEND_QUANTILES)],
     )
