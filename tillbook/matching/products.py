@@ -81,20 +81,24 @@ def _pack(words: Column) -> Column:
 def _dominant_neighbours(forms: DataFrame, dominance: int, min_slip_length: int) -> DataFrame:
     """For each form ``b`` that has any: its most common dominant neighbour ``a``."""
     form, pack = F.col("form"), F.col("pack")
-    slips = forms.where(F.length(form) >= min_slip_length).withColumn(
-        "key", F.explode(slip_keys(form))
-    )
+
+    def keyed(rows: DataFrame, key: Column) -> DataFrame:
+        return rows.select("node", "item_rows", "pack", "tie_breaker", key.alias("key"))
+
+    # A form has two keys per character, so only hashes of its texts may travel with them.
+    hashes = {"tie_breaker": F.xxhash64(form), "pack": F.when(pack != "", F.xxhash64(pack))}
+    forms = forms.withColumns(hashes)
+    long_enough = forms.where(F.length(form) >= min_slip_length)
     # Stored so that the digests are computed once for the offering and the seeking side.
-    slips = materialize(slips.select("node", "item_rows", "pack", "key", _tie_breaker()))
-    wholes = forms.select("node", "item_rows", "pack", fingerprint(form), _tie_breaker())
-    stems = forms.dropna(subset="stem").withColumn("form", F.col("stem"))
-    stems = stems.select("node", "item_rows", "pack", fingerprint(form), _tie_breaker())
+    slips = materialize(keyed(long_enough, F.explode(slip_keys(form))))
+    wholes = keyed(forms, fingerprint(form))
+    stems = keyed(forms.dropna(subset="stem"), fingerprint(F.col("stem").alias("form")))
     best = F.max(F.struct("item_rows", "tie_breaker", "node", "pack")).alias("best")
     offers = slips.union(wholes).where(F.col("item_rows") >= dominance).groupBy("key").agg(best)
     seekers = slips.withColumn("matched_by", F.lit("slip")).union(
         stems.withColumn("matched_by", F.lit("remark"))
     )
-    same_pack = (pack == "") | (F.col("best.pack") == "") | (pack == F.col("best.pack"))
+    same_pack = F.coalesce(pack == F.col("best.pack"), F.lit(True))
     return (
         join_per_key(seekers, offers, ["key"])
         .where((F.col("best.item_rows") >= F.col("item_rows") * dominance) & same_pack)
@@ -104,10 +108,6 @@ def _dominant_neighbours(forms: DataFrame, dominance: int, min_slip_length: int)
     )
 
 
-def _tie_breaker() -> Column:
-    return F.xxhash64("form").alias("tie_breaker")
-
-
 def price_comparison(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each supplier charges for a catalogue product, against the other suppliers of it.
 

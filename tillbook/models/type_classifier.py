@@ -14,6 +14,7 @@ from tillbook.functions.dates import timestamp_literal
 from tillbook.functions.expense_types import UNTYPED
 from tillbook.functions.money import or_zero
 from tillbook.functions.spelling import product_words
+from tillbook.functions.text import fingerprint
 from tillbook.operators.parsing import with_computed_once
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
@@ -84,14 +85,17 @@ def suggest(model: DataFrame, items: DataFrame) -> DataFrame:
     scored = descriptions
     parts = {"by_name": (_NAME, _with_name_clues), "by_offer": (_OFFER, _with_offer_clues)}
     for column, (part, with_clues) in parts.items():
-        clues = with_clues(descriptions.select(*part).distinct())
+        # A long name has many clues, and must not be copied to each of them.
+        key = fingerprint(*part)
+        clues = with_clues(descriptions.select(*part).distinct().withColumn("key", key))
         scores = (
             join_per_key(clues, model, ["kind", "value"])
-            .groupBy(*part, "type")
+            .groupBy("key", "type")
             .agg(F.sum(F.col("weight") * F.col("evidence")).alias("score"))
+            .groupBy("key")
+            .agg(F.map_from_entries(F.collect_list(F.struct("type", "score"))).alias(column))
         )
-        score_per_type = F.map_from_entries(F.collect_list(F.struct("type", "score"))).alias(column)
-        scored = join_per_key(scored, scores.groupBy(*part).agg(score_per_type), part, "left")
+        scored = join_per_key(scored.withColumn("key", key), scores, ["key"], "left")
 
     def doubt(entry: Column) -> Column:
         score = entry["value"] + or_zero(F.try_element_at("by_name", entry["key"]))

@@ -26,7 +26,8 @@ _SLOTS = {
     "length": "long",
 }
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional, or a cut-off string would be rescanned from each quote inside it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
 # The JSON type of a value by its first character, once strings are marked; others are numbers.
@@ -85,7 +86,7 @@ def json_key_profile(landed: DataFrame) -> DataFrame:
     Spark reads JSON values of mixed types only as text, where ``1`` and ``"1"`` look alike. So
     every JSON string, keys included, gets a mark in front before the text is parsed.
     """
-    marked = F.regexp_replace("items", _JSON_STRING, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace("items", _JSON_STRING, f'"{_STRING_MARK}$1')
     elements = with_json_array(landed, "elements", marked, "string").select(
         "id", "updated_at", F.explode("elements").alias("element")
     )
