@@ -106,7 +106,9 @@ def test_frequent_pairs_are_counted_in_baskets_of_every_size(spark, large_basket
 def test_similar_sets_are_all_found_within_their_scope(spark, threshold, crowded):
     random = Random(11)
     sets = [set(random.sample(range(11), random.randint(1, 9))) for _ in range(150)]
-    sets += [sets[0]] * 5 + [set(range(300)), set(range(100, 140)), set(range(40, 310))]
+    sets += [tokens | {1000 + number} for number, tokens in enumerate(sets[:20] * 3)]
+    sets += [sets[0], sets[-1]] * 3
+    sets += [set(range(300)), set(range(100, 140)), set(range(40, 310))]
     lines = [(n, n % 2, token) for n, tokens in enumerate(sets) for token in [*tokens, None]]
     rows = frame(spark, "owner long, scope long, token long", lines * 2)
     expected = [
@@ -114,4 +116,27 @@ def test_similar_sets_are_all_found_within_their_scope(spark, threshold, crowded
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if a % 2 == b % 2 and min(len(x), len(y)) >= 3 and len(x & y) >= threshold * len(x | y)
     ]
-    assert_same_rows(similar_sets(rows, threshold, 3, crowded).pairs().collect(), expected)
+    found = similar_sets(rows, threshold, 3, crowded)
+    assert_same_rows(found.pairs().collect(), expected)
+    assert groups_of(found.links().collect()) == groups_of(expected)
+
+
+def groups_of(links: list[tuple]) -> set[frozenset]:
+    groups = {}
+    for a, b, *_ in links:
+        joined = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+        groups |= dict.fromkeys(joined, joined)
+    return {group for group in groups.values() if len(group) > 1}
+
+
+def test_copies_with_a_token_of_their_own_are_not_compared_one_by_one(spark):
+    templates = {"similar": range(-9, 0), "too short to be similar": range(-13, -10)}
+    lines = [
+        (owner, 0, token)
+        for owner, template in enumerate([*templates.values()] * 3000)
+        for token in (*template, owner)
+    ]
+    rows = frame(spark, "owner long, scope long, token long", lines)
+    found = similar_sets(rows, Fraction(7, 10), min_size=3)
+    assert tuples(found.matches) == [(0, 0, 0, 9 / 11)]
+    assert tuples(found.links().where("a != b")) == [(0, owner) for owner in range(2, 6000, 2)]

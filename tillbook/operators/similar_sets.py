@@ -3,7 +3,11 @@
 Tokens are ordered rarest first. Two similar sets overlap so much that their first shared token
 lies near the start of both, their second at most one place further on, and so forth (adaptive
 prefix filtering; Wang, Li and Feng, 2012). Sets meet on their possible first shared tokens, and
-where too many meet, on the first two or three. Equal sets are folded into one beforehand.
+where too many meet, on the first two or three.
+
+Copies are folded beforehand, so they are never compared one by one. Equal sets become one set.
+Sets of one size that differ only in tokens which no other set has become one *kind*: each of them
+is exactly as similar to any other set as the rest are.
 """
 
 import math
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import whole_quotient
+from tillbook.functions.text import fingerprint
 from tillbook.operators.skew import join_per_key, pairs_in_tiles
 from tillbook.sources.scratch import materialize
 
@@ -24,27 +29,33 @@ class SimilarSets:
     """The result of the join, which stays linear in the number of copies of a set.
 
     ``owners`` gives each ``owner`` the ``set_id`` that all owners of an equal set have, and their
-    number as ``copies``. ``matches`` holds the similar set ids ``a`` and ``b``.
+    number as ``copies``. ``kinds`` gives each ``set_id`` that can have a match its ``kind``.
+    ``matches`` holds the kinds ``a`` and ``b``, possibly the same, whose sets are similar.
     """
 
     owners: DataFrame
+    kinds: DataFrame
     matches: DataFrame
 
     def links(self) -> DataFrame:
         """Just enough links ``a``, ``b`` to connect all owners of equal or similar sets."""
-        return self.matches.select("a", "b").union(self.owners.select("set_id", "owner"))
+        between_kinds = materialize(self.matches.select("a", "b"))
+        matched = between_kinds.select(F.explode(F.array("a", "b")).alias("kind")).distinct()
+        within_kinds = join_per_key(self.kinds, matched, ["kind"]).select("kind", "set_id")
+        return between_kinds.union(within_kinds).union(self.owners.select("set_id", "owner"))
 
     def pairs(self, tile_size: int = 1024) -> DataFrame:
         """Each two matching owners ``a`` < ``b`` with their ``scope`` and ``similarity``."""
         copied = self.owners.where("copies > 1")
         equal = pairs_in_tiles(copied, ["scope", "set_id"], F.col("owner"), "copies", tile_size)
-
-        def owners_of(side: str) -> DataFrame:
-            return self.owners.select(F.col("set_id").alias(side), F.col("owner").alias(f"{side}_"))
-
-        expanded = self.matches.join(owners_of("a"), "a").join(owners_of("b"), "b")
-        unequal = expanded.select(
-            F.least("a_", "b_"), F.greatest("a_", "b_"), "scope", "similarity"
+        members = join_per_key(self.owners, self.kinds, ["set_id"])
+        expanded = self.matches
+        for side in "ab":
+            renamed = (side, f"{side}_set", f"{side}_owner")
+            expanded = expanded.join(members.select("kind", "set_id", "owner").toDF(*renamed), side)
+        both = ("a_owner", "b_owner")
+        unequal = expanded.where("a != b OR a_set < b_set").select(
+            F.least(*both), F.greatest(*both), "scope", "similarity"
         )
         return equal.select("a", "b", "scope", F.lit(1.0).alias("similarity")).union(unequal)
 
@@ -60,10 +71,12 @@ def similar_sets(
     """
     tokens = materialize(lines.groupBy("owner", "token").agg(F.min("scope").alias("scope")))
     owners = _fold_equal_sets(tokens, min_size)
-    sets = _rarest_first(tokens, owners, threshold)
+    kinds = _with_kind(_rarest_first(tokens, owners, threshold))
+    sets = kinds.where("set_id = kind")
     signatures = _signatures(sets, math.ceil(threshold * min_size), crowded)
     candidates = pairs_in_tiles(signatures, ["signature"], F.col("set_id"), "sets")
-    compared = candidates.select("a", "b").distinct()
+    with_itself = sets.where("sets_of_kind > 1").select("kind", "kind")
+    compared = candidates.select("a", "b").distinct().union(with_itself)
     for side in "ab":
         contents = F.struct("scope", "size", "tokens").alias(f"{side}_set")
         one_side = sets.select(F.col("set_id").alias(side), contents)
@@ -73,7 +86,7 @@ def similar_sets(
     matches = compared.where(
         (F.col("a_set.scope") == F.col("b_set.scope")) & (shared >= _share_of(union, threshold))
     ).select("a", "b", "a_set.scope", (shared / union).alias("similarity"))
-    return SimilarSets(owners, matches)
+    return SimilarSets(owners, kinds.select("set_id", "kind"), matches)
 
 
 def _share_of(size: Column, share: Fraction) -> Column:
@@ -120,6 +133,14 @@ def _rarest_first(tokens: DataFrame, owners: DataFrame, threshold: Fraction) ->
     return materialize(sets.where("slack >= 0"))
 
 
+def _with_kind(sets: DataFrame) -> DataFrame:
+    shaped = sets.withColumn("shape", fingerprint("scope", "size", "tokens"))
+    kinds = shaped.groupBy("shape").agg(
+        F.min("set_id").alias("kind"), F.count("*").alias("sets_of_kind")
+    )
+    return materialize(join_per_key(shaped, kinds, ["shape"]).drop("shape"))
+
+
 def _with_peer_in_size(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Sizes are banded so widely that two matching sets lie in one band or in adjacent ones."""
     banded = sets.withColumn("band", F.floor(F.log(float(2 / threshold), "size")))
