@@ -123,9 +123,8 @@ def test_a_name_that_repeats_the_issuer_gives_nothing_away(spark):
     assert tuples(infer_issuers(items, TRAINED_UNTIL)) == [(4, 1, True, "Market")]
 
 
-@pytest.mark.parametrize("tables, margin", [("large_dir", 1.0), ("odd_dir", math.inf)])
-def test_forecasts_are_no_worse_than_the_recent_mean(spark, request, tables, margin):
-    data_dir = request.getfixturevalue(tables)
+def forecast_errors(spark, data_dir: str) -> tuple[float, float]:
+    """The mean absolute error of the checked forecasts, and that of the recent mean."""
     known = f"""
         SELECT store_id, round(sum(total) FILTER (month < '2021-04-01') / 3, 2) AS recent_mean,
             round(coalesce(sum(total) FILTER (month = '2021-04-01'), 0), 2)
@@ -135,7 +134,17 @@ def test_forecasts_are_no_worse_than_the_recent_mean(spark, request, tables, mar
     assert_same_rows([row[:3] for row in rows], query(data_dir, known))
     _, recent_mean, actual, forecast = np.array(rows).T
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
-    assert np.abs(forecast - actual).mean() <= margin * np.abs(recent_mean - actual).mean()
+    return np.abs(forecast - actual).mean(), np.abs(recent_mean - actual).mean()
+
+
+def test_every_odd_store_gets_a_forecast(spark, odd_dir):
+    assert math.isfinite(forecast_errors(spark, odd_dir)[0])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_forecasts_beat_the_recent_mean(spark, request, tables):
+    learned, recent_mean = forecast_errors(spark, request.getfixturevalue(tables))
+    assert learned <= recent_mean
 
 
 def test_the_forecast_learns_growth_and_ignores_its_own_month(spark):

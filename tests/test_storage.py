@@ -87,7 +87,7 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, small_dir, large_di
 def table(spark, tmp_path) -> KeyedTable:
     initial = frame(spark, PAIR, [(1, "a"), (1, "a"), (2, "b"), (3, None)])
     path = f"{tmp_path}/table"
-    return KeyedTable(spark, path, initial.schema, ["key"], initial, changes_per_review=3)
+    return KeyedTable(spark, path, initial.schema, ["key"], initial, changes_per_check=3)
 
 
 def test_a_change_replaces_and_clears_whole_keys(spark, table):

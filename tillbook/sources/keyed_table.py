@@ -26,7 +26,7 @@ class KeyedTable:
     """A table under ``path`` with any number of rows per non-null ``key``, and one writer.
 
     The table starts with the ``initial`` rows, which are read where they lie until it is first
-    compacted. After every ``changes_per_review`` changes it is compacted if these have grown to a
+    compacted. After every ``changes_per_check`` changes it is compacted if these have grown to a
     quarter of the rest, so the cost of rewriting stays in proportion to what was changed.
     """
 
@@ -35,7 +35,7 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     initial: DataFrame | None = None
-    changes_per_review: int = 32
+    changes_per_check: int = 32
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later changes do not alter the returned frame.
@@ -78,7 +78,7 @@ class KeyedTable:
         if applied := _folders_of(change_id, folders):
             return self._rows(self._scan(applied))
         stored = self._add_folder(folders, _change_label(change_id), rows, clear)
-        if (len(_live(folders)[1]) + 1) % self.changes_per_review == 0:
+        if (len(_live(folders)[1]) + 1) % self.changes_per_check == 0:
             base, changes = self._base_and_changes()
             if changes is not None and changes.count() >= base.count() * _COMPACTION_SHARE:
                 self.compact()
