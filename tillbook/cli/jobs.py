@@ -4,12 +4,13 @@ import importlib
 import inspect
 import pkgutil
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime, timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillbook
+from tillbook import matching, models, plans, quality, reports, streaming
 from tillbook.cli.options import AddCommand
 from tillbook.session import build_session
 from tillbook.sources.folders import publish
@@ -42,9 +43,8 @@ _READERS = {
 def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions that take a session and a data folder, by name."""
     jobs = {}
-    for module in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in members:
+    for module in _job_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):
@@ -52,6 +52,12 @@ def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for package in (matching, models, plans, quality, reports, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
+
 def add_commands(add_command: AddCommand) -> None:
     """Add ``list``, ``run`` and ``stream``."""
     add_command("list", _list, "list the jobs that read a data folder, with their parameters")
