@@ -82,11 +82,9 @@ def drop_near_duplicates(
     Of rows that repeat both id and text, one stays.
     """
     rows, firsts = _grouped(docs, similarity, task_load)
-    key = unused_name(docs, "row")
     staying = firsts.where("is_first").select("first")
     wordless = rows.where("n_shingles = 0").select("row").distinct()
-    distinct = docs.withColumn(key, _row_key()).dropDuplicates([key])
-    return distinct.join(staying.union(wordless).toDF(key), key, "left_semi").drop(key)
+    return _chosen(docs, staying.union(wordless))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +100,17 @@ def _row_key() -> Column:
     )
 
 
+def _chosen(docs: DataFrame, wanted: DataFrame, *carried: str) -> DataFrame:
+    """One row of ``docs`` for each row key in the column ``first`` of ``wanted``.
+
+    With the key as text, dropping repeated rows and the join share one shuffle of the documents.
+    """
+    key = unused_name(docs, "key")
+    distinct = docs.withColumn(key, _row_key().cast("string")).dropDuplicates([key])
+    keys = wanted.select(F.col("first").cast("string").alias(key), *carried)
+    return distinct.join(keys, key).drop(key)
+
+
 def _corpus(docs: DataFrame, similarity: Similarity) -> _Corpus:
     def summarise(texts: pa.StringArray) -> dict[str, object]:
         sets = shingle_sets(texts, similarity.width)
@@ -120,8 +129,7 @@ def _corpus(docs: DataFrame, similarity: Similarity) -> _Corpus:
     classes = materialize(same_set.agg(F.min("row").alias("first")))
 
     candidates = materialize(not_isolated(classes, keyed, similarity).select("first", "digest"))
-    texts = keyed.withColumnRenamed("row", "first").dropDuplicates(["first"])
-    wanted = texts.join(candidates, "first")
+    wanted = _chosen(docs.select("doc_id", "text"), candidates, "first", "digest")
     sets = with_text_results(wanted, "text", spell_out, "size long, shingles array<long>")
     return _Corpus(rows, classes, numbered(sets.drop("text"), "node"))
 

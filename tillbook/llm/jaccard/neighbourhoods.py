@@ -22,6 +22,7 @@ from tillbook.operators.skew import join_per_key
 _MARGIN = 10
 
 _BUCKET_ENTRIES = 2**20
+_BUCKETS_PER_PARTITION = 8
 _KNOWN_SHARED = 0
 
 
@@ -33,7 +34,8 @@ def not_isolated(classes: DataFrame, docs: DataFrame, similarity: Similarity) ->
     """
     shown = min(100, 100 - similarity.percent + _MARGIN)
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), total * shown // 100 // _BUCKET_ENTRIES)
+    enough_for_all_tasks = _BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    buckets = max(enough_for_all_tasks, total * shown // 100 // _BUCKET_ENTRIES)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,9 +97,8 @@ def _bucketed(hashes: np.ndarray, holders: np.ndarray, buckets: int) -> pa.Recor
     keys = np.where(surplus, _KNOWN_SHARED, hashes.astype(np.int32))
     bucket = np.where(surplus, holders, hashes >> 32) % buckets
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    counts = np.bincount(bucket)
-    filled = np.flatnonzero(counts)
-    packed = [binary_array(values[order], bounds_of(counts[filled])) for values in (keys, holders)]
+    filled, counts = np.unique(bucket, return_counts=True)
+    packed = [binary_array(values[order], bounds_of(counts)) for values in (keys, holders)]
     return pa.record_batch([filled, *packed], names=["bucket", "keys", "holders"])
 
 

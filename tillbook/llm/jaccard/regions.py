@@ -111,7 +111,8 @@ class MetricJoin:
         def place(block: pa.Table) -> pa.Table:
             return _place(block, percent, use_anchors)
 
-        blocks = self._with_shingles(dealt.union(pivots)).groupBy("region", "block")
+        # Stored so that Spark knows how few they are before it decides to shuffle all sets.
+        blocks = self._with_shingles(materialize(dealt.union(pivots))).groupBy("region", "block")
         return blocks.applyInArrow(
             place, "region long, node long, size long, cells array<long>, anchor long"
         )
