@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.chat_template import INSTRUCT, ChatTemplate, Turn
-from tillbook.llm.tasks import ship_package, text_or_empty
+from tillbook.llm.tasks import prepare_workers, text_or_empty
 from tillbook.operators.ordered import Groups, over_groups, sum_before
 
 PART_CHARS = 2**20
@@ -47,7 +47,7 @@ def format_conversations(
     Rows with the same turn number all stay, ordered by role and text. Other columns are ignored,
     and no rows give no rows.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     rows = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
         "turn",

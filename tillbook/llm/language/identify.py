@@ -19,7 +19,7 @@ from tillbook.llm import tables
 from tillbook.llm.arrays import Chunks, binary_array, bytes_of, is_space, split_chunks, sums
 from tillbook.llm.language.lattice import Lattice, Vocabulary
 from tillbook.llm.piece_model import PieceModel
-from tillbook.llm.tasks import ship_package, slices, text_or_empty, with_text_results
+from tillbook.llm.tasks import prepare_workers, slices, text_or_empty, with_text_results
 from tillbook.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -52,7 +52,7 @@ def fit_languages(
     The texts are read once, into counts of distinct words. Each iteration then collects one number
     per piece and language, which ``max_languages`` bounds: more languages are an error.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = sorted(labelled.groupBy("lang").count().take(max_languages + 1))
     if len(sizes) > max_languages:

@@ -25,7 +25,7 @@ from tillbook.llm.pii.candidates import (
 )
 from tillbook.llm.pii.examples import made_up_examples
 from tillbook.llm.pii.features import features
-from tillbook.llm.tasks import ship_package, text_or_empty, unused_name, with_text_results
+from tillbook.llm.tasks import prepare_workers, text_or_empty, unused_name, with_text_results
 
 _SPANS = "array<struct<kind: string, start: long, end: long, certain: boolean, score: double>>"
 _SPANS_AT_ONCE = 2**14
@@ -75,7 +75,7 @@ def fit_detector(
     The trees learn from three quarters of the texts. The others calibrate the probabilities and
     give each kind the lowest threshold, of at least one half, that reaches ``precision`` on them.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
 
     @F.udf("array<struct<kind: string, features: array<double>, label: boolean>>", useArrow=True)
     def examples(text: str, spans: Iterable | None) -> list[dict]:

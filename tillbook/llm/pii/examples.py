@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.pii.candidates import Span, digits_of, passes_luhn
 from tillbook.llm.pii.features import CUES, HARMLESS_CUES, iban_remainder
-from tillbook.llm.tasks import ship_package
+from tillbook.llm.tasks import prepare_workers
+from tillbook.sources.scratch import materialize
 
 # In a format, ``<d3>`` stands for three random digits and ``<a2-5>`` for two to five letters.
 _ALPHABETS = {
@@ -63,10 +64,10 @@ _HARMLESS = (
 
 def made_up_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     """``count`` rows of a ``text`` and its true ``spans``, the same in every run."""
-    ship_package(spark)
+    prepare_workers(spark)
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     example = F.udf(_example, schema, useArrow=True)
-    return spark.range(count).select(example("id").alias("example")).select("example.*")
+    return materialize(spark.range(count).select(example("id").alias("row")).select("row.*"))
 
 
 def _example(seed: int) -> dict:

@@ -21,9 +21,19 @@ from tillbook.sources.scratch import scratch_folder
 
 SLICE_BYTES = 2**20
 
+# Spark's default of 64 MB is held several times over by every Python worker and its executor.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _shipped: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and have Arrow batches kept small unless the session sets their size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def ship_package(spark: SparkSession, name: str = "tillbook") -> None:
     """Send a package to the executors once, so that it need not be installed on them."""
     package = Path(import_module(name).__file__).parent
@@ -81,7 +91,7 @@ def with_text_results(
     Only the text goes to Python and only the results come back. They replace input columns of the
     same names.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

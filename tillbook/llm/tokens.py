@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tillbook.llm import tables
 from tillbook.llm.arrays import Chunks, binary_array, bounds_of, bytes_of, hash_ranges, sums
 from tillbook.llm.piece_model import PieceModel
-from tillbook.llm.tasks import ship_package, shuffle_partitions, slices, with_text_results
+from tillbook.llm.tasks import prepare_workers, shuffle_partitions, slices, with_text_results
 
 BLOCK_BYTES = 2**23
 
@@ -53,7 +53,7 @@ def encode(
     per shuffle partition.
     """
     model.require_separable()
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shards = shuffle_partitions(docs.sparkSession)
     rows = docs.withColumn(text, F.make_valid_utf8(text)).drop("ids")
     # A fixed order makes both readings, and any retried task, cut the same blocks.
@@ -85,7 +85,7 @@ def encode(
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
     """The text that ``ids`` spell, as the library decodes it. Null or no ids spell ``""``."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.tasks import ship_package
+from tillbook.llm.tasks import prepare_workers
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 2**20
@@ -35,7 +35,7 @@ def map_archives(
     files: DataFrame, rows_of: Callable[..., Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that ``rows_of`` makes of each file's columns, sent on in bounded batches."""
-    ship_package(files.sparkSession)
+    prepare_workers(files.sparkSession)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
