@@ -160,6 +160,17 @@ def test_the_forecast_learns_growth_and_ignores_its_own_month(spark):
         assert forecast == pytest.approx(store * 1.2**12, rel=0.01)
 
 
+def test_one_store_is_learned_from_and_so_are_months_long_ago(spark):
+    def forecast(*others: dict) -> float:
+        growing = [item(1, date=date(2020, n, 1), total=100.0 * 2 ** (n - 9)) for n in range(9, 13)]
+        items = frame(spark, ITEM_ROW, [*growing, *others])
+        return forecast_month(items, date(2021, 1, 1)).first().forecast
+
+    shrinking = [item(2, store_id=2, date=date(2010, n, 1), total=1e5 / 2**n) for n in range(1, 9)]
+    assert forecast() == pytest.approx(1600, rel=0.1)
+    assert forecast(*shrinking) < 800
+
+
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
     groups = (points[labels == label] for label in set(labels))
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)

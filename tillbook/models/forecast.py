@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +15,9 @@ from tillbook.sources.tables import read_table
 
 RECENT_MONTHS = 3
 LOOKBACK_MONTHS = 12
-TRAINING_MONTHS = 12
 
-# With fewer past store months than this a fit would be noise, and the recent mean is used.
-MIN_EXAMPLES = 50
+# The ridge penalty, as a share of what an average example weighs.
+_PENALTY = 0.01
 
 _LEVELS = ("recent_mean", "last_month", "usual_median", "usual_mean")
 
@@ -27,7 +25,7 @@ _LEVELS = ("recent_mean", "last_month", "usual_median", "usual_mean")
 def forecast_month(items: DataFrame, month: date) -> DataFrame:
     """Forecast the month that begins on ``month`` for the stores that spent in the three before.
 
-    The model learns from earlier months how to weigh a store's recent and usual levels of spend.
+    The model learns from all earlier months how to weigh a store's recent and usual spend.
     ``actual`` is only reported for comparison: nothing dated in or after the month is learned.
     """
     cases = materialize(_store_months(items, month))
@@ -46,7 +44,7 @@ def _store_months(items: DataFrame, month: date) -> DataFrame:
     monthly = (
         counted_items(items)
         .withColumn("offset", F.months_between(month_of("date"), F.lit(month)).cast("int"))
-        .where(offset.between(-TRAINING_MONTHS - LOOKBACK_MONTHS, 0))
+        .where(offset <= 0)
         .groupBy("store_id", offset)
         .agg(F.sum("total").alias("spend"))
     )
@@ -56,7 +54,7 @@ def _store_months(items: DataFrame, month: date) -> DataFrame:
     still_active = F.bool_or(age == 1).cast("int")
     return (
         monthly.withColumn("target", F.explode(F.sequence(offset, offset + LOOKBACK_MONTHS)))
-        .where(F.col("target").between(-TRAINING_MONTHS, 0))
+        .where("target <= 0")
         .groupBy("store_id", "target")
         .agg(
             F.bool_or(is_recent).alias("spent_recently"),
@@ -71,21 +69,23 @@ def _store_months(items: DataFrame, month: date) -> DataFrame:
 
 
 def _learn(examples: DataFrame) -> Column:
-    """The fitted estimate of ``actual``, as a correction to the recent mean.
+    """The estimate of ``actual``: the recent mean, corrected by a weighted ridge regression.
 
     Dividing each squared error by the size of its case approximates absolute error, so one
-    misread total or one very large store cannot steer the fit.
+    misread total or one very large store cannot steer the fit. One aggregate gives the normal
+    equations, whatever the number of examples; with none the correction is zero.
     """
     recent_mean, actual = F.col("recent_mean"), F.col("actual")
-    if examples.where(actual != recent_mean).count() < MIN_EXAMPLES:
-        return recent_mean
-    weighted = examples.withColumns(
-        {"label": actual - recent_mean, "weight": 1 / (F.abs(recent_mean) + F.abs(actual) + 1)}
-    )
-    features = VectorAssembler(inputCols=list(_LEVELS), outputCol="features").transform(weighted)
-    model = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(features)
-    terms = [F.col(name) * float(weight) for name, weight in zip(_LEVELS, model.coefficients)]
-    return sum(terms, start=recent_mean)
+    levels, size = [F.col(name) for name in _LEVELS], F.abs(recent_mean) + F.abs(actual) + 1
+    moments = [
+        F.array(*[or_zero(F.sum(level / size * each)) for each in (*levels, actual - recent_mean)])
+        for level in levels
+    ]
+    count, *rows = examples.agg(F.count("*"), *moments).first()
+    gram, target = np.array(rows)[:, :-1], np.array(rows)[:, -1]
+    ridge = _PENALTY * np.diag(gram.diagonal()) / max(count, 1)
+    weights, *_ = np.linalg.lstsq(gram + ridge, target, rcond=None)
+    return sum((level * float(weight) for level, weight in zip(levels, weights)), start=recent_mean)
 
 
 def store_spend_forecast(
