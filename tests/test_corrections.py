@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.comparison import query
+from tests.comparison import assert_same_rows, query
 from tests.rows import ITEM_ROW, at, bill, frame, item, tuples
 from tillbook.quality.corrections import correction_bridge, decimal_slips
 from tillbook.quality.labels import expense_label_suggestions
@@ -63,6 +63,34 @@ def test_the_price_index_follows_matched_offers_only(spark):
         for name, series in prices.items()
         for number, price in enumerate(series, start=1)
     ]
-    index = chained_price_index(frame(spark, ITEM_ROW, rows)).orderBy("month").collect()
+    index = sorted(chained_price_index(frame(spark, ITEM_ROW, rows), min_offers=2).collect())
     assert [(row.matched_offers, row.misread_offers) for row in index] == [(0, 0), (2, 0), (2, 1)]
     assert [row.price_index for row in index] == pytest.approx([1.0, 1.1, 2.2])
+
+
+def test_every_month_of_a_gap_is_reported_and_a_reload_breaks_no_streak(spark):
+    rows = [item(n, date=month(n)) for n in (1, 2, 3, 7)]
+    rows[-1]["updated_at"] = at(40)
+    reloaded = item(2, date=month(2), transform_timestamp=at(9))
+    gaps = missing_payments(frame(spark, ITEM_ROW, [*rows, reloaded]))
+    found = tuples(gaps, "month", "expected_spend", "next_paid_month")
+    assert found == [(month(n), 10.0, month(7)) for n in (4, 5, 6)]
+
+
+def test_a_stray_offer_an_old_load_and_a_buddhist_year_do_not_bend_the_index(spark):
+    rows = [item(1, name="stray", date=month(n), price=3.0**n) for n in (1, 2, 3)]
+    rows[2]["price"] = 9.9
+    for number, day, price in [(2, month(2), 10.0), (3, date(2564, 3, 5), 11.0)]:
+        rows += [item(number, name=name, date=day, price=price) for name in ("rice", "oil")]
+    superseded = item(3, date=month(3), price=30.0, updated_at=at(0))
+    rows += [superseded, item(4, date=month(4), price=33.0)]
+    index = chained_price_index(frame(spark, ITEM_ROW, rows), min_offers=2)
+    assert_same_rows(
+        tuples(index, "month", "change", "is_thin", "base_month", "price_index"),
+        [
+            (month(1), None, True, month(2), None),
+            (month(2), 3.0, True, month(2), 1.0),
+            (month(3), 1.1, False, month(2), 1.1),
+            (month(4), 3.0, True, month(2), 1.1),
+        ],
+    )

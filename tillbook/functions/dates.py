@@ -67,6 +67,13 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(column.cast("date"), "month")
 
 
+def gregorian_month(day: Column | str) -> Column:
+    """The month of a loaded date, whose year may still be Buddhist, in full or in two digits."""
+    year = F.year(day) + F.when(F.year(day) < 100, BUDDHIST_CENTURY).otherwise(0)
+    lead = F.when(year >= FIRST_BUDDHIST_YEAR, BUDDHIST_LEAD).otherwise(0)
+    return F.make_date(year - lead, F.month(day), F.lit(1))
+
+
 def value_month_before(value: Column | str, series: Sequence[str]) -> Column:
     """With one row per series and ``month``: the value in the calendar month just before."""
     months = Window.partitionBy(*series).orderBy("month")

@@ -24,6 +24,11 @@ def cents(amount: Column | str) -> Column:
     return F.round(or_zero(amount) * 100).cast("long")
 
 
+def wide_cents(amount: Column | str) -> Column:
+    """Like :func:`cents`, with room for a total that is a misread card or account number."""
+    return F.round(or_zero(amount) * 100).cast("decimal(38, 0)")
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Exact integer division; ``/`` would go through doubles and lose large values."""
     return F.call_function("div", dividend, divisor)

@@ -8,9 +8,10 @@ from tillbook.functions.text import fingerprint
 from tillbook.operators.bills import newest_landed
 from tillbook.operators.items import explode_lines, line_fields
 from tillbook.operators.ordered import Groups, max_before, min_before, over_groups, rows_before
+from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_EXTRACTED
 from tillbook.sources.folders import publish
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import LEGACY_LANDING, read_landed, read_table, table_path
 
 _VERSION_KEY = ["id", "updated_at"]
@@ -62,15 +63,18 @@ def _periods(landed: DataFrame, bills: Groups) -> DataFrame:
 def item_changes(landed: DataFrame) -> DataFrame:
     """For each edit of a bill, the item names that it added, removed or changed in amount or cost.
 
-    Edits are found from two narrow columns first, so only edited bills have their items parsed.
+    Edits are found from two narrow columns first, so only the items of edited bills are compared.
     """
-    sides = over_groups(landed.select(*_VERSION_KEY), ["id"], _edits).select(
+    # Stored so that Spark knows how few they are before it decides to shuffle the item lists.
+    edits = materialize(over_groups(landed.select(*_VERSION_KEY), ["id"], _edits))
+    sides = edits.select(
         "id",
         F.col("updated_at").alias("edited_at"),
         F.explode(F.array("previous_at", "updated_at")).alias("updated_at"),
     )
     contents = landed.select(*_VERSION_KEY, "extract_timestamp", "issuer", "items", "total_price")
-    versions = newest_landed(contents, _VERSION_KEY).join(sides, _VERSION_KEY)
+    edited = join_per_key(contents, edits.select("id").distinct(), ["id"], "left_semi")
+    versions = newest_landed(edited, _VERSION_KEY).join(sides, _VERSION_KEY)
     fields = line_fields(F.col("line"))
     lines = explode_lines(versions).select(
         F.col("id").alias("bill_id"),

@@ -95,12 +95,15 @@ def json_key_profile(landed: DataFrame) -> DataFrame:
         "object",
         F.from_json("element", "map<string, string>"),
     )
-    members = objects.withColumn("keys_backwards", F.reverse(F.map_keys("object"))).select(
+    # Searching is quadratic in the keys, so it is done only in objects that repeat one.
+    keys = F.map_keys("object")
+    backwards = F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.reverse(keys))
+    members = objects.withColumn("keys_backwards", backwards).select(
         "id", "updated_at", "keys_backwards", F.posexplode("object")
     )
     last_position = F.size("keys_backwards") - F.array_position("keys_backwards", F.col("key"))
     per_bill = (
-        members.where(F.col("pos") == last_position)
+        members.where(F.isnull("keys_backwards") | (F.col("pos") == last_position))
         .groupBy("key", _json_type(F.col("value")).alias("json_type"), "id")
         .agg(
             F.count("*").alias("objects"),

@@ -3,6 +3,7 @@
 from tillbook.operators.duckdb_sql import (
     BILL_DATE,
     COUNTED_ITEMS,
+    CURRENT_ITEMS,
     ELIGIBLE_BILLS,
     IS_COUNTED,
     TYPE_SUMS,
@@ -44,11 +45,16 @@ EXPENSE_MIX_SQL = f"""
         WINDOW whole AS (PARTITION BY m.store_id, m.month))
     SELECT *, median(share) OVER (PARTITION BY month, type) AS peer_share FROM shares"""
 
-STEADY_PAYMENTS_SQL = f"""
+_CURRENT_BY_REAL_MONTH = f"""(
+    SELECT *, make_date(CASE WHEN year(date) < 100 THEN year(date) + 1957
+        WHEN year(date) >= 2400 THEN year(date) - 543 ELSE year(date) END, month(date), 1) AS month
+    FROM {CURRENT_ITEMS} WHERE {IS_COUNTED})"""
+
+_STREAKS = """
     WITH monthly AS (
         SELECT store_id, issuer, type, month, round(sum(total), 2) AS spend,
             round(spend * 100)::BIGINT AS cents
-        FROM {COUNTED_ITEMS} GROUP BY 1, 2, 3, 4 HAVING spend > 0),
+        FROM {items} GROUP BY 1, 2, 3, 4 HAVING spend > 0),
     breaks AS (
         SELECT *, if(lag(month) OVER series = month - INTERVAL 1 MONTH
             AND abs(cents - lag(cents) OVER series) * 10 <= lag(cents) OVER series, 0, 1) AS starts
@@ -60,20 +66,26 @@ STEADY_PAYMENTS_SQL = f"""
         count(*)::INT AS months, avg(spend) AS mean_spend
     FROM streaks GROUP BY store_id, issuer, type, streak HAVING count(*) >= 3"""
 
+STEADY_PAYMENTS_SQL = _STREAKS.format(items=COUNTED_ITEMS)
+
 MISSING_PAYMENTS_SQL = f"""
-    WITH paid AS (
-        SELECT store_id, issuer, type, month FROM {COUNTED_ITEMS}
+    WITH latest AS {_CURRENT_BY_REAL_MONTH},
+    paid AS (
+        SELECT store_id, issuer, type, month FROM latest
         GROUP BY ALL HAVING round(sum(total), 2) > 0),
+    active AS (
+        SELECT store_id, max(month) AS until FROM latest WHERE month <= updated_at GROUP BY ALL),
     ends AS (
-        SELECT store_id, issuer, type, (last_month + INTERVAL 1 MONTH)::DATE AS month,
-            months AS steady_months, mean_spend AS expected_spend,
-            (SELECT min(p.month) FROM paid p WHERE p.month > s.last_month
+        SELECT *, (SELECT min(p.month) FROM paid p WHERE p.month > s.last_month
                 AND p.store_id = s.store_id AND p.issuer = s.issuer AND p.type = s.type)
                 AS next_paid_month
-        FROM ({STEADY_PAYMENTS_SQL}) s)
-    SELECT * FROM ends e WHERE next_paid_month IS DISTINCT FROM month AND EXISTS (
-        SELECT 1 FROM {COUNTED_ITEMS} i
-        WHERE i.store_id = e.store_id AND i.month > e.month AND i.date <= i.updated_at)"""
+        FROM ({_STREAKS.format(items="latest")}) s),
+    later AS (
+        SELECT *, unnest(range(last_month, until, INTERVAL 1 MONTH))::DATE AS month
+        FROM ends JOIN active USING (store_id))
+    SELECT store_id, issuer, type, month, months AS steady_months, mean_spend AS expected_spend,
+        next_paid_month
+    FROM later WHERE month > last_month AND coalesce(month < next_paid_month, true)"""
 
 SPEND_SPIKES_SQL = f"""
     WITH daily AS (
@@ -219,15 +231,20 @@ PRICE_AND_VOLUME_INDICES_SQL = """
 CHAINED_PRICE_INDEX_SQL = f"""
     WITH offers AS (
         SELECT type, issuer, name, unit, month, exp(avg(ln(price))) AS price
-        FROM {COUNTED_ITEMS} WHERE name <> '' AND price > 0 GROUP BY ALL),
+        FROM {_CURRENT_BY_REAL_MONTH} WHERE name <> '' AND price > 0 GROUP BY ALL),
     ratios AS (
         SELECT type, month, m.price / p.price AS ratio, round(ratio, 9) BETWEEN 0.25 AND 4 AS usable
         FROM offers m
         LEFT JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM offers) p
-            USING (type, issuer, name, unit, month))
-    SELECT *, product(coalesce(change, 1)) OVER (PARTITION BY type ORDER BY month) AS price_index
-    FROM (
+            USING (type, issuer, name, unit, month)),
+    links AS (
         SELECT type, month, count(*) FILTER (usable) AS matched_offers,
             count(*) FILTER (NOT usable) AS misread_offers,
-            exp(avg(ln(ratio)) FILTER (usable)) AS change
-        FROM ratios GROUP BY ALL)"""
+            exp(avg(ln(ratio)) FILTER (usable)) AS change, matched_offers < 10 AS is_thin
+        FROM ratios GROUP BY type, month),
+    bases AS (
+        SELECT type, (min(month) - INTERVAL 1 MONTH)::DATE AS base_month
+        FROM links WHERE NOT is_thin GROUP BY type)
+    SELECT *, if(month >= base_month,
+        product(if(is_thin, 1, change)) OVER (PARTITION BY type ORDER BY month), NULL) price_index
+    FROM links LEFT JOIN bases USING (type)"""

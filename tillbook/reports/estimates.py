@@ -12,8 +12,8 @@ from tillbook.sources.folders import publish
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
 
-# One task merges all sketches of a group, and every scan task makes one. A larger table is
-# therefore read by this many longer tasks, which needs no shuffle.
+# Spark cannot merge quantile sketches in steps: one task merges those of all scan tasks. A larger
+# table is therefore read by this many longer tasks, which needs no shuffle.
 _MAX_SCAN_TASKS = 20_000
 
 # What is counted, and in which column.
@@ -39,8 +39,12 @@ def activity_sketches(items: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
 
     sketches = [sketch(column).alias(name) for name, column in _DISTINCT_COUNTS.items()]
-    months = items.coalesce(_MAX_SCAN_TASKS).groupBy(month_of("updated_at").alias("month"))
-    return months.agg(F.count("*").alias("item_rows"), *sketches)
+    month = month_of("updated_at").alias("month")
+    partial = items.groupBy(month, F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("item_rows"), *sketches
+    )
+    merged = [F.hll_union_agg(name).alias(name) for name in _DISTINCT_COUNTS]
+    return partial.groupBy("month").agg(F.sum("item_rows").alias("item_rows"), *merged)
 
 
 def activity_estimates(sketches: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of, value_month_before
+from tillbook.functions.dates import gregorian_month, month_of, value_month_before
 from tillbook.functions.money import or_zero
+from tillbook.operators.loads import current_items
 from tillbook.operators.outcome import counted_items
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.schemas import BILLS_ITEMS
@@ -85,21 +86,23 @@ def price_and_volume_indices(items: DataFrame) -> DataFrame:
     )
 
 
-def chained_price_index(items: DataFrame, max_jump: float = 4.0) -> DataFrame:
+def chained_price_index(items: DataFrame, max_jump: float = 4.0, min_offers: int = 10) -> DataFrame:
     """How the prices of each expense type move from month to month, over all stores.
 
     ``change`` is the geometric mean of the price ratios of the offers, each an issuer's product,
-    that were also bought the month before (a Jevons index). ``price_index`` chains the changes,
-    starting from 1. A ratio beyond ``max_jump`` either way is taken for a misread price and is
-    only counted.
+    that were also bought the month before (a Jevons index). A ratio beyond ``max_jump`` either way
+    is taken for a misread price and is only counted. A month ``is_thin`` with fewer than
+    ``min_offers`` ratios: its change is shown but does not move ``price_index``. That chains the
+    other changes from 1 in ``base_month``, the month before the first of them, and is null earlier.
+    Only each bill's latest load counts, and Buddhist years are converted.
     """
     offer = ["type", "issuer", "name", "unit"]
     log_ratio = F.col("log_price") - value_month_before("log_price", offer)
     # The margin keeps a ratio of exactly ``max_jump`` from depending on floating-point error.
     plausible = F.abs("log_ratio") <= math.log(max_jump) + 1e-9
     months = (
-        priced_items(items)
-        .groupBy(*offer, month_of("date").alias("month"))
+        priced_items(current_items(items))
+        .groupBy(*offer, gregorian_month("date").alias("month"))
         .agg(F.avg(F.log("price")).alias("log_price"))
         .select("type", "month", log_ratio.alias("log_ratio"))
         .groupBy("type", "month")
@@ -109,8 +112,15 @@ def chained_price_index(items: DataFrame, max_jump: float = 4.0) -> DataFrame:
             F.avg(F.when(plausible, F.col("log_ratio"))).alias("log_change"),
         )
     )
-    so_far = or_zero(F.sum("log_change").over(Window.partitionBy("type").orderBy("month")))
-    indices = {"change": F.exp("log_change"), "price_index": F.exp(so_far)}
+    of_type, is_thin = Window.partitionBy("type"), F.col("matched_offers") < min_offers
+    base_month = F.add_months(F.min(F.when(~is_thin, F.col("month"))).over(of_type), -1)
+    so_far = or_zero(F.sum(F.when(~is_thin, F.col("log_change"))).over(of_type.orderBy("month")))
+    indices = {
+        "change": F.exp("log_change"),
+        "is_thin": is_thin,
+        "base_month": base_month,
+        "price_index": F.when(F.col("month") >= base_month, F.exp(so_far)),
+    }
     return months.withColumns(indices).drop("log_change")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, money_sum
+from tillbook.functions.money import money_sum, wide_cents
 from tillbook.operators.baskets import frequent_pairs
 from tillbook.operators.ordered import rows_before, sum_before, sum_of_group, with_running
 from tillbook.operators.outcome import counted_items
@@ -50,7 +50,7 @@ def abc_classes(items: DataFrame) -> DataFrame:
         .groupBy("store_id", "name")
         .agg(money_sum("total").alias("spend"))
         .where("spend > 0")
-        .withColumn("cents", cents("spend"))
+        .withColumn("cents", wide_cents("spend"))
     )
     ranked = with_running(
         names,
@@ -71,7 +71,7 @@ def abc_classes(items: DataFrame) -> DataFrame:
         "name",
         "spend",
         (F.col("names_before") + 1).cast("int").alias("rank"),
-        ((before + F.col("cents")) / store_cents).alias("cumulative_share"),
+        ((before + F.col("cents")).cast("double") / store_cents).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )
 

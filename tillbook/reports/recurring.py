@@ -6,11 +6,13 @@ Items are summed per month first, so a window holds at most one row per calendar
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of, value_month_before
-from tillbook.functions.money import cents, money_sum
+from tillbook.functions.dates import gregorian_month, month_of, value_month_before
+from tillbook.functions.money import money_sum, wide_cents
+from tillbook.operators.loads import current_items
 from tillbook.operators.outcome import counted_items
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 _SERIES = ["store_id", "issuer", "type"]
@@ -20,42 +22,44 @@ def steady_payments(
     items: DataFrame, min_months: int = 3, tolerance_percent: int = 10
 ) -> DataFrame:
     """Streaks of consecutive months in which a store paid an issuer about the same for a type."""
-    return _streaks(items, min_months, tolerance_percent).drop("next_paid_month")
+    months = counted_items(items).groupBy(*_SERIES, month_of("date").alias("month"))
+    monthly = months.agg(money_sum("total").alias("spend"))
+    return _streaks(monthly, min_months, tolerance_percent).drop("next_paid_month")
 
 
 def missing_payments(
     items: DataFrame, min_months: int = 3, tolerance_percent: int = 10
 ) -> DataFrame:
-    """The month after a streak, if nothing was paid in it although the store recorded later bills.
+    """Every month without a payment after a streak, as long as the store recorded later bills.
 
     With a ``next_paid_month`` a bill was probably not entered; without one the cost may have ended.
+    Only each bill's latest load counts, and Buddhist years are converted.
     """
     month = F.col("month")
-    stores = counted_items(items).where(F.col("date") <= F.col("updated_at").cast("date"))
-    active = stores.groupBy("store_id").agg(month_of(F.max("date")).alias("active_until"))
-    gaps = (
-        _streaks(items, min_months, tolerance_percent)
+    monthly = materialize(
+        counted_items(current_items(items))
+        .groupBy(*_SERIES, gregorian_month("date").alias("month"))
+        .agg(money_sum("total").alias("spend"), F.max("updated_at").alias("entered_at"))
+    )
+    not_in_future = monthly.where(month <= month_of("entered_at"))
+    active = not_in_future.groupBy("store_id").agg(F.max(month).alias("active_until"))
+    streaks = join_per_key(_streaks(monthly, min_months, tolerance_percent), active, ["store_id"])
+    gap = F.months_between(F.least("next_paid_month", "active_until"), "last_month").cast("int") - 1
+    return (
+        streaks.where(gap > 0)
+        .withColumn("months_on", F.explode(F.sequence(F.lit(1), gap)))
         .select(
             *_SERIES,
-            F.add_months("last_month", 1).alias("month"),
+            F.add_months("last_month", "months_on").alias("month"),
             F.col("months").alias("steady_months"),
             F.col("mean_spend").alias("expected_spend"),
             "next_paid_month",
         )
-        .where(~month.eqNullSafe(F.col("next_paid_month")))
     )
-    overdue = join_per_key(gaps, active, ["store_id"]).where(month < F.col("active_until"))
-    return overdue.drop("active_until")
 
 
-def _streaks(items: DataFrame, min_months: int, tolerance_percent: int) -> DataFrame:
-    monthly = (
-        counted_items(items)
-        .groupBy(*_SERIES, month_of("date").alias("month"))
-        .agg(money_sum("total").alias("spend"))
-        .where("spend > 0")
-        .withColumn("cents", cents("spend"))
-    )
+def _streaks(monthly: DataFrame, min_months: int, tolerance_percent: int) -> DataFrame:
+    monthly = monthly.where("spend > 0").withColumn("cents", wide_cents("spend"))
     before = value_month_before("cents", _SERIES)
     continues = F.abs(F.col("cents") - before) * 100 <= before * tolerance_percent
     start = F.when(continues, F.lit(None)).otherwise(F.col("month"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, value_month_before
-from tillbook.functions.money import cents, money, money_sum
+from tillbook.functions.money import money, money_sum, wide_cents
 from tillbook.operators.outcome import OUTCOME_KEY, OUTCOME_SUMS, counted_items, sum_by_type
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.operators.skew import join_per_key
@@ -20,12 +20,30 @@ from tillbook.sources.tables import read_table
 
 
 def period_statement(items: DataFrame) -> DataFrame:
-    """Spend by type and number of bills per store and month, per year, per store and overall."""
-    periods = ["store_id", F.year("date").alias("year"), F.month("date").alias("month")]
-    per_bill = sum_by_type(counted_items(items), [*periods, "bill_id"])
-    statement = per_bill.rollup("store_id", "year", "month").agg(
-        *[money_sum(name).alias(name) for name in OUTCOME_SUMS],
-        F.count_distinct("bill_id").alias("bills"),
+    """Spend by type and number of bills per store and month, per year, per store and overall.
+
+    The sums are rolled up from store months. Bills are shuffled once, without any sums, and each
+    then counts once in every period that it has items in.
+    """
+    periods = ["store_id", "year", "month"]
+    dated = counted_items(items).withColumns({"year": F.year("date"), "month": F.month("date")})
+    sums = [F.sum(name).alias(name) for name in OUTCOME_SUMS]
+    spend = sum_by_type(dated, periods).rollup(*periods).agg(*sums)
+
+    def with_wider_periods(month: Column) -> Column:
+        def cut(depth: int) -> Column:
+            kept = [month[name] for name in periods[:depth]] + [F.lit(None)] * len(periods)
+            return F.struct(*[value.alias(name) for value, name in zip(kept, periods)])
+
+        return F.array(*map(cut, range(len(periods) + 1)))
+
+    months = F.collect_set(F.struct(*periods))
+    own_periods = F.array_distinct(F.flatten(F.transform(months, with_wider_periods)))
+    bills = dated.groupBy("bill_id").agg(own_periods.alias("periods")).select(F.inline("periods"))
+    statement = (
+        spend.unionByName(bills.groupBy(*periods).count(), allowMissingColumns=True)
+        .groupBy(*periods)
+        .agg(*[money_sum(name).alias(name) for name in OUTCOME_SUMS], F.sum("count").alias("bills"))
     )
     level = (
         F.when(F.col("month").isNotNull(), "month")
@@ -73,7 +91,8 @@ def expense_mix(items: DataFrame) -> DataFrame:
         .groupBy("store_id", month_of("date").alias("month"), "type")
         .agg(money_sum("total").alias("spend"))
     )
-    month_spend = F.sum(cents("spend")).over(Window.partitionBy("store_id", "month")) / 100
+    month_cents = F.sum(wide_cents("spend")).over(Window.partitionBy("store_id", "month"))
+    month_spend = month_cents.cast("double") / 100
     # One shuffle by store serves both windows.
     shares = materialize(
         monthly.repartition("store_id").withColumns(
