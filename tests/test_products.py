@@ -1,8 +1,8 @@
 """The product catalogue. The names, and the slips put into them, are made up for the tests."""
 
-import math
 from collections import Counter, defaultdict
 from random import Random
+from statistics import median
 from string import ascii_lowercase
 
 import pytest
@@ -10,6 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows, query
 from tests.rows import ITEM_ROW, frame, item, tuples
 from tillbook.matching.products import (
+    price_comparison,
     product_catalog,
     product_catalog_matching,
     product_price_comparison,
@@ -17,7 +18,7 @@ from tillbook.matching.products import (
 from tillbook.operators.duckdb_sql import CURRENT_ITEMS
 
 COMMON = ["Jasmine rice 5kg", "Jasmine rice 1kg", "น้ำมันพืช 1 ลิตร", "Paper cup M", "Brown bread"]
-COMMON += ["Crown bread"]
+COMMON += ["Crown bread", "Gasohol 95", "Eggs no. 1", "Battery AA", "Milk 1 l"]
 VARIANTS = {
     "JASMINE  RICE 5 kg": ("Jasmine rice 5kg", "form"),
     "Jasmine rice 5kg lot 2211 🍚": ("Jasmine rice 5kg", "form"),
@@ -25,6 +26,12 @@ VARIANTS = {
     "Jasmin rice 1kg": ("Jasmine rice 1kg", "slip"),
     "น้ำมันพช 1 ลิตร": ("น้ำมันพืช 1 ลิตร", "slip"),
     "Jasmine rice 5kg promo": ("Jasmine rice 5kg", "remark"),
+    "Jasmine rice 5k": ("Jasmine rice 5kg", "slip"),
+    "Milk 1 ลิตร": ("Milk 1 l", "form"),
+    "Milk 1000 ml": ("Milk 1 l", "form"),
+    "Milc 1000ml": ("Milk 1 l", "slip"),
+    **{name: (name, "standard") for name in ("Gasohol 91", "Eggs no. 2", "Battery AAA")},
+    "Milk 1 ml": ("Milk 1 ml", "standard"),
     **{name: (name, "standard") for name in ("Jasmine rice 2kg", "Paper cup L", "🍜", "🍚")},
 }
 
@@ -46,7 +53,8 @@ def test_a_rare_name_finds_its_product(catalog, name):
 
 def test_common_names_stay_apart_however_similar(catalog):
     assert len({catalog[name].product_id for name in COMMON}) == len(COMMON)
-    assert [catalog[name].pack_size for name in COMMON] == ["5kg", "1kg", "1ลิตร", "m", None, None]
+    packs = [catalog[name].pack_size for name in COMMON]
+    assert packs == ["5000g", "1000g", "1000ml", "m", None, None, None, None, "aa", "1000ml"]
 
 
 def test_rows_without_a_name_of_their_own_are_no_products(catalog):
@@ -65,24 +73,31 @@ def test_random_slips_are_traced_to_their_products(spark):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-def test_each_supplier_is_compared_with_all_others_of_a_product(spark, request, tables):
+def test_each_supplier_is_compared_with_the_market_of_a_product(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     matches = product_catalog_matching(spark, data_dir).collect()
     named = "SELECT name FROM bills_items WHERE name <> '' AND name IS DISTINCT FROM issuer"
     assert {(row.name,): row.item_rows for row in matches} == Counter(query(data_dir, named))
     product_of = {row.name: (row.product_id, row.product_name) for row in matches}
     bought = f"""
-        SELECT name, unit, issuer, ln(price) FROM {CURRENT_ITEMS}
+        SELECT name, unit, issuer, price FROM {CURRENT_ITEMS}
         WHERE price > 0 AND issuer NOT IN ('', 'unknown')"""
     markets = defaultdict(lambda: defaultdict(list))
-    for name, unit, issuer, log_price in query(data_dir, bought):
+    for name, unit, issuer, price in query(data_dir, bought):
         if name in product_of:
-            markets[*product_of[name], unit][issuer].append(log_price)
+            markets[*product_of[name], unit][issuer].append(price)
     expected = []
     for product, offers in markets.items():
-        for issuer, own in offers.items():
-            if others := [value for other in offers.keys() - {issuer} for value in offers[other]]:
-                price, elsewhere = (math.exp(sum(logs) / len(logs)) for logs in (own, others))
-                prices = (price, elsewhere, price / elsewhere)
-                expected.append((*product, issuer, len(offers), len(own), *prices))
+        market = median(price for own in offers.values() for price in own)
+        for issuer, own in offers.items() if len(offers) > 1 else ():
+            prices = (median(own), market, median(own) / market)
+            expected.append((*product, issuer, len(offers), len(own), *prices))
     assert_same_rows(tuples(product_price_comparison(spark, data_dir)), expected)
+
+
+def test_a_hundredfold_price_does_not_move_the_comparison(spark):
+    prices = {"cheap": (9.0, 10.0, 1000.0), "dear": (12.0, 12.0, 13.0, 13.0)}
+    rows = [item(1, issuer=issuer, price=price) for issuer in prices for price in prices[issuer]]
+    catalog = frame(spark, "name string, product_id string, product_name string", [("rice",) * 3])
+    compared = price_comparison(frame(spark, ITEM_ROW, rows), catalog)
+    assert tuples(compared, "price", "market_price") == [(10.0, 12.0), (12.5, 12.0)]

@@ -8,32 +8,48 @@ from tillbook.functions.text import commonest, fingerprint
 from tillbook.operators.bills import has_known_issuer
 from tillbook.operators.components import with_component
 from tillbook.operators.loads import LOAD_ORDER, current_items, names_a_product
+from tillbook.operators.quantiles import exact_quantiles
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILLS_ITEMS
 from tillbook.sources.scratch import materialize, numbered
 from tillbook.sources.tables import read_table
 
-# How a name without its blanks states a pack: a weight or volume, or a count such as "x12".
-_PACK = r"\d+(?:\.\d+)?(?:kg|mg|ml|oz|g|l|กก|กรัม|มล|ลิตร)|x\d+"
-_SIZE_LETTERS = ("xs", "s", "m", "l", "xl", "xxl")
+# Weights and volumes as names write them, with their size in a base unit.
+_UNITS = {
+    **dict.fromkeys(["kg", "กิโลกรัม", "กก"], (1000, "g")),
+    **dict.fromkeys(["g", "กรัม"], (1, "g")),
+    **dict.fromkeys(["mg", "มก"], (0.001, "g")),
+    **dict.fromkeys(["l", "ลิตร"], (1000, "ml")),
+    **dict.fromkeys(["ml", "cc", "มิลลิลิตร", "มล"], (1, "ml")),
+    **dict.fromkeys(["oz", "ออนซ์"], (1, "oz")),
+}
+_NUMBER = r"\d++(?:\.\d++)?"
+_MEASURE = rf"({_NUMBER}) ?({'|'.join(_UNITS)})(?![a-wyz])"
+_COUNT = r"x ?\d++"
+
+# The words that tell variants of a product apart: any with a digit, and sizes such as XL or AAA.
+_SIZE = r"^(?:x*[sl]|m|a{2,4})$"
+_PACK = rf"^{_MEASURE}$|^x\d|{_SIZE}"
+_VARIANT = rf"\d|{_SIZE}"
 
 
 def product_catalog(items: DataFrame, dominance: int = 3, min_slip_length: int = 6) -> DataFrame:
     """One row per item name, with the product that it stands for.
 
     Names with the same *form* are one product: they differ only in case, blanks, Unicode form,
-    digit script, symbols or lot number. A form then joins a form that is ``dominance`` times as
-    common and is one typing slip away, or is the form without its last word. Requiring that
-    lead keeps two real products with similar names apart, and forms that state different packs
-    never join. ``matched_by`` says how the name reached its product.
+    digit script, symbols, lot number or the unit of their pack. A form then joins a form that is
+    ``dominance`` times as common and is one typing slip away, or is the form without its last word.
+    Requiring that lead keeps two real products with similar names apart, and forms that state
+    different packs, numbers or sizes never join. ``matched_by`` says how the name reached its
+    product, and ``pack_size`` is in grams or millilitres.
     """
     counts = items.where(names_a_product()).groupBy("name").agg(F.count("*").alias("item_rows"))
     names = materialize(_with_form(counts))
+    traits = ["spelling", "pack", "variant", "written_variant", "stem"]
     forms = numbered(
         names.groupBy("form").agg(
             F.sum("item_rows").alias("item_rows"),
-            commonest("pack", "item_rows").alias("pack"),
-            commonest("stem", "item_rows").alias("stem"),
+            *[commonest(name, "item_rows").alias(name) for name in traits],
         ),
         "node",
     )
@@ -60,48 +76,80 @@ def product_catalog(items: DataFrame, dominance: int = 3, min_slip_length: int =
 
 
 def _with_form(names: DataFrame) -> DataFrame:
-    words = F.col("words")
-    but_last = F.filter(words, lambda _, position: position < F.size(words) - 1)
-    # A last word can be a stray remark if it is no pack and a full name is left without it.
-    is_remark = (F.size(words) > 2) & (_pack(but_last) == _pack(words))
-    return names.withColumn("words", product_words(composed("name"))).select(
-        *names.columns,
-        F.coalesce(F.nullif(F.array_join(words, ""), F.lit("")), "name").alias("form"),
-        _pack(words).alias("pack"),
-        F.when(is_remark, F.array_join(but_last, "")).alias("stem"),
+    words, written, terms = F.col("words"), F.col("written"), F.col("terms")
+    but_last = _in_base_units(_terms(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))))
+    # A last word can be a stray remark if it names no variant and a full name is left without it.
+    is_remark = (F.size(words) > 2) & (_those(but_last, _VARIANT) == _those(terms, _VARIANT))
+    return (
+        names.withColumn("words", product_words(composed("name")))
+        .withColumn("written", _terms(words))
+        .withColumn("terms", _in_base_units(written))
+        .select(
+            *names.columns,
+            F.coalesce(F.nullif(F.array_join(terms, ""), F.lit("")), "name").alias("form"),
+            F.array_join(words, "").alias("spelling"),
+            _those(terms, _PACK).alias("pack"),
+            _those(terms, _VARIANT).alias("variant"),
+            F.regexp_replace(_those(written, _VARIANT), _MEASURE, "$1").alias("written_variant"),
+            F.when(is_remark, F.array_join(but_last, "")).alias("stem"),
+        )
+    )
+
+
+def _terms(words: Column) -> Column:
+    """The words cut so that every measure, count and number is a term of its own."""
+    pattern = rf"{_MEASURE}|{_COUNT}|{_NUMBER}|[^ \d]++"
+    terms = F.regexp_extract_all(F.array_join(words, " "), F.lit(pattern), 0)
+    return F.transform(terms, lambda term: F.replace(term, F.lit(" ")))
+
+
+def _in_base_units(terms: Column) -> Column:
+    factors, bases = (
+        F.create_map(*[F.lit(each) for unit, base in _UNITS.items() for each in (unit, base[side])])
+        for side in (0, 1)
     )
 
+    def converted(term: Column) -> Column:
+        number, unit = (F.regexp_extract(term, f"^{_MEASURE}$", group) for group in (1, 2))
+        quantity = F.round(number.try_cast("double") * factors[unit], 6).cast("string")
+        return F.coalesce(F.concat(F.regexp_replace(quantity, r"\.0$", ""), bases[unit]), term)
 
-def _pack(words: Column) -> Column:
-    spaced = F.regexp_replace(F.array_join(words, " "), r"(?<=\d) (?=\p{L})|(?<=\bx) ", "")
-    measures = F.regexp_extract_all(spaced, F.lit(_PACK), 0)
-    return F.array_join(F.concat(measures, F.array_intersect(words, F.lit([*_SIZE_LETTERS]))), " ")
+    return F.transform(terms, converted)
+
+
+def _those(terms: Column, pattern: str) -> Column:
+    return F.array_join(F.filter(terms, lambda term: term.rlike(pattern)), " ")
 
 
 def _dominant_neighbours(forms: DataFrame, dominance: int, min_slip_length: int) -> DataFrame:
     """For each form ``b`` that has any: its most common dominant neighbour ``a``."""
-    form, pack = F.col("form"), F.col("pack")
+    form, marks = F.col("form"), ["pack", "variant", "written_variant"]
 
     def keyed(rows: DataFrame, key: Column) -> DataFrame:
-        return rows.select("node", "item_rows", "pack", "tie_breaker", key.alias("key"))
+        return rows.select("node", "item_rows", *marks, "tie_breaker", key.alias("key"))
+
+    def agree(mark: str) -> Column:
+        return F.coalesce(F.col(mark) == F.col(f"best.{mark}"), F.lit(True))
 
     # A form has two keys per character, so only hashes of its texts may travel with them.
-    hashes = {"tie_breaker": F.xxhash64(form), "pack": F.when(pack != "", F.xxhash64(pack))}
-    forms = forms.withColumns(hashes)
-    long_enough = forms.where(F.length(form) >= min_slip_length)
+    hashes = {mark: F.when(F.col(mark) != "", F.xxhash64(mark)) for mark in marks}
+    forms = forms.withColumns({"tie_breaker": F.xxhash64(form), **hashes})
+    texts = forms.withColumn("text", F.explode(F.array_distinct(F.array(form, "spelling"))))
+    long_enough = texts.where(F.length("text") >= min_slip_length)
     # Stored so that the digests are computed once for the offering and the seeking side.
-    slips = materialize(keyed(long_enough, F.explode(slip_keys(form))))
+    slips = materialize(keyed(long_enough, F.explode(slip_keys(F.col("text")))))
     wholes = keyed(forms, fingerprint(form))
     stems = keyed(forms.dropna(subset="stem"), fingerprint(F.col("stem").alias("form")))
-    best = F.max(F.struct("item_rows", "tie_breaker", "node", "pack")).alias("best")
+    best = F.max(F.struct("item_rows", "tie_breaker", "node", *marks)).alias("best")
     offers = slips.union(wholes).where(F.col("item_rows") >= dominance).groupBy("key").agg(best)
     seekers = slips.withColumn("matched_by", F.lit("slip")).union(
         stems.withColumn("matched_by", F.lit("remark"))
     )
-    same_pack = F.coalesce(pack == F.col("best.pack"), F.lit(True))
+    # A slip inside a unit, as in "5k", leaves the written numbers as they are.
+    same_variant = agree("pack") & (agree("variant") | agree("written_variant"))
     return (
         join_per_key(seekers, offers, ["key"])
-        .where((F.col("best.item_rows") >= F.col("item_rows") * dominance) & same_pack)
+        .where((F.col("best.item_rows") >= F.col("item_rows") * dominance) & same_variant)
         .groupBy(F.col("node").alias("b"))
         .agg(F.max(F.struct("best", "matched_by")).alias("choice"))
         .select(F.col("choice.best.node").alias("a"), "b", "choice.matched_by")
@@ -109,34 +157,26 @@ def _dominant_neighbours(forms: DataFrame, dominance: int, min_slip_length: int)
 
 
 def price_comparison(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """What each supplier charges for a catalogue product, against the other suppliers of it.
+    """What each supplier charges for a catalogue product that others sell too, against its market.
 
-    Prices are geometric means over the bills' latest loads, which damps misread decimal points.
+    Both prices are medians over the bills' latest loads, so a misread price barely moves them.
     """
     wanted = ["bill_id", "issuer", "name", "unit", "price", *LOAD_ORDER]
     bought = current_items(items.select(*wanted)).where(has_known_issuer() & (F.col("price") > 0))
     product = ["product_id", "product_name", "unit"]
-    offers = materialize(
-        join_per_key(bought, catalog.drop("item_rows"), ["name"])
-        .groupBy(*product, "issuer")
-        .agg(F.count("*").alias("item_rows"), F.sum(F.log("price")).alias("logs"))
-    )
-    markets = offers.groupBy(*product).agg(
-        F.count("*").alias("issuers"),
-        F.sum("item_rows").alias("market_rows"),
-        F.sum("logs").alias("market_logs"),
-    )
-    rows, logs = F.col("item_rows"), F.col("logs")
-    own = F.exp(logs / rows)
-    elsewhere = F.exp((F.col("market_logs") - logs) / (F.col("market_rows") - rows))
-    return join_per_key(offers, markets.where("issuers > 1"), product).select(
-        *product,
-        "issuer",
+    offer = [*product, "issuer"]
+    purchases = materialize(join_per_key(bought, catalog, ["name"]).select(*offer, "price"))
+    counts = purchases.groupBy(*offer).agg(F.count("*").alias("item_rows"))
+    offers = counts.join(exact_quantiles(purchases, offer, "price", {"own": 0.5}), offer)
+    shared = counts.groupBy(*product).agg(F.count("*").alias("issuers")).where("issuers > 1")
+    medians = exact_quantiles(purchases, product, "price", {"market_price": 0.5})
+    return join_per_key(offers, shared.join(medians, product), product).select(
+        *offer,
         "issuers",
-        rows,
-        own.alias("price"),
-        elsewhere.alias("price_elsewhere"),
-        (own / elsewhere).alias("price_ratio"),
+        "item_rows",
+        F.col("own").alias("price"),
+        "market_price",
+        (F.col("own") / F.col("market_price")).alias("price_ratio"),
     )
 
 
