@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from tests.rows import ITEM_ROW, at, bill, frame, item, tuples, write_file, write_tables
@@ -75,6 +77,42 @@ def test_upsert_and_purge_keep_one_item_table(spark, tmp_path):
     assert tuples(stored, "bill_id", "updated_at") == [(1, at(2)), (3, at(1))]
 
 
+def test_merge_fills_a_new_outcome_table_and_keeps_it_in_step(spark, tmp_path):
+    loaded = write_file(tmp_path / "loaded.parquet", ITEM_ROW, [item(1, total=7.0), item(2)])
+    landed = write_file(tmp_path / "landed.parquet", LANDED_BILL, [bill(1)])
+    run("merge", table=tmp_path / "items", initial=loaded, outcome=tmp_path / "days", landed=landed)
+    assert tuples(outcome_table(spark, f"{tmp_path}/days").read(), "total") == [(20.0,)]
+
+
+def test_longer_label_and_date_tables_reach_loads_and_streams(spark, tmp_path):
+    rows = [bill(1, date="5-March-2565", items='[{"type": "gas"}]')]
+    months = [("Mar", 3), ("March", 3)]
+    write_tables(tmp_path, bills=rows, extra_labels=[("gas", "utilities")], month_names=months)
+    rules = {
+        "labels": tmp_path / "extra_labels.parquet",
+        "month_names": tmp_path / "month_names.parquet",
+        "buddhist_year": 2565,
+    }
+    places = {"warehouse": tmp_path / "warehouse", "lake": tmp_path / "lake"}
+    run("expense-etl", application=tmp_path / "bills.parquet", **places, **rules)
+    run("stream", "items", inbox=tmp_path / "lake/extracted", path=tmp_path / "stream", **rules)
+    loaded = FolderWarehouse(spark, f"{tmp_path}/warehouse").read(BILLS_ITEMS)
+    for items in (loaded, ItemStream(spark, f"{tmp_path}/stream").result()):
+        assert tuples(items, "date", "type") == [(date(2022, 3, 5), "utilities")]
+
+
+def test_a_catalog_warehouse_takes_writer_options_and_partitions(spark):
+    spark.sql("CREATE NAMESPACE partitioned")
+    address = "catalog:partitioned:parquet?compression=gzip&partition_by=type,absent"
+    warehouse = open_warehouse(spark, address, connections=1)
+    rows = [item(day, transform_timestamp=at(day)) for day in (1, 2)]
+    for row in [*rows, *rows]:
+        warehouse.append(BILLS_ITEMS, frame(spark, ITEM_ROW, [row]), "load")
+    stored = warehouse.read(BILLS_ITEMS)
+    assert tuples(stored) == tuples(frame(spark, ITEM_ROW, rows))
+    assert all("/type=inventory/" in file and ".gz." in file for file in stored.inputFiles())
+
+
 def test_backfill_takes_its_period(spark, tmp_path):
     export = write_file(tmp_path / "bills.parquet", BILL, [bill(1), bill(2, date="2-6-2021")])
     period = {"first_day": "2021-05-01", "last_day": "2021-06-01"}

@@ -17,6 +17,7 @@ from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_landed, read_table, spread
 
 PAIR = "key int, value string"
+INITIAL = [(1, "a"), (1, "a"), (2, "b"), (3, None)]
 
 
 def files_under(folder) -> dict[Path, int]:
@@ -85,9 +86,10 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, small_dir, large_di
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    initial = frame(spark, PAIR, [(1, "a"), (1, "a"), (2, "b"), (3, None)])
-    path = f"{tmp_path}/table"
-    return KeyedTable(spark, path, initial.schema, ["key"], initial, changes_per_check=3)
+    initial, path = frame(spark, PAIR, INITIAL), f"{tmp_path}/table"
+    table = KeyedTable(spark, path, initial.schema, ["key"], part="key DIV 2", max_layers=3)
+    table.overwrite(initial)
+    return table
 
 
 def test_a_change_replaces_and_clears_whole_keys(spark, table):
@@ -101,30 +103,43 @@ def test_a_change_replaces_and_clears_whole_keys(spark, table):
 def test_a_change_applies_once_also_after_compaction(spark, table):
     for change, value in enumerate("xyz"):
         table.replace(frame(spark, PAIR, [(1, value)]), change)
-    assert len(table.superseded_folders()) == 3
+    superseded = [Path(path).name.split("-")[-1] for path in table.superseded_folders()]
+    assert superseded == ["part=0", "0", "1", "2"]
     assert tuples(table.replace(frame(spark, PAIR, [(1, "again")]), 0)) == [(1, "x")]
     assert tuples(table.read()) == [(1, "z"), (2, "b"), (3, None)]
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, table):
     table.overwrite(frame(spark, PAIR, [(key, "a") for key in range(13)]))
+    files = set(table.read().inputFiles())
     for change, value in enumerate("xyz"):
         table.replace(frame(spark, PAIR, [(1, value)]), change)
-    assert table.superseded_folders() == []
+    rewritten = files ^ set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in rewritten} == {"part=0"}
     assert tuples(table.read(matching=frame(spark, "key int", [(1,)]))) == [(1, "z")]
 
 
+def test_only_changed_parts_are_joined_and_only_wanted_ones_are_opened(spark, table, configure):
+    configure({"spark.sql.maxMetadataStringLength": "9999"})
+    change = frame(spark, PAIR, [(1, "x")])
+    table.replace(change, "first")
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    scanned, _, joined = plan.partition("Join")
+    assert "part=1" in scanned and "Exchange" not in scanned and "part=1" not in joined
+    assert all("part=0" in file for file in table.read(near=change).inputFiles())
+
+
 def test_changes_disturb_neither_stored_files_nor_earlier_readers(spark, table):
     table.compact()
     stored, earlier = files_under(table.path), table.read()
     table.replace(frame(spark, PAIR, [(1, "x")]), "first")
     assert stored.items() <= files_under(table.path).items()
-    assert tuples(earlier) == tuples(table.initial)
+    assert tuples(earlier) == INITIAL
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
-    failing = table.initial.withColumn("value", F.raise_error("made up").cast("string"))
+    failing = table.read().withColumn("value", F.raise_error("made up").cast("string"))
     with pytest.raises(SparkRuntimeException):
-        table.replace(failing, "first", clear=table.initial)
+        table.replace(failing, "first", clear=table.read())
     assert not table.has_change("first")
-    assert tuples(table.read()) == tuples(table.initial)
+    assert tuples(table.read()) == INITIAL

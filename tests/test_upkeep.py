@@ -8,7 +8,12 @@ from tillbook.operators.loads import current_items
 from tillbook.operators.outcome import daily_outcome
 from tillbook.plans.catch_up import catch_up
 from tillbook.plans.item_upkeep import item_table, purge_deleted_bills, upsert_bills
-from tillbook.plans.outcome_upkeep import backfill, merge_changed_bills, outcome_table
+from tillbook.plans.outcome_upkeep import (
+    backfill,
+    merge_changed_bills,
+    merge_landed_bills,
+    outcome_table,
+)
 from tillbook.quality.validation import quarantine
 from tillbook.schemas import BILL, BILLS_EXTRACTED, BILLS_ITEMS, LANDED_BILL, OUTCOME_DAILY
 from tillbook.sources.lake import Lake
@@ -27,7 +32,7 @@ def test_upsert_replaces_only_bills_landed_in_a_newer_state(spark, tmp_path):
     ]
     for _ in range(2):
         upsert_bills(items, frame(spark, LANDED_BILL, landed * 2))
-        stored = tuples(items.read(), "bill_id", "name")
+        stored = tuples(item_table(spark, str(tmp_path)).read(), "bill_id", "name")
         assert stored == [(1, "oil"), (2, "rice"), (4, "rice"), (5, "salt")]
 
 
@@ -73,6 +78,16 @@ def test_merge_moves_an_edited_bill_between_stores(spark, tmp_path):
         assert tuples(outcome.read(), "store_id", "total") == [(2, 11.0), (3, 10.0), (4, 10.0)]
 
 
+def test_a_second_night_keeps_the_edit_of_the_first(spark, tmp_path):
+    items = item_table(spark, f"{tmp_path}/items", frame(spark, ITEM_ROW, [item(1), item(2)]))
+    outcome = outcome_table(spark, f"{tmp_path}/outcome")
+    outcome.overwrite(daily_outcome(items.read()))
+    for night, total in [(1, 11.0), (2, 3.0), (1, 3.0)]:
+        edited = bill(night, items=listing(rice=night), updated_at=at(night + 1))
+        merge_landed_bills(outcome, items, frame(spark, LANDED_BILL, [edited]))
+        assert tuples(outcome.read(), "total") == [(total,)]
+
+
 def test_backfill_replaces_its_period_and_nothing_else(spark, tmp_path):
     may, june, july = (date(2021, month, 1) for month in (5, 6, 7))
     outcome = outcome_table(spark, str(tmp_path))

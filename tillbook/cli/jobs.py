@@ -11,12 +11,13 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import matching, models, plans, quality, reports, streaming
-from tillbook.cli.options import AddCommand
+from tillbook.cli.options import AddCommand, add_item_rules, item_rules
 from tillbook.session import build_session
 from tillbook.sources.folders import publish
 from tillbook.streaming.arrivals import DistinctStatesStream, ExtractLagStream
 from tillbook.streaming.items import ItemStream, NewestItemsStream
 from tillbook.streaming.outcome import OutcomeStream, RevisedOutcomeStream
+from tillbook.streaming.runner import ItemJob
 from tillbook.streaming.uploads import SpendLimitStream, UploadSessionStream
 
 STREAMS = {
@@ -73,6 +74,7 @@ def add_commands(add_command: AddCommand) -> None:
     stream.add_argument("--path", required=True, help="where the job keeps tables and progress")
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    add_item_rules(stream)
 
     for command in (run, stream):
         command.add_argument(
@@ -118,5 +120,8 @@ def _run(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     kind = STREAMS[options.job]
     parameters = _parameters(kind, options.set)
-    job = kind(build_session(options.job), options.path, **parameters)
+    spark = build_session(options.job)
+    if issubclass(kind, ItemJob):
+        parameters["rules"] = item_rules(spark, options)
+    job = kind(spark, options.path, **parameters)
     job.start(options.inbox, options.every, options.files_per_batch).awaitTermination()

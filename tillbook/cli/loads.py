@@ -4,8 +4,14 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tillbook.cli.options import WAREHOUSE_HELP, AddCommand, add_application
-from tillbook.operators.items import ItemRules, OnMalformed
+from tillbook.cli.options import (
+    WAREHOUSE_HELP,
+    AddCommand,
+    add_application,
+    add_item_rules,
+    item_rules,
+)
+from tillbook.operators.items import ItemRules
 from tillbook.plans.catch_up import catch_up
 from tillbook.plans.expense_etl import Stage, run_expense_etl
 from tillbook.plans.record_items_etl import run_record_items_etl
@@ -25,7 +31,7 @@ def add_commands(add_command: AddCommand) -> None:
     for load in (expense, records, missed):
         add_application(load)
         load.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
-        load.add_argument("--on-malformed", choices=list(OnMalformed), default=OnMalformed.DEFAULT)
+        add_item_rules(load)
         load.add_argument("--lake", required=True, help="this job's own folder for its runs' files")
     expense.add_argument("--stop-after", choices=list(Stage), help="leave the rest to the next run")
     records.add_argument("--follow", help=f"take the mark from the main job in {WAREHOUSE_HELP}")
@@ -37,7 +43,7 @@ def _open(options: Namespace) -> tuple[SparkSession, Application, Warehouse, Ite
         spark,
         open_application(spark, options.application, options.connections),
         open_warehouse(spark, options.warehouse, options.connections),
-        ItemRules(on_malformed=options.on_malformed),
+        item_rules(spark, options),
     )
 
 

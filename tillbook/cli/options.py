@@ -1,15 +1,55 @@
 """Options that several commands share."""
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
+from pyspark.sql import SparkSession
+
+from tillbook.functions.dates import BUDDHIST_LEAD
+from tillbook.operators.items import STANDARD_RULES, ItemRules, OnMalformed
+from tillbook.schemas import EXTRA_LABELS, MONTH_NAMES, Table
+from tillbook.sources.folders import read_parquet
+
 # Adds a command, given its name, its action and a summary.
 AddCommand = Callable[[str, Callable, str], ArgumentParser]
 
-WAREHOUSE_HELP = "a JDBC address, catalog:NAMESPACE[:FORMAT], or a folder"
+WAREHOUSE_HELP = "a JDBC address, catalog:NAMESPACE[:FORMAT][?OPTION=VALUE&...], or a folder"
+
+# Labels and month names become part of every plan, so their tables have to be small.
+_MAX_ROWS = {EXTRA_LABELS.name: 10_000, MONTH_NAMES.name: 200}
 
 
 def add_application(command: ArgumentParser) -> None:
     """Let ``command`` name the application's bill table."""
     command.add_argument("--application", required=True, help="a JDBC address or a Parquet path")
     command.add_argument("--connections", type=int, default=8, help="per database (default: 8)")
+
+
+def add_item_rules(command: ArgumentParser) -> None:
+    """Let ``command`` adjust how bills become items."""
+    command.add_argument("--on-malformed", choices=list(OnMalformed), default=OnMalformed.DEFAULT)
+    command.add_argument("--labels", help="Parquet rows of label and type, to add or to override")
+    command.add_argument("--month-names", help="Parquet rows of month_name and month_number")
+    command.add_argument(
+        "--buddhist-year", type=int, action="append", default=[], help="a further year to convert"
+    )
+
+
+def item_rules(spark: SparkSession, options: Namespace) -> ItemRules:
+    """The standard rules, extended as the options of :func:`add_item_rules` say."""
+    years = [(str(year), str(year - BUDDHIST_LEAD)) for year in options.buddhist_year]
+    months = [(name, str(n)) for name, n in _rows(spark, options.month_names, MONTH_NAMES)]
+    longest_first = sorted(months, key=lambda month: -len(month[0]))
+    return ItemRules(
+        [*STANDARD_RULES.date_replacements, *years, *longest_first],
+        {**STANDARD_RULES.expense_labels, **dict(_rows(spark, options.labels, EXTRA_LABELS))},
+        options.on_malformed,
+    )
+
+
+def _rows(spark: SparkSession, path: str | None, table: Table) -> list[tuple]:
+    most = _MAX_ROWS[table.name]
+    rows = read_parquet(spark, table.schema, path).dropna().take(most + 1) if path else []
+    if len(rows) > most:
+        raise SystemExit(f"{path} has more than {most} rows")
+    return rows

@@ -4,9 +4,10 @@ from argparse import Namespace
 from collections.abc import Callable
 from datetime import date
 
-from tillbook.cli.options import AddCommand, add_application
+from tillbook.cli.options import AddCommand, add_application, add_item_rules, item_rules
+from tillbook.operators.outcome import daily_outcome
 from tillbook.plans.item_upkeep import item_table, purge_deleted_bills, upsert_bills
-from tillbook.plans.outcome_upkeep import backfill, outcome_table
+from tillbook.plans.outcome_upkeep import backfill, merge_landed_bills, outcome_table
 from tillbook.session import build_session
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.locations import open_application
@@ -14,9 +15,12 @@ from tillbook.sources.tables import read_evolving, read_landed
 
 
 def add_commands(add_command: AddCommand) -> None:
-    """Add ``upsert``, ``purge`` and ``backfill``."""
+    """Add ``upsert``, ``merge``, ``purge`` and ``backfill``."""
     upsert = add_command("upsert", _upsert, "replace the items of bills landed in a newer state")
-    upsert.add_argument("--landed", required=True, help="a folder of landed bills")
+    merge = add_command("merge", _merge, "upsert, and keep the daily expenses in step")
+    merge.add_argument("--outcome", required=True, help="the folder of the outcome table")
+    for command in (upsert, merge):
+        command.add_argument("--landed", required=True, help="a folder of landed bills")
 
     purge = add_command("purge", _purge, "remove the items of deleted bills")
     add_application(purge)
@@ -27,7 +31,9 @@ def add_commands(add_command: AddCommand) -> None:
     for end in ("--first-day", "--last-day"):
         period.add_argument(end, required=True, type=date.fromisoformat)
 
-    for command in (upsert, purge, period):
+    for command in (upsert, merge, period):
+        add_item_rules(command)
+    for command in (upsert, merge, purge, period):
         command.add_argument("--table", required=True, help="the folder of the table to change")
         command.add_argument("--initial", help="Parquet rows with which a new table starts")
 
@@ -41,7 +47,17 @@ def _open(options: Namespace, kind: Callable[..., KeyedTable]) -> KeyedTable:
 
 def _upsert(options: Namespace) -> None:
     items = _open(options, item_table)
-    upsert_bills(items, read_landed(items.spark, options.landed, absent_issuer=""))
+    landed = read_landed(items.spark, options.landed, absent_issuer="")
+    upsert_bills(items, landed, item_rules(items.spark, options))
+
+
+def _merge(options: Namespace) -> None:
+    items = _open(options, item_table)
+    outcome = outcome_table(items.spark, options.outcome)
+    if outcome.is_new():
+        outcome.overwrite(daily_outcome(items.read()))
+    landed = read_landed(items.spark, options.landed, absent_issuer="")
+    merge_landed_bills(outcome, items, landed, item_rules(items.spark, options))
 
 
 def _purge(options: Namespace) -> None:
@@ -53,4 +69,5 @@ def _purge(options: Namespace) -> None:
 def _backfill(options: Namespace) -> None:
     outcome = _open(options, outcome_table)
     application = open_application(outcome.spark, options.application, options.connections)
-    backfill(outcome, application.all_bills(), options.first_day, options.last_day)
+    rules = item_rules(outcome.spark, options)
+    backfill(outcome, application.all_bills(), options.first_day, options.last_day, rules)

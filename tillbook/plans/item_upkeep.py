@@ -7,39 +7,50 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import timestamp_literal
 from tillbook.operators.bills import newest_landed
-from tillbook.operators.items import ITEM_INPUTS, bill_items
+from tillbook.operators.items import ITEM_INPUTS, STANDARD_RULES, ItemRules, bill_items
 from tillbook.operators.loads import current_items, newer_than_loaded
 from tillbook.operators.outcome import OUTCOME_SUMS, daily_outcome
 from tillbook.operators.skew import join_per_key
 from tillbook.plans.stages import stamped
 from tillbook.schemas import BILLS, BILLS_EXTRACTED, BILLS_ITEMS, ITEM
 from tillbook.sources.folders import no_rows, publish, publish_once
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import KeyedTable, by_id_range
 from tillbook.sources.lake import Run
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
 
 
 def item_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
-    """An item table in which a bill's rows can be replaced, starting with ``initial`` items."""
-    return KeyedTable(spark, path, BILLS_ITEMS.schema, ["bill_id"], initial)
+    """An item table in which a bill's rows can be replaced. A new one stores ``initial`` items."""
+    items = KeyedTable(spark, path, BILLS_ITEMS.schema, ["bill_id"], by_id_range("bill_id"))
+    if initial is not None and items.is_new():
+        items.overwrite(initial)
+    return items
 
 
-def upsert_bills(items: KeyedTable, landed: DataFrame) -> None:
-    """Replace the items of every bill that was landed in a newer state than the table holds.
-
-    A bill whose newest state gives no items disappears. All bills change in one step.
-    """
-    run = Run()
+def newer_bills(items: KeyedTable, landed: DataFrame) -> DataFrame:
+    """The newest landed row of every bill that the table lacks or holds only in older states."""
     newest = newest_landed(landed.select(*ITEM_INPUTS, "extract_timestamp"))
     # Older rows cannot hold a landed bill back, so the scan skips the files of earlier history.
     earliest = landed.agg(F.min("updated_at")).first()[0] or datetime.max
     recent = items.read().where(F.col("updated_at") >= timestamp_literal(earliest))
-    newer = materialize(newer_than_loaded(newest, recent))
-    rows = stamped(
-        bill_items(newer, ["extract_timestamp"]), BILLS_ITEMS.stamp_column, run.started_at
-    )
-    items.replace(rows, run.id, clear=newer.select(F.col("id").alias("bill_id")))
+    return materialize(newer_than_loaded(newest, recent))
+
+
+def replace_items(items: KeyedTable, bills: DataFrame, rules: ItemRules = STANDARD_RULES) -> None:
+    """Give these landed ``bills``, one row per id, their present items, all in one step."""
+    run = Run()
+    rows = bill_items(bills, ["extract_timestamp"], rules)
+    rows = stamped(rows, BILLS_ITEMS.stamp_column, run.started_at)
+    items.replace(rows, run.id, clear=bills.select(F.col("id").alias("bill_id")))
+
+
+def upsert_bills(items: KeyedTable, landed: DataFrame, rules: ItemRules = STANDARD_RULES) -> None:
+    """Replace the items of every bill that was landed in a newer state than the table holds.
+
+    A bill whose newest state gives no items disappears. All bills change in one step.
+    """
+    replace_items(items, newer_bills(items, landed), rules)
 
 
 def purge_deleted_bills(items: KeyedTable, bills: DataFrame, corrections_path: str) -> DataFrame:

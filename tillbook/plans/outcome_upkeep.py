@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.bills import changed_since, high_water_mark, is_eligible
-from tillbook.operators.items import bill_items
+from tillbook.operators.items import STANDARD_RULES, ItemRules, bill_items
 from tillbook.operators.outcome import (
     OUTCOME_KEY,
     as_money,
@@ -15,8 +15,9 @@ from tillbook.operators.outcome import (
     sum_by_type,
 )
 from tillbook.operators.skew import join_per_key
-from tillbook.schemas import BILLS, BILLS_ITEMS, ITEM, OUTCOME, OUTCOME_DAILY
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.plans.item_upkeep import newer_bills, replace_items
+from tillbook.schemas import BILLS, BILLS_ITEMS, OUTCOME, OUTCOME_DAILY
+from tillbook.sources.keyed_table import KeyedTable, by_month
 from tillbook.sources.lake import Run
 from tillbook.sources.scratch import materialize, scratch_folder
 from tillbook.sources.tables import read_table
@@ -24,24 +25,45 @@ from tillbook.sources.tables import read_table
 
 def outcome_table(spark: SparkSession, path: str) -> KeyedTable:
     """An outcome table in which the row of a store and day can be replaced."""
-    return KeyedTable(spark, path, OUTCOME, OUTCOME_KEY)
+    return KeyedTable(spark, path, OUTCOME, OUTCOME_KEY, by_month("date"))
 
 
-def merge_changed_bills(outcome: KeyedTable, items: DataFrame, changed: DataFrame) -> DataFrame:
-    """Take out what the ``changed`` bills added through ``items``, and add what they hold now.
+def merge_landed_bills(
+    outcome: KeyedTable, items: KeyedTable, landed: DataFrame, rules: ItemRules = STANDARD_RULES
+) -> DataFrame:
+    """The nightly merge: bring the outcome table and the item table up to the ``landed`` bills.
+
+    The item table changes last, so a merge that stopped is finished by running it again with the
+    same bills. Returns what :func:`merge_changed_bills` returns.
+    """
+    changed = newer_bills(items, landed)
+    changes = merge_changed_bills(outcome, items.read(), changed, rules)
+    replace_items(items, changed, rules)
+    return changes
+
+
+def merge_changed_bills(
+    outcome: KeyedTable, items: DataFrame, changed: DataFrame, rules: ItemRules = STANDARD_RULES
+) -> DataFrame:
+    """Take out what the ``changed`` bills added, and add what they hold now.
 
-    The store days that such a bill leaves or enters are summed afresh rather than adjusted, so
-    repeating a merge changes nothing and no error builds up. Returns those days with their
-    ``change``: inserted, updated, or deleted for want of counted items.
+    ``items`` must be those of which the table holds the sums. Only the store days that a changed
+    bill leaves or enters are summed, and afresh, so repeating a merge changes nothing and no error
+    builds up. Returns those days with their ``change``: inserted, updated or deleted.
     """
+    needed = ["bill_id", *OUTCOME_KEY, "type", "total"]
+    counted = counted_items(items).select(needed)
     changed_ids = materialize(changed.select(F.col("id").alias("bill_id")))
+    added = materialize(counted_items(bill_items(changed, rules=rules)).select(needed))
+    left = join_per_key(counted, changed_ids, ["bill_id"], "left_semi")
+    touched_days = materialize(left.unionByName(added).select(*OUTCOME_KEY).distinct())
     loaded = join_per_key(
-        counted_items(items).select(*ITEM.names),
+        join_per_key(counted, touched_days, OUTCOME_KEY, "left_semi"),
         changed_ids.withColumn("fate", F.lit("taken_out")),
         ["bill_id"],
         "left",
     ).fillna({"fate": "stays"})
-    added = counted_items(bill_items(changed)).withColumn("fate", F.lit("added"))
+    added = added.withColumn("fate", F.lit("added"))
     fate = F.col("fate")
     spend = F.when(fate == "taken_out", 0.0).otherwise(F.col("total"))
     change = (
@@ -57,14 +79,20 @@ def merge_changed_bills(outcome: KeyedTable, items: DataFrame, changed: DataFram
     return touched.select(*OUTCOME_KEY, "change")
 
 
-def backfill(outcome: KeyedTable, bills: DataFrame, first_day: date, last_day: date) -> None:
+def backfill(
+    outcome: KeyedTable,
+    bills: DataFrame,
+    first_day: date,
+    last_day: date,
+    rules: ItemRules = STANDARD_RULES,
+) -> None:
     """Replace all rows of a period, ends included, by those of the application's ``bills``.
 
     Bills of other dates are dropped before their items are parsed, and no stored file is
     rewritten.
     """
     in_period = F.col("date").between(first_day, last_day)
-    rows = daily_outcome(bill_items(bills.where(is_eligible())).where(in_period))
+    rows = daily_outcome(bill_items(bills.where(is_eligible()), rules=rules).where(in_period))
     outcome.replace(rows, Run().id, clear=outcome.read().where(in_period))
 
 

@@ -5,7 +5,8 @@ Like Structured Streaming, these helpers rely on the file system renaming atomic
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, which must not exist yet."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -83,19 +88,24 @@ def read_partition(spark: SparkSession, schema: StructType, path: str) -> DataFr
     return read_parquet(spark, schema, path) if exists(spark, path) else no_rows(spark, schema)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to the new Parquet folder ``path`` and return them as stored.
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden sibling of the new folder ``path``, which takes its name if the block succeeds.
 
-    The files go to a hidden sibling that is renamed once it is complete. So ``path`` exists only
-    if it holds every row, and nothing that was stored before is ever overwritten.
+    So ``path`` exists only if it is complete, and nothing that was stored before is overwritten.
     """
-    spark = rows.sparkSession
     if exists(spark, path):
         raise FileExistsError(path)
     draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-    rows.write.partitionBy(*partition_by).parquet(draft)
+    yield draft
     move(spark, draft, path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to the new Parquet folder ``path``, all or none, and return them as stored."""
+    with drafting(rows.sparkSession, path) as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_once(rows: DataFrame, path: str) -> DataFrame:

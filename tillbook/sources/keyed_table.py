@@ -1,12 +1,13 @@
 """A Parquet table in which the rows of some keys can be replaced atomically.
 
-Plain Parquet has no ``MERGE``, and edits to bills are scattered over all partitions, so rewriting
-in place would rewrite nearly everything on every run. Each change is published as a numbered
-folder instead, and reading takes every key from the last folder that names it. A change costs
-what it holds, is visible whole or not at all, and never touches a stored file.
+Plain Parquet has no ``MERGE``. So each change is published as a numbered folder, which adds a
+*layer* to the parts of the table that it touches, and reading takes every key from the last layer
+that names it. A change costs what it holds, is visible whole or not at all, and never touches a
+stored file. A part with one layer is a plain scan, and a part with too many is rewritten as one.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,48 +16,50 @@ from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from tillbook.operators.skew import join_per_key
 from tillbook.schemas import struct_of
-from tillbook.sources.folders import entries, publish, read_parquet
+from tillbook.sources.folders import drafting, entries, read_file, read_parquet, write_file
 
-_SNAPSHOT = "snapshot"
-_COMPACTION_SHARE = 0.25
+IDS_PER_PART = 2**22
+
+# Every folder lists the layers of all parts, oldest first, as they are once it is published.
+_LAYERS_FILE = "_layers.json"
+_Layers = dict[str, list[str]]
+
+
+def by_id_range(column: str) -> str:
+    """Parts of consecutive ids, each named by one of its ids."""
+    return f"{column} DIV {IDS_PER_PART} * {IDS_PER_PART}"
+
+
+def by_month(column: str) -> str:
+    """A part per calendar month, and one for all the dates that lie in other centuries."""
+    return f"if(year({column}) DIV 100 = 20, year({column}) * 100 + month({column}), 0)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table under ``path`` with any number of rows per non-null ``key``, and one writer.
 
-    The table starts with the ``initial`` rows, which are read where they lie until it is first
-    compacted. After every ``changes_per_check`` changes it is compacted if these have grown to a
-    quarter of the rest, so the cost of rewriting stays in proportion to what was changed.
+    ``part`` is SQL that makes a whole number of key columns. It must never change for a table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    initial: DataFrame | None = None
-    changes_per_check: int = 32
+    part: str = "0"
+    max_layers: int = 8
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later changes do not alter the returned frame.
 
-        ``matching`` keeps the rows that agree with one of its own in all its columns. It is
-        applied straight after the scan, so a small look-up does not shuffle the table.
+        With ``near``, only the parts into which its rows would go are opened. ``matching`` keeps
+        the rows that agree with one of its own in all its columns, straight after the scan.
         """
-        base, changes = self._base_and_changes()
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None or not set(matching.columns) <= set(rows.columns):
-                return rows
-            return join_per_key(rows, matching.distinct(), matching.columns, "left_semi")
-
-        if changes is None:
-            return wanted(base).select(*self.schema.names)
-        changed_keys = wanted(changes.select(*self.key, "_number")).groupBy(*self.key)
-        latest = changed_keys.agg(F.max("_number").alias("_latest"))
-        stored = base.unionByName(changes.where("_is_row"), allowMissingColumns=True)
-        marked = join_per_key(wanted(stored), latest, self.key, "left")
-        return marked.where("_number <=> _latest").select(*self.schema.names)
+        layers = self._layers()
+        if near is not None and len(layers) > 1:
+            parts = {f"part={part}" for (part,) in near.selectExpr(self.part).distinct().collect()}
+            layers = {part: layers[part] for part in parts & layers.keys()}
+        return self._merged(layers, matching)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -64,7 +67,7 @@ class KeyedTable:
 
     def has_change(self, change_id: int | str) -> bool:
         """Whether the change was applied."""
-        return bool(_folders_of(change_id, self._folders()))
+        return bool(self._folders_of(change_id))
 
     def replace(
         self, rows: DataFrame, change_id: int | str, clear: DataFrame | None = None
@@ -74,75 +77,86 @@ class KeyedTable:
         A ``change_id`` that was applied before changes nothing. Either way the result is the rows
         that the change stored, so a second table can be derived from them across restarts.
         """
-        folders = self._folders()
-        if applied := _folders_of(change_id, folders):
-            return self._rows(self._scan(applied))
-        stored = self._add_folder(folders, _change_label(change_id), rows, clear)
-        if (len(_live(folders)[1]) + 1) % self.changes_per_check == 0:
-            base, changes = self._base_and_changes()
-            if changes is not None and changes.count() >= base.count() * _COMPACTION_SHARE:
-                self.compact()
-        return stored
+        if not self.has_change(change_id):
+            layers = self._add_folder(f"change-{change_id}", rows, self._layers(), clear)
+            self._rewrite([part for part, own in layers.items() if len(own) > self.max_layers])
+        return self._rows(self._scan(self._folders_of(change_id)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._add_folder(self._folders(), _SNAPSHOT, rows, clear=None)
+        self._add_folder("snapshot", rows, {})
 
     def compact(self) -> None:
-        """Write the table whole and without replaced rows, so that reading it is a plain scan."""
-        self.overwrite(self.read())
+        """Rewrite the parts that have changes, so that reading the table is a plain scan."""
+        self._rewrite([part for part, own in self._layers().items() if len(own) > 1])
 
     def superseded_folders(self) -> list[str]:
         """The paths that reads no longer need, for a retention policy to expire."""
-        folders = self._folders()
-        superseded = folders[: len(folders) - sum(map(len, _live(folders)))]
+        live, superseded = set(_paths(self._layers())), []
+        for folder in self._folders()[:-1]:
+            parts = {f"{folder}/{part}" for part in entries(self.spark, f"{self.path}/{folder}")}
+            superseded += sorted(parts - live) if parts & live else [folder]
         return [f"{self.path}/{name}" for name in superseded]
 
     def _folders(self) -> list[str]:
         return entries(self.spark, self.path)
 
-    def _base_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
-        snapshot, changes = _live(self._folders())
-        if snapshot or self.initial is None:
-            # In a table that started empty, the first change overrides nothing.
-            oldest, changes = (snapshot + changes)[:1], (snapshot + changes)[1:]
-            base = self._rows(self._scan(oldest))
-        else:
-            base = self.initial.select(*self.schema.names)
-        return base, self._scan(changes) if changes else None
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _folders_of(self, change_id: int | str) -> list[str]:
+        return [name for name in self._folders() if name.partition("-")[2] == f"change-{change_id}"]
+
+    def _layers(self) -> _Layers:
+        if folders := self._folders():
+            return json.loads(read_file(self.spark, f"{self.path}/{folders[-1]}/{_LAYERS_FILE}"))
+        return {}
+
+    def _merged(self, layers: _Layers, matching: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None or not set(matching.columns) <= set(rows.columns):
+                return rows
+            return join_per_key(rows, matching.distinct(), matching.columns, "left_semi")
+
+        changed = {part: own for part, own in layers.items() if len(own) > 1}
+        settled = {part: own for part, own in layers.items() if len(own) == 1}
+        plain = self._rows(wanted(self._scan(_paths(settled))))
+        if not changed:
+            return plain
+        changes = self._scan(_paths({part: own[1:] for part, own in changed.items()}))
+        changed_keys = wanted(changes.select(*self.key, "_number")).groupBy(*self.key)
+        latest = changed_keys.agg(F.max("_number").alias("_latest"))
+        marked = join_per_key(wanted(self._scan(_paths(changed))), latest, self.key, "left")
+        return plain.union(self._rows(marked.where("_latest IS NULL OR _latest = _number")))
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         stored = struct_of(self.schema, _is_row=BooleanType(), _number=IntegerType())
-        return read_parquet(self.spark, stored, *[f"{self.path}/{name}" for name in folders])
+        return read_parquet(self.spark, stored, *[f"{self.path}/{path}" for path in paths])
 
     def _rows(self, stored: DataFrame) -> DataFrame:
         return stored.where("_is_row").select(*self.schema.names)
 
+    def _rewrite(self, parts: Collection[str]) -> None:
+        if parts:
+            layers = self._layers()
+            rows = self._merged({part: layers.pop(part) for part in parts})
+            self._add_folder("compaction", rows, layers)
+
     def _add_folder(
-        self, folders: Sequence[str], label: str, rows: DataFrame, clear: DataFrame | None
-    ) -> DataFrame:
+        self, label: str, rows: DataFrame, below: _Layers, clear: DataFrame | None = None
+    ) -> _Layers:
+        """Publish a layer on top of the layers ``below``, and return them all."""
+        folders = self._folders()
         number = int(folders[-1].partition("-")[0]) + 1 if folders else 0
         stored = rows.select(*self.schema.names, F.lit(True).alias("_is_row"))
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(False).alias("_is_row"))
             stored = stored.unionByName(cleared, allowMissingColumns=True)
-        path = f"{self.path}/{number:09d}-{label}"
-        return self._rows(publish(stored.withColumn("_number", F.lit(number)), path))
-
-
-def _label(folder: str) -> str:
-    return folder.partition("-")[2]
-
-
-def _change_label(change_id: int | str) -> str:
-    return f"change-{change_id}"
-
-
-def _folders_of(change_id: int | str, folders: list[str]) -> list[str]:
-    return [name for name in folders if _label(name) == _change_label(change_id)]
+        stored = stored.withColumns({"_number": F.lit(number), "part": F.expr(self.part)})
+        name = f"{number:09d}-{label}"
+        with drafting(self.spark, f"{self.path}/{name}") as draft:
+            stored.hint("rebalance", "part").write.partitionBy("part").parquet(draft)
+            added = {part: [*below.get(part, []), name] for part in entries(self.spark, draft)}
+            write_file(self.spark, f"{draft}/{_LAYERS_FILE}", json.dumps(below | added).encode())
+        return below | added
 
 
-def _live(folders: list[str]) -> tuple[list[str], list[str]]:
-    """The last snapshot, if there is one, and the changes after it."""
-    snapshot = [name for name in folders if _label(name) == _SNAPSHOT][-1:]
-    return snapshot, [name for name in folders if name > max(snapshot, default="")]
+def _paths(layers: _Layers) -> list[str]:
+    return [f"{folder}/{part}" for part, folders in layers.items() for folder in folders]

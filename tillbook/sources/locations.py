@@ -1,6 +1,7 @@
 """Opening the application and the warehouse from the addresses that an operator gives."""
 
 import os
+from urllib.parse import parse_qsl
 
 from pyspark.sql import SparkSession
 
@@ -39,5 +40,8 @@ def open_warehouse(
     if location.startswith("jdbc:"):
         return DatabaseWarehouse(open_database(spark, location, role, connections))
     if location.startswith("catalog:"):
-        return CatalogWarehouse(spark, *location.split(":")[1:])
+        address, _, query = location.partition("?")
+        names, options = address.split(":")[1:], dict(parse_qsl(query))
+        columns = options.pop("partition_by", "").split(",")
+        return CatalogWarehouse(spark, *names, options=options, partition_by=columns)
     return FolderWarehouse(spark, location)

@@ -1,9 +1,5 @@
 """Streams over the landing folder itself: holding back copies, and watching for delays."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,7 +37,7 @@ class DistinctStatesStream(StreamJob):
             for field in BILL
         ]
         states = bills.select(*BILL.names, fingerprint(*values).alias("state"))
-        unseen = _without_nearby_copies(states).dropDuplicates(["state"])
+        unseen = states.dropDuplicates(["state"])
         return unseen.drop("state").writeStream.format("parquet").option("path", self._output())
 
     def result(self) -> DataFrame:
@@ -51,17 +47,6 @@ class DistinctStatesStream(StreamJob):
         return f"{self.path}/states"
 
 
-def _without_nearby_copies(states: DataFrame) -> DataFrame:
-    """Thin out copies before the shuffle, which streaming de-duplication does not do itself."""
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["state"].dictionary_encode().indices, return_index=True)
-            yield batch.take(firsts)
-
-    return states.mapInArrow(first_of_each, states.schema)
-
-
 class ExtractLagStream(StreamJob):
     """Counts landed and late changes in 24-hour windows that start every 6 hours."""
 

@@ -1,5 +1,7 @@
 """Item tables that follow the landing folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,17 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.operators.bills import newest_landed
 from tillbook.operators.items import ITEM_INPUTS, bill_items
 from tillbook.schemas import BILLS_EXTRACTED, LANDED_ITEM
-from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.keyed_table import KeyedTable, by_id_range
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.streaming.runner import StreamJob, replay
+from tillbook.streaming.runner import ItemJob, cached, replay
 
 
-class ItemStream(StreamJob):
+class ItemStream(ItemJob):
     """Appends the items of every landed row, exactly as the batch item stage makes them."""
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
-        items = bill_items(bills, ["extract_timestamp"])
+        items = bill_items(bills, ["extract_timestamp"], self.rules)
         return items.writeStream.format("parquet").option("path", self._output())
 
     def result(self) -> DataFrame:
@@ -27,16 +29,17 @@ class ItemStream(StreamJob):
         return f"{self.path}/items"
 
 
-class NewestItemsStream(StreamJob):
+class NewestItemsStream(ItemJob):
     """Keeps only the items of each bill's newest landed row.
 
     Spark's state remembers that row, so a batch never reads the item table, and a bill that has
     lost all its items still shuts out an older version that arrives later.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.items = KeyedTable(spark, f"{path}/items", LANDED_ITEM, ["bill_id"])
+    @cached_property
+    def items(self) -> KeyedTable:
+        path = f"{self.path}/items"
+        return KeyedTable(self.spark, path, LANDED_ITEM, ["bill_id"], by_id_range("bill_id"))
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
         newest = newest_landed(bills.select(*ITEM_INPUTS, "extract_timestamp"))
@@ -44,9 +47,11 @@ class NewestItemsStream(StreamJob):
 
     def merge(self, newest: DataFrame, batch_id: int) -> None:
         """Replace the items of a batch's bills. Applying the batch again changes nothing."""
-        newest = materialize(newest)
-        replaced = newest.select(F.col("id").alias("bill_id"))
-        self.items.replace(bill_items(newest, ["extract_timestamp"]), batch_id, clear=replaced)
+        # Spark fails to cache a stateful batch as it is, but caches one wrapped in a struct.
+        with cached(newest.select(F.struct("*").alias("bill"))) as wrapped:
+            bills = wrapped.select("bill.*")
+            items = bill_items(bills, ["extract_timestamp"], self.rules)
+            self.items.replace(items, batch_id, clear=bills.select(F.col("id").alias("bill_id")))
 
     def result(self) -> DataFrame:
         return self.items.read()

@@ -1,13 +1,15 @@
 """Daily expenses per store that follow the landing folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, LongType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DateType, LongType, TimestampNTZType
 
 from tillbook.functions.money import money_sum
 from tillbook.operators.bills import newer_than_stored, newest_landed
-from tillbook.operators.items import ITEM_INPUTS, bill_items
+from tillbook.operators.items import ITEM_INPUTS, ItemRules, bill_items
 from tillbook.operators.outcome import (
     OUTCOME_KEY,
     OUTCOME_SUMS,
@@ -15,11 +17,12 @@ from tillbook.operators.outcome import (
     daily_outcome,
     sum_by_type,
 )
+from tillbook.plans.outcome_upkeep import outcome_table
 from tillbook.schemas import BILLS_EXTRACTED, OUTCOME, struct_of
-from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.keyed_table import KeyedTable, by_id_range, by_month
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.streaming.runner import StreamJob, replay, update_table
+from tillbook.streaming.runner import ItemJob, cached, replay, update_table
 
 # What a bill's newest version adds to the outcome, if anything, and where the one before counted.
 CONTRIBUTION = struct_of(
@@ -31,31 +34,39 @@ CONTRIBUTION = struct_of(
     previous_date=DateType(),
 )
 
+# A store day, with one id from each part of the contributions in which its bills lie.
+LOCATED_OUTCOME = struct_of(OUTCOME, id_ranges=ArrayType(LongType()))
+
 
-class OutcomeStream(StreamJob):
+class OutcomeStream(ItemJob):
     """Adds every landed row to its store and day, as the batch job does.
 
     There is no watermark: printed dates lie months back or, misread, centuries ahead.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.outcome = KeyedTable(spark, f"{path}/outcome", OUTCOME, OUTCOME_KEY)
+    @cached_property
+    def outcome(self) -> KeyedTable:
+        return outcome_table(self.spark, f"{self.path}/outcome")
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
-        return update_table(daily_outcome(bill_items(bills)), self.outcome)
+        return update_table(daily_outcome(bill_items(bills, rules=self.rules)), self.outcome)
 
     def result(self) -> DataFrame:
         return self.outcome.read()
 
 
-class RevisedOutcomeStream(StreamJob):
+class RevisedOutcomeStream(ItemJob):
     """Counts only each bill's newest landed row, taking back what an older one added."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.contributions = KeyedTable(spark, f"{path}/contributions", CONTRIBUTION, ["id"])
-        self.outcome = KeyedTable(spark, f"{path}/outcome", OUTCOME, OUTCOME_KEY)
+    @cached_property
+    def contributions(self) -> KeyedTable:
+        path = f"{self.path}/contributions"
+        return KeyedTable(self.spark, path, CONTRIBUTION, ["id"], by_id_range("id"))
+
+    @cached_property
+    def outcome(self) -> KeyedTable:
+        path = f"{self.path}/outcome"
+        return KeyedTable(self.spark, path, LOCATED_OUTCOME, OUTCOME_KEY, by_month("date"))
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
         return bills.select(*ITEM_INPUTS, "extract_timestamp").writeStream.foreachBatch(self.merge)
@@ -64,30 +75,37 @@ class RevisedOutcomeStream(StreamJob):
         """Apply one batch. Applying it again, also after a partial attempt, is safe.
 
         The store days that a bill leaves or enters are summed afresh from the bills' current
-        contributions, so taking an amount back leaves no floating-point residue.
+        contributions, so taking an amount back leaves no floating-point residue. Only the id
+        ranges and months of those bills and days are read.
         """
-        arrived = materialize(_contributions(batch))
-        newer = newer_than_stored(arrived, self.contributions.read(matching=arrived.select("id")))
-        previous = {f"previous_{name}": F.col(f"stored.{name}") for name in OUTCOME_KEY}
-        revised = self.contributions.replace(newer.withColumns(previous), batch_id)
+        with cached(_contributions(batch, self.rules)) as arrived:
+            stored = self.contributions.read(matching=arrived.select("id"), near=arrived)
+            previous = {f"previous_{name}": F.col(f"stored.{name}") for name in OUTCOME_KEY}
+            newer = newer_than_stored(arrived, stored).withColumns(previous)
+            revised = self.contributions.replace(newer, batch_id)
         days_left = revised.select("previous_store_id", "previous_date")
         touched = revised.select(*OUTCOME_KEY).union(days_left).dropna()
+        days = self.outcome.read(matching=touched, near=touched)
+        id_ranges = revised.select("id").union(days.select(F.explode("id_ranges")))
         sums = (
-            self.contributions.read(matching=touched)
+            self.contributions.read(matching=touched, near=id_ranges)
             .groupBy(*OUTCOME_KEY)
-            .agg(*[money_sum(name).alias(name) for name in OUTCOME_SUMS])
+            .agg(
+                *[money_sum(name).alias(name) for name in OUTCOME_SUMS],
+                F.collect_set(F.expr(self.contributions.part)).alias("id_ranges"),
+            )
         )
         self.outcome.replace(sums, batch_id, clear=touched)
 
     def result(self) -> DataFrame:
-        return self.outcome.read()
+        return self.outcome.read().drop("id_ranges")
 
 
-def _contributions(landed: DataFrame) -> DataFrame:
+def _contributions(landed: DataFrame, rules: ItemRules) -> DataFrame:
     """Each bill's newest row as sums by type; store and date are null if nothing of it counts."""
     # With this filter on both sides of the join, the two share one shuffle of the batch.
     newest = newest_landed(landed.where(F.col("id").isNotNull()))
-    items = counted_items(bill_items(newest))
+    items = counted_items(bill_items(newest, rules=rules))
     sums = sum_by_type(items, [F.col("bill_id").alias("id"), *OUTCOME_KEY])
     return newest.select("id", "updated_at", "extract_timestamp").join(sums, "id", "left")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillbook.operators.items import STANDARD_RULES, ItemRules
 from tillbook.schemas import LANDED_BILL
 from tillbook.sources.folders import entries, make_folder, move
 from tillbook.sources.keyed_table import KeyedTable
@@ -77,6 +78,26 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.path}/progress").start()
 
 
+class ItemJob(StreamJob):
+    """A job that splits bills into items by ``rules``."""
+
+    def __init__(self, spark: SparkSession, path: str, rules: ItemRules = STANDARD_RULES):
+        super().__init__(spark, path)
+        self.rules = rules
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold a batch's ``rows`` while they are used. Lost ones are made again from its files."""
+    rows.persist()
+    try:
+        # Reading all of it also makes Spark save the batch's state.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back at once."""

@@ -1,5 +1,6 @@
 """Streams over bill uploads: bookkeeping sessions and monthly spending limits."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,12 +10,13 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampNTZType
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import money, or_zero
-from tillbook.operators.ordered import rows_before, sum_before, with_running
+from tillbook.operators.ordered import Groups, rows_before, sum_before
+from tillbook.operators.skew import join_per_key
 from tillbook.schemas import BILL, BILLS, struct_of
-from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.keyed_table import KeyedTable, by_month
+from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
-from tillbook.streaming.runner import StreamJob, replay
+from tillbook.streaming.runner import StreamJob, cached, replay
 
 MONTHLY_LIMIT = 20_000.0
 
@@ -51,6 +53,7 @@ class UploadSessionStream(StreamJob):
 
     Spark's session windows either drop late rows or emit every session in every batch. This job
     merges each batch into the stored sessions, so a bill of any lateness can join two of them.
+    Sessions are stored cut at the ends of months, so that a batch reads only its own months.
     """
 
     input_schema = BILL
@@ -58,7 +61,8 @@ class UploadSessionStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, path)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{path}/sessions", SESSION, ["store_id", "first_at"])
+        key = ["store_id", "first_at"]
+        self.sessions = KeyedTable(spark, f"{path}/sessions", SESSION, key, by_month("first_at"))
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
         uploads = bills.select("store_id", "created_at", "total_price")
@@ -68,11 +72,12 @@ class UploadSessionStream(StreamJob):
         """Apply one batch, writing only the sessions that it changes. Applying it again is safe.
 
         Uploads within one slot as long as the gap always share a session, so they are summed per
-        slot first. A store's window then grows with the calendar and not with its bills.
+        slot first. A window then holds no more rows than a month has slots and sessions.
         """
+        slot = F.window("created_at", f"{self.gap.total_seconds()} seconds")
         slots = (
             batch.dropna(subset=["store_id", "created_at"])
-            .groupBy("store_id", F.window("created_at", f"{self.gap.total_seconds()} seconds"))
+            .groupBy("store_id", month_of("created_at"), slot)
             .agg(
                 F.min("created_at").alias("first_at"),
                 F.max("created_at").alias("last_at"),
@@ -81,36 +86,40 @@ class UploadSessionStream(StreamJob):
             )
             .select(*SESSION.names, F.lit(True).alias("is_new"))
         )
-        spans = slots.unionByName(self._sessions_near(slots).withColumn("is_new", F.lit(False)))
+        stored = self.sessions.read(matching=slots.select("store_id"), near=slots)
+        spans = slots.unionByName(stored.withColumn("is_new", F.lit(False)))
+        session = Window.partitionBy(*STORE_MONTH.names, "start")
         changed = (
-            self._with_session_start(spans)
-            .withColumn("is_changed", F.max("is_new").over(Window.partitionBy("store_id", "start")))
+            self._with_start(spans.withColumn("month", month_of("first_at")), STORE_MONTH.names)
+            .withColumn("is_changed", F.max("is_new").over(session))
             .where("is_changed")
         )
-        merged = changed.groupBy("store_id", F.col("start").alias("first_at")).agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("bills").alias("bills"),
-            F.sum("total_price").alias("total_price"),
-        )
-        self.sessions.replace(merged, batch_id, clear=changed.where(~F.col("is_new")))
+        self.sessions.replace(_joined(changed), batch_id, clear=changed.where(~F.col("is_new")))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("total_price", money("total_price"))
-
-    def _sessions_near(self, slots: DataFrame) -> DataFrame:
-        """The stored sessions that end late enough for their store's new uploads to reach them."""
-        reach = slots.groupBy("store_id").agg((F.min("first_at") - F.lit(self.gap)).alias("since"))
-        stored = self.sessions.read().join(reach, "store_id")
-        return stored.where("last_at >= since").drop("since")
-
-    def _with_session_start(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("store_id").orderBy("first_at")
+        stored, gap = self.sessions.read(), F.lit(self.gap)
+        may_go_on = month_of(F.col("first_at") - gap) != month_of(F.col("last_at") + gap)
+        across_months = _joined(self._with_start(stored.where(may_go_on), ["store_id"]))
+        sessions = stored.where(~may_go_on).unionByName(across_months)
+        return sessions.withColumn("total_price", money("total_price"))
+
+    def _with_start(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first_at")
         busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("first_at") <= busy_until + F.lit(self.gap)
         opening = F.when(continues, F.lit(None)).otherwise(F.col("first_at"))
         return spans.withColumn("start", opening).withColumn("start", F.max("start").over(in_order))
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """One session for the spans of a store that have the same ``start``."""
+    return spans.groupBy("store_id", F.col("start").alias("first_at")).agg(
+        F.max("last_at").alias("last_at"),
+        F.sum("bills").alias("bills"),
+        F.sum("total_price").alias("total_price"),
+    )
+
+
 class SpendLimitStream(StreamJob):
     """Keeps one alert per store and month: the bill that took its spend to ``limit``.
 
@@ -122,8 +131,9 @@ class SpendLimitStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, limit: float = MONTHLY_LIMIT):
         super().__init__(spark, path)
         self.limit = limit
-        self.running = KeyedTable(spark, f"{path}/running", RUNNING_SPEND, STORE_MONTH.names)
-        self.alerts = KeyedTable(spark, f"{path}/alerts", ALERT, STORE_MONTH.names)
+        key, part = STORE_MONTH.names, by_month("month")
+        self.running = KeyedTable(spark, f"{path}/running", RUNNING_SPEND, key, part)
+        self.alerts = KeyedTable(spark, f"{path}/alerts", ALERT, key, part)
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
         uploads = bills.select("id", "store_id", "created_at", "deleted_at", "total_price")
@@ -131,27 +141,42 @@ class SpendLimitStream(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, also after a partial attempt, is safe."""
-        key, order = STORE_MONTH.names, ["created_at", "id"]
+        month = month_of("created_at").alias("month")
         arrived = (
             batch.where(F.col("deleted_at").isNull() & (F.col("total_price") > 0))
-            .select("store_id", month_of("created_at").alias("month"), *order, "total_price")
+            .select("store_id", month, "created_at", "id", "total_price")
             .dropna()
         )
-        earlier = self.running.read(matching=arrived.select(key)).select(arrived.columns)
-        bills = materialize(arrived.unionByName(earlier))
-        up_to_limit = (
-            with_running(bills, key, order, spend=sum_before("total_price"), bills=rows_before())
-            .where(money("spend") < self.limit)
-            .withColumn("spend", money(F.col("spend") + F.col("total_price")))
-            .withColumn("bills", F.col("bills") + 1)
-        )
-        crossings = self.running.replace(up_to_limit, batch_id).where(F.col("spend") >= self.limit)
+        earlier = self.running.read(matching=arrived.select(STORE_MONTH.names), near=arrived)
+        with cached(arrived.unionByName(earlier.select(arrived.columns))) as bills:
+            running = self.running.replace(self._up_to_limit(bills), batch_id)
+        crossings = running.where(F.col("spend") >= self.limit)
         alerts = crossings.withColumnsRenamed({"id": "bill_id", "created_at": "crossed_at"})
         self.alerts.replace(alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _up_to_limit(self, bills: DataFrame) -> DataFrame:
+        """Running sums over minutes, then within each, so no window holds a store's whole month."""
+        key, price = [*STORE_MONTH.names, "minute"], F.col("total_price")
+        bills = bills.withColumn("minute", F.window("created_at", "1 minute")["start"])
+        minutes = Groups(STORE_MONTH.names).with_running(
+            bills.groupBy(key).agg(F.sum(price).alias("sum"), F.count("*").alias("count")),
+            ["minute"],
+            spend_earlier=sum_before("sum"),
+            bills_earlier=sum_before("count"),
+        )
+        below = join_per_key(bills, minutes.where(money("spend_earlier") < self.limit), key)
+        spent = F.col("spend_earlier") + F.col("spend")
+        return (
+            Groups(key)
+            .with_running(below, ["created_at", "id"], spend=sum_before(price), bills=rows_before())
+            .where(money(spent) < self.limit)
+            .withColumn("spend", money(spent + price))
+            .withColumn("bills", F.col("bills_earlier") + F.col("bills") + 1)
+        )
+
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the bills as a stream that groups each store's uploads into sessions."""
