@@ -21,7 +21,7 @@ from tillbook.llm.warc.arc import FILE_DESCRIPTION, ArcError, ArcRecord, arc_rec
 from tillbook.llm.warc.files import archives, map_archives, reading, writing
 from tillbook.llm.warc.records import HTTP_RESPONSE, digest, packed_record, split_http
 from tillbook.operators.skew import join_per_key
-from tillbook.sources.folders import exists, make_folder, move, qualified
+from tillbook.sources.folders import drafting, make_folder, qualified
 from tillbook.sources.scratch import materialize
 
 # The name that the WARC standard gives to revisits of an equal payload.
@@ -73,20 +73,15 @@ def convert_arc(
     A damaged file is an error unless ``skip_damage`` is set. Returns a row per file with the counts
     of its records, revisits, truncated records and skipped bytes; no files give no rows.
     """
-    source, target = qualified(spark, source), qualified(spark, target)
-    if exists(spark, target):
-        raise FileExistsError(target)
-    draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
-    converter = _Converter(source, draft, skip_damage, compression_level)
-
     files = archives(spark, source)
-    captures = map_archives(files, converter.captures, _CAPTURES)
-    revisits = _revisits(captures.where(F.col("payload_bytes") >= min_revisit_bytes), original_by)
-    work = files.join(revisits, "archive", "left").repartition(shuffle_partitions(spark))
-    make_folder(spark, draft)
-    report = materialize(map_archives(work, converter.convert, _REPORT))
-    move(spark, draft, target)
-    return report
+    with drafting(spark, qualified(spark, target)) as draft:
+        make_folder(spark, draft)
+        converter = _Converter(qualified(spark, source), draft, skip_damage, compression_level)
+        captures = map_archives(files, converter.captures, _CAPTURES)
+        large_enough = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
+        work = files.join(_revisits(large_enough, original_by), "archive", "left")
+        dealt = work.repartition(shuffle_partitions(spark))
+        return materialize(map_archives(dealt, converter.convert, _REPORT))
 
 
 def _revisits(captures: DataFrame, original_by: Sequence[Column | str]) -> DataFrame:
