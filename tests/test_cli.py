@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
+from tests.commands import run
 from tests.rows import ITEM_ROW, at, bill, frame, item, tuples, write_file, write_tables
-from tillbook import cli
 from tillbook.cli.jobs import table_jobs
 from tillbook.plans.item_upkeep import item_table
 from tillbook.plans.outcome_upkeep import outcome_table
@@ -15,10 +15,6 @@ from tillbook.sources.warehouse import DatabaseWarehouse, FolderWarehouse
 from tillbook.streaming.items import ItemStream
 
 
-def run(*words: str, **options) -> None:
-    cli.main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
-
-
 def test_list_says_what_each_job_does(capsys):
     run("list")
     summaries = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,4 +1,4 @@
-"""Commands that append the application's bills to the warehouse."""
+"""Commands that append the application's bills to the warehouse, or rebuild it."""
 
 from argparse import Namespace
 
@@ -8,41 +8,59 @@ from tillbook.cli.options import (
     WAREHOUSE_HELP,
     AddCommand,
     add_application,
+    add_connections,
     add_item_rules,
+    add_warehouse,
     item_rules,
+    warehouse_layout,
 )
 from tillbook.operators.items import ItemRules
 from tillbook.plans.catch_up import catch_up
 from tillbook.plans.expense_etl import Stage, run_expense_etl
+from tillbook.plans.rebuild import rebuild_warehouse
 from tillbook.plans.record_items_etl import run_record_items_etl
 from tillbook.schemas import BILLS_ITEMS, RECORD_ITEMS
 from tillbook.session import build_session
 from tillbook.sources.application import Application
 from tillbook.sources.lake import Lake
+from tillbook.sources.layout import Layout
 from tillbook.sources.locations import open_application, open_warehouse
 from tillbook.sources.warehouse import Warehouse
 
 
 def add_commands(add_command: AddCommand) -> None:
-    """Add ``expense-etl``, ``record-items-etl`` and ``catch-up``."""
+    """Add ``expense-etl``, ``record-items-etl``, ``catch-up`` and ``rebuild``."""
     expense = add_command("expense-etl", _expense_etl, "load items and daily expenses")
     records = add_command("record-items-etl", _record_items_etl, "load items with dates as text")
     missed = add_command("catch-up", _catch_up, "load the bills that the mark skipped")
     for load in (expense, records, missed):
         add_application(load)
-        load.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
+        add_warehouse(load)
         add_item_rules(load)
         load.add_argument("--lake", required=True, help="this job's own folder for its runs' files")
     expense.add_argument("--stop-after", choices=list(Stage), help="leave the rest to the next run")
     records.add_argument("--follow", help=f"take the mark from the main job in {WAREHOUSE_HELP}")
 
+    rebuild = add_command("rebuild", _rebuild, "replace both tables from the landed files")
+    rebuild.add_argument(
+        "--landed", required=True, action="append", help="once per file layout, the current first"
+    )
+    add_connections(rebuild)
+    add_warehouse(rebuild)
+    add_item_rules(rebuild)
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    layout = warehouse_layout(options)
+    return open_warehouse(spark, options.warehouse, options.connections, layout=layout)
+
 
 def _open(options: Namespace) -> tuple[SparkSession, Application, Warehouse, ItemRules]:
     spark = build_session(options.command)
     return (
         spark,
         open_application(spark, options.application, options.connections),
-        open_warehouse(spark, options.warehouse, options.connections),
+        _warehouse(spark, options),
         item_rules(spark, options),
     )
 
@@ -56,7 +74,8 @@ def _record_items_etl(options: Namespace) -> None:
     spark, application, warehouse, rules = _open(options)
     lake = Lake(spark, options.lake)
     if options.follow:
-        followed = open_warehouse(spark, options.follow, options.connections, "followed")
+        names = Layout(warehouse_layout(options).table_names)
+        followed = open_warehouse(spark, options.follow, options.connections, "followed", names)
         run_record_items_etl(application, warehouse, lake, rules, BILLS_ITEMS, followed)
     else:
         run_record_items_etl(application, warehouse, lake, rules, RECORD_ITEMS)
@@ -65,3 +84,8 @@ def _record_items_etl(options: Namespace) -> None:
 def _catch_up(options: Namespace) -> None:
     spark, application, warehouse, rules = _open(options)
     catch_up(application.all_bills(), warehouse, Lake(spark, options.lake), rules)
+
+
+def _rebuild(options: Namespace) -> None:
+    spark = build_session(options.command)
+    rebuild_warehouse(spark, options.landed, _warehouse(spark, options), item_rules(spark, options))

@@ -2,29 +2,59 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillbook.functions.dates import BUDDHIST_LEAD
-from tillbook.operators.items import STANDARD_RULES, ItemRules, OnMalformed
-from tillbook.schemas import EXTRA_LABELS, MONTH_NAMES, Table
-from tillbook.sources.folders import read_parquet
+from tillbook.operators.items import ItemRules, OnMalformed
+from tillbook.schemas import BILLS_ITEMS, OUTCOME_DAILY, RECORD_ITEMS
+from tillbook.sources.layout import Layout
+from tillbook.sources.rule_tables import read_item_rules
 
 # Adds a command, given its name, its action and a summary.
 AddCommand = Callable[[str, Callable, str], ArgumentParser]
 
 WAREHOUSE_HELP = "a JDBC address, catalog:NAMESPACE[:FORMAT][?OPTION=VALUE&...], or a folder"
 
-# Labels and month names become part of every plan, so their tables have to be small.
-_MAX_ROWS = {EXTRA_LABELS.name: 10_000, MONTH_NAMES.name: 200}
+_TABLES = [table.name for table in (BILLS_ITEMS, OUTCOME_DAILY, RECORD_ITEMS)]
 
 
 def add_application(command: ArgumentParser) -> None:
     """Let ``command`` name the application's bill table."""
     command.add_argument("--application", required=True, help="a JDBC address or a Parquet path")
+    add_connections(command)
+
+
+def add_connections(command: ArgumentParser) -> None:
+    """Let ``command`` bound its load on each database."""
     command.add_argument("--connections", type=int, default=8, help="per database (default: 8)")
 
 
+def add_warehouse(command: ArgumentParser) -> None:
+    """Let ``command`` name the warehouse and say how its tables are stored."""
+    command.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
+    repeatable = partial(command.add_argument, action="append", default=[])
+    repeatable("--table-name", type=assignment, help="such as bills_items=purchases")
+    repeatable("--partition-by", help="a column, or its period, such as 'month(updated_at)'")
+    repeatable("--writer-option", type=assignment, help="such as compression=zstd")
+
+
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of ``NAME=VALUE``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def warehouse_layout(options: Namespace) -> Layout:
+    """The layout that the options of :func:`add_warehouse` describe."""
+    for name, _ in options.table_name:
+        if name not in _TABLES:
+            raise SystemExit(f"no table {name!r}; a warehouse has {', '.join(_TABLES)}")
+    return Layout(dict(options.table_name), options.partition_by, dict(options.writer_option))
+
+
 def add_item_rules(command: ArgumentParser) -> None:
     """Let ``command`` adjust how bills become items."""
     command.add_argument("--on-malformed", choices=list(OnMalformed), default=OnMalformed.DEFAULT)
@@ -38,18 +68,6 @@ def add_item_rules(command: ArgumentParser) -> None:
 def item_rules(spark: SparkSession, options: Namespace) -> ItemRules:
     """The standard rules, extended as the options of :func:`add_item_rules` say."""
     years = [(str(year), str(year - BUDDHIST_LEAD)) for year in options.buddhist_year]
-    months = [(name, str(n)) for name, n in _rows(spark, options.month_names, MONTH_NAMES)]
-    longest_first = sorted(months, key=lambda month: -len(month[0]))
-    return ItemRules(
-        [*STANDARD_RULES.date_replacements, *years, *longest_first],
-        {**STANDARD_RULES.expense_labels, **dict(_rows(spark, options.labels, EXTRA_LABELS))},
-        options.on_malformed,
-    )
-
-
-def _rows(spark: SparkSession, path: str | None, table: Table) -> list[tuple]:
-    most = _MAX_ROWS[table.name]
-    rows = read_parquet(spark, table.schema, path).dropna().take(most + 1) if path else []
-    if len(rows) > most:
-        raise SystemExit(f"{path} has more than {most} rows")
-    return rows
+    rules = read_item_rules(spark, options.labels, options.month_names)
+    replacements = [*rules.date_replacements, *years]
+    return replace(rules, date_replacements=replacements, on_malformed=options.on_malformed)

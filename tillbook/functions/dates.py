@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import ascii_digits
+
 # What the application writes in place of a date part that it could not read.
 UNSET_MARKERS = ("undefined", "null")
 
@@ -29,6 +31,9 @@ FIRST_BUDDHIST_YEAR = 2400
 
 _LEADING_ZEROS = r"(?<![0-9])0+"
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,4}\z"
+_YEAR_FIRST = r"\A([0-9]{4})-([^-]+)-([^-]+)\z"
+_DAY_FIRST = r"\A[0-9]{1,2}-[^-]+-(?:[0-9]{2}|[0-9]{4})\z"
+_MONTH_NUMBER = r"\A[0-9]{1,2}\z"
 
 
 def has_date_text(printed: Column) -> Column:
@@ -61,6 +66,28 @@ def bill_date(
     return day_month_year(gregorian_text(printed, replacements))
 
 
+def date_parts(printed: Column) -> Column:
+    """Day, month and year as an array of texts, or null if the printed date has no such parts.
+
+    This accepts Thai digits, slashes and spaces, the year first, and any word as the month.
+    """
+    hyphenated = F.regexp_replace(ascii_digits(F.trim(printed)), "[-/ ]+", "-")
+    day_first = F.regexp_replace(hyphenated, _YEAR_FIRST, "$3-$2-$1")
+    return F.split(F.regexp_substr(day_first, F.lit(_DAY_FIRST)), "-")
+
+
+def date_of_parts(parts: Column, named_month: Column) -> Column:
+    """The date that :func:`date_parts` spell in either era, or null if there is no such day.
+
+    ``named_month`` is the number of a month that is written as a word.
+    """
+    day, month, year = parts[0], parts[1], parts[2]
+    full_year = year.cast("int") + F.when(F.length(year) == 2, BUDDHIST_CENTURY).otherwise(0)
+    lead = F.when(full_year >= FIRST_BUDDHIST_YEAR, BUDDHIST_LEAD).otherwise(0)
+    month_number = F.when(month.rlike(_MONTH_NUMBER), month).otherwise(named_month.cast("string"))
+    return day_month_year(F.concat_ws("-", day, month_number, full_year - lead))
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     column = F.col(moment) if isinstance(moment, str) else moment

@@ -6,6 +6,8 @@ from types import MappingProxyType
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import looked_up
+
 UNTYPED = "none"
 
 # The application's Thai expense labels and the expense type of each.
@@ -30,6 +32,5 @@ EXPENSE_LABELS = MappingProxyType(
 
 
 def expense_type(label: Column, labels: Mapping[str, str] = EXPENSE_LABELS) -> Column:
-    """The type of an exactly matching label; ``none`` for any other label or for null."""
-    dictionary = F.create_map(*[F.lit(text) for entry in labels.items() for text in entry])
-    return F.coalesce(F.try_element_at(dictionary, label), F.lit(UNTYPED))
+    """The type of an exactly matching label, else ``none``. A null label is the empty one."""
+    return F.coalesce(looked_up(F.coalesce(label, F.lit("")), labels), F.lit(UNTYPED))

@@ -1,6 +1,7 @@
 """Reading and comparing free text."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def ascii_digits(text: Column) -> Column:
     return F.translate(text, THAI_DIGITS, "0123456789")
 
 
+def looked_up(text: Column, dictionary: Mapping[str, object]) -> Column:
+    """The value that a small ``dictionary`` has for exactly this text, or null."""
+    if not dictionary:
+        return F.lit(None)
+    entries = [F.lit(each) for entry in dictionary.items() for each in entry]
+    return F.try_element_at(F.create_map(*entries), text)
+
+
 def fingerprint(*values: Column | str) -> Column:
     """A 32-byte stand-in for ``values`` in equality tests, so long texts need not be shuffled.
 

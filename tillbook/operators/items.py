@@ -11,10 +11,17 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import DATE_REPLACEMENTS, bill_date, gregorian_text, has_date_text
+from tillbook.functions.dates import (
+    DATE_REPLACEMENTS,
+    bill_date,
+    date_of_parts,
+    date_parts,
+    gregorian_text,
+    has_date_text,
+)
 from tillbook.functions.expense_types import EXPENSE_LABELS, expense_type
 from tillbook.functions.money import or_zero
-from tillbook.functions.text import number
+from tillbook.functions.text import looked_up, number
 from tillbook.operators.parsing import with_json_array
 
 # Every field is read as text, because the application writes numbers with and without quotes.
@@ -41,11 +48,15 @@ class OnMalformed(StrEnum):
 
 @dataclass(frozen=True)
 class ItemRules:
-    """The adjustable parts of the item step."""
+    """The adjustable parts of the item step.
+
+    With ``month_numbers``, by month name, dates are read tolerantly and need no replacements.
+    """
 
     date_replacements: Sequence[tuple[str, str]] = DATE_REPLACEMENTS
     expense_labels: Mapping[str, str] = EXPENSE_LABELS
     on_malformed: OnMalformed = OnMalformed.DEFAULT
+    month_numbers: Mapping[str, int] | None = None
 
 
 STANDARD_RULES = ItemRules()
@@ -133,6 +144,18 @@ def with_date_text(bills: DataFrame) -> DataFrame:
     return bills.where(has_date_text(F.col("date")))
 
 
+def with_calendar_date(
+    bills: DataFrame, rules: ItemRules = STANDARD_RULES, name: str = "date"
+) -> DataFrame:
+    """Set column ``name`` to the day that the printed date means, or null if it is unreadable."""
+    printed = F.col("date")
+    if rules.month_numbers is None:
+        return bills.withColumn(name, bill_date(printed, rules.date_replacements))
+    parts = F.col(name)
+    day = date_of_parts(parts, looked_up(parts[1], rules.month_numbers))
+    return bills.withColumn(name, date_parts(printed)).withColumn(name, day)
+
+
 def bill_items(
     bills: DataFrame, carry: Sequence[str] = (), rules: ItemRules = STANDARD_RULES
 ) -> DataFrame:
@@ -140,19 +163,22 @@ def bill_items(
 
     An unreadable date becomes null, and a bill without a store is filed under store 0.
     """
-    headers = {
-        "date": bill_date(F.col("date"), rules.date_replacements),
-        "store_id": or_zero("store_id"),
-    }
-    return _item_rows(with_date_text(bills).withColumns(headers), carry, rules)
+    dated = with_calendar_date(with_date_text(bills), rules)
+    return _item_rows(dated.withColumn("store_id", or_zero("store_id")), carry, rules)
 
 
 def record_items(
     bills: DataFrame, carry: Sequence[str] = (), rules: ItemRules = STANDARD_RULES
 ) -> DataFrame:
-    """Like :func:`bill_items`, but the date stays text and a missing store stays null."""
-    date_text = gregorian_text(F.col("date"), rules.date_replacements)
-    return _item_rows(with_date_text(bills).withColumn("date", date_text), carry, rules)
+    """Like :func:`bill_items`, but the date stays text and a missing store stays null.
+
+    A date that is read tolerantly is written as in ``5-9-2021``.
+    """
+    kept, date_text = with_date_text(bills), gregorian_text(F.col("date"), rules.date_replacements)
+    if rules.month_numbers is not None:
+        kept = with_calendar_date(kept, rules, "day")
+        date_text = F.coalesce(F.date_format("day", "d-M-y"), date_text)
+    return _item_rows(kept.withColumn("date", date_text), carry, rules)
 
 
 def _item_rows(bills: DataFrame, carry: Sequence[str], rules: ItemRules) -> DataFrame:

@@ -4,22 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import (
-    BUDDHIST_CENTURY,
-    BUDDHIST_LEAD,
-    FIRST_BUDDHIST_YEAR,
     bill_date,
+    date_of_parts,
+    date_parts,
     day_month_year,
     gregorian_text,
 )
-from tillbook.functions.text import ascii_digits
 from tillbook.operators.items import with_date_text
 from tillbook.schemas import BILLS, MONTH_NAMES
 from tillbook.sources.tables import read_table
 
-_YEAR_FIRST = r"\A([0-9]{4})-([^-]+)-([^-]+)\z"
-_DAY_FIRST = r"\A[0-9]{1,2}-[^-]+-(?:[0-9]{2}|[0-9]{4})\z"
-_MONTH_NUMBER = r"\A[0-9]{1,2}\z"
-
 
 def cleaned_dates(bills: DataFrame) -> DataFrame:
     """For each bill that loads keep: its translated date text and its date, if that is readable."""
@@ -34,21 +28,10 @@ def repaired_dates(bills: DataFrame, month_names: DataFrame) -> DataFrame:
     This accepts Thai digits, slashes and spaces, the year first, any month in ``month_names``
     and any Buddhist year.
     """
-    hyphenated = F.regexp_replace(ascii_digits(F.trim("date")), "[-/ ]+", "-")
-    day_first = F.regexp_replace(hyphenated, _YEAR_FIRST, "$3-$2-$1")
-    day, month, year = (F.split_part("text", F.lit("-"), F.lit(place)) for place in (1, 2, 3))
-    century = F.when(F.length(year) == 2, BUDDHIST_CENTURY).otherwise(0)
-    parts = bills.withColumn("text", F.regexp_extract(day_first, _DAY_FIRST, 0)).select(
-        "id",
-        bill_date(F.col("date")).alias("loaded_date"),
-        day.alias("day"),
-        month.alias("month_name"),
-        F.when(year != "", year.cast("int") + century).alias("year"),
+    printed, parts = F.col("date"), F.col("parts")
+    read = bills.select(
+        "id", bill_date(printed).alias("loaded_date"), date_parts(printed).alias("parts")
     )
-    lead = F.when(F.col("year") >= FIRST_BUDDHIST_YEAR, BUDDHIST_LEAD).otherwise(0)
-    written_month, listed_month = F.col("month_name"), F.col("month_number").cast("string")
-    month_number = F.when(written_month.rlike(_MONTH_NUMBER), written_month).otherwise(listed_month)
-    numeric = F.concat_ws("-", "day", month_number, F.col("year") - lead)
     repaired = F.col("repaired_date")
     status = (
         F.when(repaired.isNull(), "unreadable")
@@ -56,8 +39,8 @@ def repaired_dates(bills: DataFrame, month_names: DataFrame) -> DataFrame:
         .otherwise("repaired")
     )
     return (
-        parts.join(month_names, "month_name", "left")
-        .withColumn("repaired_date", day_month_year(numeric))
+        read.join(month_names, parts[1] == F.col("month_name"), "left")
+        .withColumn("repaired_date", date_of_parts(parts, F.col("month_number")))
         .select("id", repaired, status.alias("status"))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tillbook.sources.application import Application, DatabaseApplication, FrameApplication
 from tillbook.sources.database import JDBC_CLASSES, Database
+from tillbook.sources.layout import STANDARD_LAYOUT, Layout
 from tillbook.sources.tables import read_evolving
 from tillbook.sources.warehouse import (
     CatalogWarehouse,
@@ -34,14 +35,22 @@ def open_application(spark: SparkSession, location: str, connections: int) -> Ap
 
 
 def open_warehouse(
-    spark: SparkSession, location: str, connections: int, role: str = "warehouse"
+    spark: SparkSession,
+    location: str,
+    connections: int,
+    role: str = "warehouse",
+    layout: Layout = STANDARD_LAYOUT,
 ) -> Warehouse:
-    """The warehouse at a JDBC address, in a catalog namespace or in a folder."""
+    """The warehouse at a JDBC address, in a catalog namespace or in a folder.
+
+    The partitions and options that a catalog address names add to those of ``layout``.
+    """
     if location.startswith("jdbc:"):
-        return DatabaseWarehouse(open_database(spark, location, role, connections))
+        return DatabaseWarehouse(open_database(spark, location, role, connections), layout)
     if location.startswith("catalog:"):
         address, _, query = location.partition("?")
         names, options = address.split(":")[1:], dict(parse_qsl(query))
-        columns = options.pop("partition_by", "").split(",")
-        return CatalogWarehouse(spark, *names, options=options, partition_by=columns)
-    return FolderWarehouse(spark, location)
+        terms = [*layout.partition_by, *filter(None, options.pop("partition_by", "").split(","))]
+        layout = Layout(layout.table_names, terms, {**layout.options, **options})
+        return CatalogWarehouse(spark, *names, layout=layout)
+    return FolderWarehouse(spark, location, layout=layout)
