@@ -5,7 +5,7 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 import tillbook
-from tillbook.cli import jobs, loads, upkeep
+from tillbook.cli import exports, jobs, loads, upkeep
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(action=action)
         return command
 
-    for group in (loads, upkeep, jobs):
+    for group in (loads, upkeep, exports, jobs):
         group.add_commands(add_command)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
