@@ -16,7 +16,9 @@ from tillbook.plans import (
     expense_etl,
     item_upkeep,
     landing,
+    mart,
     outcome_upkeep,
+    rebuild,
     record_items_etl,
     stages,
 )
@@ -32,7 +34,7 @@ from tillbook.quality import (
     validation,
 )
 from tillbook.quality import duckdb_sql as quality_sql
-from tillbook.reports import bookkeeping, charges, prices, purchasing, recurring, spend
+from tillbook.reports import bookkeeping, charges, journal, prices, purchasing, recurring, spend
 from tillbook.reports import duckdb_sql as reports_sql
 from tillbook.streaming import arrivals, items, outcome, uploads
 from tillbook.streaming import duckdb_sql as streaming_sql
@@ -60,6 +62,10 @@ SQL_OF = {
     catch_up.missed_bills_catch_up: plans_sql.MISSED_ITEMS_SQL,
     outcome_upkeep.outcome_daily_merge: plans_sql.MERGED_OUTCOME_SQL,
     outcome_upkeep.outcome_backfill: plans_sql.BACKFILLED_OUTCOME_SQL,
+    expense_etl.expense_etl_configured_run: plans_sql.CONFIGURED_OUTCOME_SQL,
+    rebuild.warehouse_rebuild_from_landing: plans_sql.REBUILT_OUTCOME_SQL,
+    mart.expense_star_schema_load: plans_sql.DESCRIBED_FACTS_SQL,
+    journal.accounting_journal_export: reports_sql.JOURNAL_POSTINGS_SQL,
     dates.bill_dates_clean: quality_sql.CLEANED_DATES_SQL,
     dates.bill_dates_repair: quality_sql.REPAIRED_DATES_SQL,
     labels.expense_type_lookup: quality_sql.LABEL_USAGE_SQL,
@@ -113,6 +119,7 @@ SQL_OF = {
 JOBS_THAT_SPLIT_HOT_GROUPS = [
     landing.bill_version_history,
     landing.bill_item_changes,
+    mart.expense_star_schema_load,
     load_audits.load_run_audit,
     corrections.item_decimal_slips,
     sampling.audit_sample,
@@ -126,6 +133,8 @@ JOBS_THAT_COMPARE_TIMES = [
     expense_etl.expense_etl_run,
     stages.warehouse_high_water_mark,
     landing.landing_schema_merge,
+    rebuild.warehouse_rebuild_from_landing,
+    journal.accounting_journal_export,
     dates.bill_dates_clean,
     load_audits.outcome_restatements,
     bookkeeping.bill_entry_delay,

@@ -46,6 +46,23 @@ BILL_DATE = f"""CASE
     WHEN regexp_full_match({DATE_TEXT}, '0*[0-9]{{1,2}}-0*[0-9]{{1,2}}-0*[0-9]{{1,4}}')
     THEN {date_of(*_DATE_PARTS)} END"""
 
+REPAIRED_DATES = f"""(
+    WITH pieces AS (
+        SELECT id,
+            regexp_split_to_array(translate(trim(date, ' '), '๐๑๒๓๔๕๖๗๘๙', '0123456789'), '[-/ ]+')
+                AS written,
+            if(regexp_full_match(written[1], '[0-9]{{4}}'), list_reverse(written), written) AS p
+        FROM bills),
+    numbers AS (
+        SELECT id,
+            CASE WHEN len(p) = 3 AND regexp_full_match(p[1], '[0-9][0-9]?') THEN p[1]::INT END AS d,
+            CASE WHEN regexp_full_match(p[2], '[0-9][0-9]?') THEN p[2]::INT
+                 ELSE month_number END AS m,
+            CASE WHEN regexp_full_match(p[3], '[0-9]{{4}}') THEN p[3]::INT
+                 WHEN regexp_full_match(p[3], '[0-9]{{2}}') THEN p[3]::INT + 2500 END AS y
+        FROM pieces LEFT JOIN month_names ON month_name = p[2])
+    SELECT id, {date_of("if(y >= 2400, y - 543, y)", "m", "d")} AS repaired_date FROM numbers)"""
+
 # The application's Thai expense labels by expense type.
 EXPENSE_TYPE = """CASE
     WHEN label IN ('วัตถุดิบ', 'วัตถุดิบทางตรง', 'วัตถุดิบทางอ้อม', 'ทางตรง', 'ทางอ้อม') THEN 'inventory'

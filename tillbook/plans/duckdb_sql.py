@@ -11,6 +11,7 @@ from tillbook.operators.duckdb_sql import (
     LANDED_VERSIONS,
     MARK,
     NEWEST_LANDED,
+    REPAIRED_DATES,
     TYPE_SUMS,
     items_of,
     lines_of,
@@ -39,6 +40,34 @@ DAILY_OUTCOME_SQL = outcome_of("bills_items")
 
 INCREMENTAL_OUTCOME_SQL = outcome_of(items_of(CHANGED_BILLS))
 
+CONFIGURED_OUTCOME_SQL = outcome_of(
+    f"""(SELECT i.* REPLACE (repaired_date AS date, coalesce(e.type, i.type) AS type)
+         FROM {items_of(CHANGED_BILLS)} i JOIN {REPAIRED_DATES} USING (id)
+         LEFT JOIN extra_labels e ON e.label = coalesce(i.label, ''))"""
+)
+
+_LAST_KNOWN_STATES = f"""(
+    SELECT * FROM (SELECT *, 1 AS layout FROM bills_extracted
+                   UNION ALL SELECT *, 2 FROM {_LEGACY_BILLS})
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updated_at DESC, extract_timestamp DESC, layout,
+            items DESC, date DESC, store_id DESC, total_price DESC) = 1)"""
+
+REBUILT_OUTCOME_SQL = outcome_of(items_of(_LAST_KNOWN_STATES))
+
+DESCRIBED_FACTS_SQL = """
+    WITH batches AS (
+        SELECT *, if(transform_timestamp < '2021-01-01', 1, 2) AS batch FROM bills_items),
+    met AS (
+        SELECT *, min(batch) OVER (PARTITION BY issuer) AS issuer_batch,
+            min(batch) OVER (PARTITION BY name, unit) AS product_batch
+        FROM batches)
+    SELECT batch, bill_id, store_id, date,
+        dense_rank() OVER (ORDER BY issuer_batch, issuer NULLS FIRST) AS issuer_key, issuer,
+        dense_rank() OVER (ORDER BY product_batch, name NULLS FIRST, unit) AS product_key,
+        name, unit, type, amount, price, total, updated_at
+    FROM met"""
+
 _FULL_LOAD = f"(SELECT * FROM {ELIGIBLE_BILLS} WHERE updated_at > TIMESTAMP '0001-01-01')"
 
 FULL_LOAD_OUTCOME_SQL = outcome_of(items_of(_FULL_LOAD))

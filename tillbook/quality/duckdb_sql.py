@@ -15,7 +15,7 @@ from tillbook.operators.duckdb_sql import (
     ITEM_OBJECTS,
     ITEMS_JSON,
     LOAD_RANK,
-    date_of,
+    REPAIRED_DATES,
     items_of,
     lines_of,
     number_of,
@@ -28,24 +28,10 @@ CLEANED_DATES_SQL = f"""
     FROM (SELECT * FROM bills WHERE {HAS_DATE_TEXT})"""
 
 REPAIRED_DATES_SQL = f"""
-    WITH pieces AS (
-        SELECT id, {BILL_DATE} AS loaded_date,
-            regexp_split_to_array(translate(trim(date, ' '), '๐๑๒๓๔๕๖๗๘๙', '0123456789'), '[-/ ]+')
-                AS written,
-            if(regexp_full_match(written[1], '[0-9]{{4}}'), list_reverse(written), written) AS p
-        FROM bills),
-    numbers AS (
-        SELECT id, loaded_date,
-            CASE WHEN len(p) = 3 AND regexp_full_match(p[1], '[0-9][0-9]?') THEN p[1]::INT END AS d,
-            CASE WHEN regexp_full_match(p[2], '[0-9][0-9]?') THEN p[2]::INT
-                 ELSE month_number END AS m,
-            CASE WHEN regexp_full_match(p[3], '[0-9]{{4}}') THEN p[3]::INT
-                 WHEN regexp_full_match(p[3], '[0-9]{{2}}') THEN p[3]::INT + 2500 END AS y
-        FROM pieces LEFT JOIN month_names ON month_name = p[2])
-    SELECT id, {date_of("if(y >= 2400, y - 543, y)", "m", "d")} AS repaired_date,
+    SELECT id, repaired_date,
         CASE WHEN repaired_date IS NULL THEN 'unreadable'
-             WHEN repaired_date = loaded_date THEN 'same' ELSE 'repaired' END AS status
-    FROM numbers"""
+             WHEN repaired_date = {BILL_DATE} THEN 'same' ELSE 'repaired' END AS status
+    FROM bills JOIN {REPAIRED_DATES} USING (id)"""
 
 LABEL_USAGE_SQL = f"""
     SELECT label, {EXPENSE_TYPE} AS type, count(*) AS item_rows

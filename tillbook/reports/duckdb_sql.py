@@ -6,6 +6,7 @@ from tillbook.operators.duckdb_sql import (
     CURRENT_ITEMS,
     ELIGIBLE_BILLS,
     IS_COUNTED,
+    REPAIRED_DATES,
     TYPE_SUMS,
     lines_of,
 )
@@ -248,3 +249,20 @@ CHAINED_PRICE_INDEX_SQL = f"""
     SELECT *, if(month >= base_month,
         product(if(is_thin, 1, change)) OVER (PARTITION BY type ORDER BY month), NULL) price_index
     FROM links LEFT JOIN bases USING (type)"""
+
+JOURNAL_POSTINGS_SQL = f"""
+    WITH charged AS (SELECT * FROM {ELIGIBLE_BILLS} WHERE items IS DISTINCT FROM '[]'),
+    accounts AS (
+        SELECT id, type AS account, round(sum(total ORDER BY line_no), 2) AS amount
+        FROM {lines_of(ELIGIBLE_BILLS)} GROUP BY ALL
+        UNION ALL SELECT id, 'service', round(service_price, 2) FROM charged
+        UNION ALL SELECT id, 'transport', round(transport_price, 2) FROM charged
+        UNION ALL SELECT id, 'vat', round(vat_price, 2) FROM charged
+        UNION ALL SELECT id, 'discount', round(-discount_price, 2) FROM charged
+        UNION ALL SELECT id, 'paid', round(-total_price, 2) FROM {ELIGIBLE_BILLS}),
+    balanced AS (
+        SELECT * FROM accounts
+        UNION ALL SELECT id, 'difference', round(-sum(amount), 2) FROM accounts GROUP BY id)
+    SELECT id AS bill_id, account, coalesce(store_id, 0) AS store_id, repaired_date AS date,
+        coalesce(issuer, '') AS issuer, amount
+    FROM balanced JOIN bills USING (id) JOIN {REPAIRED_DATES} USING (id) WHERE amount <> 0"""
