@@ -48,6 +48,16 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
             assert first <= last and first - slack <= fraction * len(totals) <= last + slack
 
 
+def test_quantiles_hold_over_many_tasks_and_far_more_rows_than_a_sketch_keeps(spark):
+    rows = 5_000_000
+    items = spark.range(0, rows, 1, 300).selectExpr("'rent' AS type", "double(id + 1) AS total")
+    unpriced = spark.sql("SELECT 'none', double(NULL)")
+    estimated = estimates.spend_quantiles(items.union(unpriced))
+    without_totals, (_, item_rows, *found) = tuples(estimated)
+    assert without_totals == ("none", 1, None, None, None) and item_rows == rows
+    assert found == pytest.approx([0.5 * rows, 0.9 * rows, 0.99 * rows], abs=rows / 1000)
+
+
 def test_frequent_names_are_all_reported_and_rare_ones_are_not(spark, data_dir):
     counts = "SELECT name, count(*) FROM bills_items WHERE name <> '' GROUP BY name"
     exact = dict(query(data_dir, counts))

@@ -12,22 +12,21 @@ from tillbook.sources.folders import publish
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import read_table
 
-# Spark cannot merge quantile sketches in steps: one task merges those of all scan tasks. A larger
-# table is therefore read by this many longer tasks, which needs no shuffle.
-_MAX_SCAN_TASKS = 20_000
-
 # What is counted, and in which column.
 _DISTINCT_COUNTS = {"bills": "bill_id", "issuers": "issuer", "names": "name"}
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most the number of rows divided by this.
-_QUANTILE_ACCURACY = 10_000
+# With KLL sketches of this size a quantile's rank is off by under 0.02% of the rows, 99 times in
+# 100. The sketches draw lots, so estimates for more rows than this vary a little between runs.
+_QUANTILE_SKETCH_SIZE = 2**14
 _SPEND_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With this many counters a name's count is off by less than 0.05% of all rows.
 _NAME_COUNTERS = 6_000
+
+# Sketches are merged into this many first, so that no task merges those of all scan tasks.
 _MERGE_GROUPS = 256
 
 
@@ -59,13 +58,22 @@ def activity_estimates(sketches: DataFrame) -> DataFrame:
 
 def spend_quantiles(items: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the item totals of each expense type."""
-    estimates = F.percentile_approx("total", list(_SPEND_QUANTILES.values()), _QUANTILE_ACCURACY)
-    types = items.coalesce(_MAX_SCAN_TASKS).groupBy("type")
-    return types.agg(
+    partial = items.groupBy("type", F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("item_rows"),
-        *[estimates[position].alias(name) for position, name in enumerate(_SPEND_QUANTILES)],
+        F.kll_sketch_agg_double("total", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = partial.groupBy("type").agg(
+        F.sum("item_rows").alias("item_rows"),
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
 
+    def estimate(fraction: float) -> Column:
+        has_totals = F.kll_sketch_get_n_double("sketch") > 0
+        return F.when(has_totals, F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)))
+
+    estimates = [estimate(fraction).alias(name) for name, fraction in _SPEND_QUANTILES.items()]
+    return merged.select("type", "item_rows", *estimates)
+
 
 def frequent_names(items: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The names estimated to hold at least ``min_share`` of all named items.
