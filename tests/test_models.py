@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, query
 from tests.rows import ITEM_ROW, at, bill, frame, item, tuples, write_tables
 from tillbook.models.forecast import forecast_month, store_spend_forecast
 from tillbook.models.issuer_inference import infer_issuers, unknown_issuer_inference
-from tillbook.models.segments import segment_stores, store_segments
+from tillbook.models.segments import segment_stores, store_profiles, store_segments
 from tillbook.models.suspicion import SIGNAL_WEIGHTS, suspicion_scores, suspicious_bill_scores
 from tillbook.models.type_classifier import expense_type_classifier
 from tillbook.operators.duckdb_sql import COUNTED_ITEMS, CURRENT_ITEMS, ELIGIBLE_BILLS
@@ -214,6 +214,13 @@ def test_stores_with_equal_mixes_share_a_segment(spark):
     assert len({segment for _, segment in segments}) == 3
 
 
+def test_more_types_than_a_profile_may_have_are_refused(spark):
+    items = frame(spark, ITEM_ROW, [item(1, type="rent", total=30.0), item(2, type="none")])
+    assert tuples(store_profiles(items, max_types=2)) == [(1, 40.0, [0.25, 0.75])]
+    with pytest.raises(ValueError, match="more than 1 expense types"):
+        store_profiles(items, max_types=1)
+
+
 def test_every_eligible_odd_bill_gets_a_score(spark, odd_dir):
     scores = tuples(suspicious_bill_scores(spark, odd_dir), "id", "score", *SIGNAL_WEIGHTS)
     eligible = query(odd_dir, f"SELECT id FROM {ELIGIBLE_BILLS} ORDER BY id")

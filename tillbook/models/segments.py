@@ -20,9 +20,18 @@ Centre = list[float]
 _SHARE_DECIMALS = 12
 
 
-def store_profiles(items: DataFrame) -> DataFrame:
-    """Each store's positive ``spend`` and its ``profile``: the share of every type that occurs."""
-    by_type = counted_items(items).where("total > 0").groupBy("store_id").pivot("type").sum("total")
+def store_profiles(items: DataFrame, max_types: int = 10_000) -> DataFrame:
+    """Each store's positive ``spend`` and its ``profile``: the share of every type that occurs.
+
+    The items are read once. Only the names of the types are collected; more than ``max_types`` of
+    them are an error.
+    """
+    spent = counted_items(items).where("total > 0").groupBy("store_id", "type")
+    sums = materialize(spent.agg(F.sum("total").alias("total")))
+    names = [row.type for row in sums.select("type").distinct().sort("type").take(max_types + 1)]
+    if len(names) > max_types:
+        raise ValueError(f"the items have more than {max_types} expense types")
+    by_type = sums.groupBy("store_id").pivot("type", names).sum("total")
     types = [f"type_{position}" for position in range(len(by_type.columns) - 1)]
     spend = sum((F.col(name) for name in types), start=F.lit(0.0))
     profile = F.array(*[F.round(F.col(name) / spend, _SHARE_DECIMALS) for name in types])
