@@ -85,6 +85,7 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, monkeypatch):
     *parts, other = sorted(format_conversations(turns, part_chars=5000).collect())
     assert [turn for part in parts for turn in turns_of(part.formatted)] == [r[2:] for r in rows]
     assert max(len(part.formatted) for part in parts) < 5000 and other.n_turns == 1
+    assert [part.is_last for part in parts] == [False] * (len(parts) - 1) + [True] and other.is_last
 
 
 def test_no_rows_give_no_conversations(spark):

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.chat_template import INSTRUCT, ChatTemplate, Turn
 from tillbook.llm.tasks import prepare_workers, text_or_empty
-from tillbook.operators.ordered import Groups, over_groups, sum_before
+from tillbook.operators.ordered import Groups, over_groups, sum_before, sum_of_group
 
 PART_CHARS = 2**20
 
@@ -21,6 +21,7 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_last": pa.bool_(),
         "n_turns": pa.int64(),
         "formatted": pa.string(),
         "loss_mask": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -41,7 +42,8 @@ def format_conversations(
     back exactly the source turns, whatever control strings they contain.
 
     A conversation of more than about ``part_chars`` comes as several rows in the order of
-    ``part``, each with whole turns, so that no task has to hold all of it.
+    ``part``, each with whole turns, so that no task has to hold all of it. ``is_last`` marks the
+    final one, so a reader can tell a whole conversation from its row alone.
 
     A null role or text is empty, null ids form one conversation, and null turn numbers come last.
     Rows with the same turn number all stay, ordered by role and text. Other columns are ignored,
@@ -58,10 +60,12 @@ def format_conversations(
     weight = F.length("role") + F.length("text") + _TURN_CHARS
 
     def gather(some: DataFrame, groups: Groups) -> DataFrame:
-        placed = groups.with_running(some, order, offset=sum_before(weight))
+        running = {"offset": sum_before(weight), "total": sum_of_group(weight)}
+        placed = groups.with_running(some, order, **running)
         in_order = F.sort_array(F.collect_list(F.struct("offset", "role", "text")))
         part = F.expr(f"offset DIV {part_chars:d}").alias("part")
-        return placed.groupBy("conversation", part).agg(in_order.alias("turns"))
+        is_last = F.max(F.col("offset") + weight == F.col("total")).alias("is_last")
+        return placed.groupBy("conversation", part).agg(is_last, in_order.alias("turns"))
 
     def rendered(row: dict) -> dict:
         text, parsed = template.render([Turn(each["role"], each["text"]) for each in row["turns"]])
@@ -75,5 +79,5 @@ def format_conversations(
                 yield pa.RecordBatch.from_pylist([rendered(row) for row in some], _FORMATTED)
 
     parts = over_groups(rows, ["conversation"], gather)
-    named = parts.select(F.col("conversation.id").alias("conv_id"), "part", "turns")
+    named = parts.select(F.col("conversation.id").alias("conv_id"), "part", "is_last", "turns")
     return named.mapInArrow(render, from_arrow_schema(_FORMATTED))
