@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import join_per_key
+from tillbook.sources.scratch import materialize
 
 # Two of the sixteen digits with which a digest can start.
 _SECTION_ENDS_BELOW = "2"
@@ -80,7 +81,11 @@ def new_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
         digests = known.select("doc_id", "digest").distinct()
         return join_per_key(nodes, digests, ["doc_id", "digest"], "left_anti")
 
-    known, nodes = (side.select("doc_id", "tree.*") for side in (old, new))
+    key = F.struct("doc_id").alias("key")
+    known, nodes = (side.select(key, "doc_id", "tree.*") for side in (old, new))
+    # Stored so that Spark knows how few they are before it decides to shuffle all trees.
+    edited = materialize(changed(nodes, known).select("key").distinct())
+    known, nodes = (join_per_key(side, edited, ["key"], "left_semi") for side in (known, nodes))
     for children in ("sections", "paragraphs"):
         nodes = changed(nodes, known).select("doc_id", F.inline(children))
         known = known.select("doc_id", F.inline(children))
