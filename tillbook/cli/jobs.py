@@ -102,9 +102,11 @@ def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
 
 
 def _list(_: Namespace) -> None:
-    for name, job in table_jobs().items():
+    jobs = table_jobs()
+    width = max(map(len, jobs))
+    for name, job in jobs.items():
         defaults = "".join(f" [{key}={value}]" for key, value in _defaults(job).items())
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}{defaults}")
+        print(f"{name:{width}} {inspect.getdoc(job).splitlines()[0]}{defaults}")
 
 
 def _run(options: Namespace) -> None:
