@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.texts import bag, documents, frame, odd_documents, prose, stored
+from tillbook.llm.arrays import split_chunks
 from tillbook.llm.language.identify import document_languages, fit_languages, with_language
-from tillbook.llm.language.lattice import Lattice, Vocabulary
+from tillbook.llm.language.lattice import PART_BYTES, Lattice, Vocabulary
 
 LABELLED = "lang string, text string"
 
@@ -50,6 +51,23 @@ def test_likelihoods_and_expected_counts_equal_those_of_all_segmentations():
     assert lattice.expected_counts(log_p[:, 0].copy(), weights) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("letters", ["กาโลมีเนรู", "的一是不了人", "abé,thing"])
+def test_a_text_without_spaces_has_the_same_likelihood_in_parts(pieces, letters):
+    random, vocabulary = np.random.default_rng(0), Vocabulary(pieces.text_pieces())
+    log_p = np.log(random.random(len(vocabulary.pieces)))
+    text = pa.array(["".join(random.choice(list(letters), 1500))])
+    whole, parts = split_chunks(text), split_chunks(text, vocabulary.cut_long_chunks)
+    assert max(map(len, parts.distinct.to_pylist())) < 2 * PART_BYTES
+    (expected,) = Lattice(whole.distinct, vocabulary).log_likelihoods(log_p)
+    found = Lattice(parts.distinct, vocabulary).log_likelihoods(log_p)[parts.codes].sum()
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_run_without_a_seam_is_cut_into_equal_parts():
+    parts = split_chunks(pa.array(["a" + "b" * 600]), VOCABULARY.cut_long_chunks)
+    assert [*map(len, parts.distinct.take(parts.codes).to_pylist())] == [240, 240, 122]
+
+
 def test_short_unseen_texts_are_named_in_any_case(spark, model):
     rows = [(lang, prose(seed, 5, SYLLABLES[lang])) for lang in SYLLABLES for seed in range(9, 60)]
     rows += [(lang, text.upper()) for lang, text in rows]

@@ -4,6 +4,7 @@ Items that belong to several texts lie in one flat array. ``bounds`` then says w
 those of text ``i`` are ``items[bounds[i]:bounds[i + 1]]``.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -124,10 +125,12 @@ def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(starts, hash_ranges(data, starts, ends), np.searchsorted(starts, bounds))
 
 
-def split_chunks(texts: pa.StringArray, max_bytes: int | None = None) -> Chunks:
+def split_chunks(
+    texts: pa.StringArray, refine: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> Chunks:
     """Put a space before each text that is not empty, and cut before every run of spaces.
 
-    With ``max_bytes``, a longer chunk is cut further into parts of that size.
+    ``refine`` is given the bytes and these cuts, and returns the cuts with any that it adds.
     """
     marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
     data, bounds = bytes_of(marked)
@@ -136,9 +139,7 @@ def split_chunks(texts: pa.StringArray, max_bytes: int | None = None) -> Chunks:
     is_cut[1:-1] = space[1:] & ~space[:-1]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    if max_bytes:
-        for long in np.flatnonzero(np.diff(cuts) > max_bytes):
-            is_cut[cuts[long] : cuts[long + 1] : max_bytes] = True
-        cuts = np.flatnonzero(is_cut)
+    if refine:
+        cuts = refine(data, cuts)
     encoded = binary_array(data, cuts).dictionary_encode()
     return Chunks(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))

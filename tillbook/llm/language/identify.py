@@ -7,7 +7,7 @@ words, so that sum is a product over words, and each distinct word is worked out
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,6 @@ from tillbook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# A run of more bytes without white space is read in parts of this size, all of which count.
-MAX_WORD_BYTES = 240
-
 _SLICE_BYTES = 2**23
 _LATTICE_CELLS = 2**20
 
@@ -62,7 +59,8 @@ def fit_languages(
 
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     texts = labelled.select(number.alias("language"), text_or_empty("text").alias("text"))
-    counted = texts.mapInArrow(_count_words, "language long, word binary, count long")
+    count_words = partial(_count_words, pieces=pieces)
+    counted = texts.mapInArrow(count_words, "language long, word binary, count long")
     words = materialize(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
 
     n_pieces = len(_vocabulary(pieces).pieces)
@@ -111,11 +109,11 @@ def _vocabulary(pieces: PieceModel) -> Vocabulary:
     return Vocabulary(piece for piece in pieces.text_pieces() if piece == piece.lower())
 
 
-def _words(texts: pa.StringArray) -> Chunks:
+def _words(texts: pa.StringArray, vocabulary: Vocabulary) -> Chunks:
     """The marked words of the texts in lower case, with all white space read as spaces."""
     data, bounds = bytes_of(pc.utf8_lower(texts))
     spaced = np.where(is_space(data), np.uint8(0x20), data)
-    return split_chunks(binary_array(spaced, bounds).view(pa.string()), MAX_WORD_BYTES)
+    return split_chunks(binary_array(spaced, bounds).view(pa.string()), vocabulary.cut_long_chunks)
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -124,10 +122,10 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Re
             yield language, batch.filter(pc.equal(batch["language"], language))
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch], pieces: PieceModel) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
         for part in slices(batch["text"], _SLICE_BYTES):
-            words = _words(batch["text"][part].cast(pa.string()))
+            words = _words(batch["text"][part].cast(pa.string()), _vocabulary(pieces))
             counts = np.bincount(words.codes)
             yield pa.record_batch(
                 [np.full(len(counts), language), words.distinct, counts],
@@ -146,8 +144,8 @@ def _expected_counts(words: DataFrame, pieces: PieceModel, log_p: np.ndarray) ->
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "count": counts.flat[used]})
 
-    partial = words.mapInArrow(expect, "cell long, count double")
-    cells, totals = partial.groupBy("cell").sum("count").toArrow().columns
+    per_task = words.mapInArrow(expect, "cell long, count double")
+    cells, totals = per_task.groupBy("cell").sum("count").toArrow().columns
     counts = np.zeros_like(log_p)
     counts.flat[cells.to_numpy()] = totals.to_numpy()
     return counts
@@ -155,7 +153,8 @@ def _expected_counts(words: DataFrame, pieces: PieceModel, log_p: np.ndarray) ->
 
 def _log_likelihoods(texts: pa.StringArray, model: LanguageModel) -> np.ndarray:
     """A row per text and a column per language. Languages go eight at a time to bound memory."""
-    words, vocabulary, columns = _words(texts), _vocabulary(model.pieces), []
+    vocabulary = _vocabulary(model.pieces)
+    words, columns = _words(texts, vocabulary), []
     for first in range(0, len(model.languages), 8):
         log_p = np.ascontiguousarray(model.log_p[:, first : first + 8])
         per_word = np.empty((log_p.shape[1], len(words.distinct)))

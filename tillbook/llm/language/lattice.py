@@ -10,6 +10,9 @@ from tillbook.llm.arrays import bytes_of
 
 _DEAD_END, _ROOT = 0, 1
 
+# A lattice takes one step per byte of its longest chunk, so longer chunks are read in parts.
+PART_BYTES = 240
+
 
 class Vocabulary:
     """Pieces as UTF-8 in a trie. Every single byte is a piece too, so any text can be spelled."""
@@ -26,6 +29,26 @@ class Vocabulary:
                 self.children[nodes[prefix[:-1]], prefix[-1]] = node
         self.piece_at = np.full(len(nodes) + 1, -1, np.int32)
         self.piece_at[[nodes[piece] for piece in self.pieces]] = range(len(self.pieces))
+        self._adjacent = np.zeros((256, 256), bool)
+        for prefix in nodes:
+            if len(prefix) > 1:
+                self._adjacent[prefix[-2], prefix[-1]] = True
+
+    def cut_long_chunks(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Add to the ``cuts`` of ``data`` one in every ``PART_BYTES`` of a longer chunk.
+
+        It goes to the last seam there: a place between two bytes that no piece has in a row. Every
+        segmentation breaks at a seam, so the parts' likelihoods multiply to exactly the chunk's.
+        Only a stretch without any seam is cut at its end, where no piece can then reach across.
+        """
+        added = []
+        for long in np.flatnonzero(np.diff(cuts) > PART_BYTES):
+            chunk = data[cuts[long] : cuts[long + 1]]
+            seams = np.flatnonzero(np.append(True, ~self._adjacent[chunk[:-1], chunk[1:]]))
+            ends = np.arange(PART_BYTES, len(chunk), PART_BYTES)
+            last = seams[np.searchsorted(seams, ends, "right") - 1]
+            added.append(cuts[long] + np.where(last > ends - PART_BYTES, last, ends))
+        return np.sort(np.concatenate([cuts, *added]), kind="stable") if added else cuts
 
 
 class _Edges(NamedTuple):
