@@ -41,6 +41,15 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, text: str) -> "Rule":
+        """Read a rule such as ``block:example.com/de/``. Without a path it fits every path."""
+        verdict, _, address = text.partition(":")
+        host, slash, path = address.partition("/")
+        if verdict not in ("allow", "block") or not host:
+            raise ValueError(f"{text!r} is not allow:HOST[/PATH] or block:HOST[/PATH]")
+        return cls(verdict, host.lower(), slash + path)
+
 
 SITE_RULES = (
     Rule("block", "net", "/"),
@@ -96,11 +105,15 @@ def judge_urls(
     )
 
 
+def page_words(pages: DataFrame) -> DataFrame:
+    """The unigram counts of all text outside the tags of ``html``."""
+    return word_counts(pages, F.regexp_replace("html", _TAG, " "))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the address of every page, splitting names by the words that the pages use."""
     pages = tables.read(spark, data_dir, tables.PAGES)
-    unigrams = word_counts(pages, F.regexp_replace("html", _TAG, " "))
-    judged = judge_urls(pages.select("page_id", "url"), unigrams, SITE_RULES)
+    judged = judge_urls(pages.select("page_id", "url"), page_words(pages), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_odds")
 
 
