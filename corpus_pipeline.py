@@ -2,6 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT
 
+``OUTPUT`` gets a folder per stage, and ``OUTPUT/packing`` holds the batches. A run that was stopped
+goes on after its last finished stage when it is started again.
+
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but
 the last return the columns of the document table and no others. A stage given no rows returns none.
 """
@@ -21,7 +24,7 @@ from tillbook.llm.pii.examples import made_up_examples
 from tillbook.llm.quality.rules import fit_line_labeller, with_quality
 from tillbook.llm.tokens import encode
 from tillbook.session import build_session
-from tillbook.sources.folders import publish
+from tillbook.sources.folders import exists, publish
 from tillbook.sources.scratch import materialize, short_lived_shuffles
 from tillbook.sources.tables import conform
 
@@ -83,6 +86,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each result in ``output`` and skip the stages that are there.
+
+    A stage's folder appears only when it is complete. Other documents need another ``output``.
+    """
+    docs = tables.read(spark, sf_dir, tables.DOCUMENTS)
+    with short_lived_shuffles(spark):
+        for name, stage in STAGES:
+            path = f"{output.rstrip('/')}/{name}"
+            if not exists(spark, path):
+                publish(stage(spark, docs, sf_dir), path)
+            docs = spark.read.parquet(path)
+    return docs
+
+
 def _documents(rows: DataFrame) -> DataFrame:
     return conform(rows, tables.DOCUMENTS.schema)
 
@@ -90,4 +108,4 @@ def _documents(rows: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    publish(run(build_session("corpus-pipeline"), sys.argv[1]), sys.argv[2])
+    run_resumably(build_session("corpus-pipeline"), *sys.argv[1:])

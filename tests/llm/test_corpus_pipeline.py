@@ -65,5 +65,19 @@ def test_without_language_labels_texts_with_letters_stay(spark, tmp_path):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def keep(condition):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    data_dir = write_folder(tmp_path, documents=[(1,), (2,), (3,)])
+    output, failing = str(tmp_path / "output"), keep("assert_true(doc_id < 0) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keep("doc_id > 1")), ("b", failing)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_resumably(spark, data_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", failing), ("b", keep("doc_id < 3"))])
+    finished = corpus_pipeline.run_resumably(spark, data_dir, output)
+    assert [row.doc_id for row in finished.collect()] == [2]
+
+
 def test_empty_tables_give_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
