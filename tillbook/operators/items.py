@@ -37,6 +37,12 @@ ITEM_INPUTS = ("id", "store_id", "date", "issuer", "items", "total_price", "upda
 
 _JSON_WHITESPACE = " \t\r\n"
 
+# The key of a name or unit, and the JSON number that is its value.
+_BARE_NUMBER = (
+    r'("(?:name|unit)"\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
+)
+
 
 class OnMalformed(StrEnum):
     """What becomes of a bill whose item text cannot be read."""
@@ -67,7 +73,7 @@ def with_item_objects(bills: DataFrame) -> DataFrame:
 
     Null elements are kept.
     """
-    return with_json_array(bills, "objects", F.col("items"), ITEM_OBJECT)
+    return _with_objects(bills, F.col("items"))
 
 
 def with_item_lines(bills: DataFrame, on_malformed: OnMalformed = OnMalformed.DEFAULT) -> DataFrame:
@@ -96,7 +102,13 @@ def _parsed(bills: DataFrame) -> DataFrame:
     )
     in_brackets = F.concat(F.lit("["), text, F.lit("]"))
     as_array = F.when(F.col("opening") == "{", in_brackets).otherwise(text)
-    return with_json_array(shaped, "objects", as_array, ITEM_OBJECT)
+    return _with_objects(shaped, as_array)
+
+
+def _with_objects(bills: DataFrame, text: Column) -> DataFrame:
+    """Names and units that are bare numbers get quotes, or Spark would read 1.50 as "1.5"."""
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    return with_json_array(bills, "objects", quoted, ITEM_OBJECT)
 
 
 def _lines(on_malformed: OnMalformed) -> Column:
