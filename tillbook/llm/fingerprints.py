@@ -1,10 +1,12 @@
 """Merkle fingerprints of texts, in Spark SQL functions only.
 
-A text's paragraphs are its lines. A section ends at a blank paragraph or at one whose digest says
-so, about every eighth. As the content decides where sections end, an inserted paragraph changes
-its own section and no later one. The leaves are the paragraphs' sentences, so that a text of one
-paragraph still resembles its edited version. Every node is a struct with a SHA-256 ``digest``.
-Equal roots mean equal texts, and only the branches that differ lead to edits.
+The leaves are a text's paragraphs, which are its lines. A section ends at a blank paragraph or at
+one whose digest says so, about every eighth. As the content decides where sections end, an
+inserted paragraph changes its own section and no later one. Every node is a struct with a SHA-256
+``digest``. Equal roots mean equal texts, and only the branches that differ lead to edits.
+
+A leaf also lists a short mark for each of its sentences, so that an edit can be placed inside a
+paragraph, and a text of one paragraph still resembles its edited version.
 """
 
 from collections.abc import Callable
@@ -18,19 +20,35 @@ from tillbook.sources.scratch import materialize
 # Two of the sixteen digits with which a digest can start.
 _SECTION_ENDS_BELOW = "2"
 
-# A sentence runs through its closing marks and the spaces after them, so no character is left out.
-_MARKS = ".!?。！？"
-_SENTENCE = f"[^{_MARKS}]*+[{_MARKS}]++ *+|[^{_MARKS}]++"
+# A sentence runs through its stops and the spaces after them, so no character is left out.
+_STOPS = ".!?。"
+_SENTENCE = f"(?!\\z)[^{_STOPS}]*[{_STOPS}]* *"
+
+# A sentence's mark is its hash, with these low bits replaced by its length.
+_LENGTH_BITS = 2**31 - 1
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The root, with ``sections`` of ``paragraphs`` of ``sentences``. Null is the empty text.
+    """The root, with its ``sections`` and their ``paragraphs``. Null counts as the empty text.
 
-    A paragraph has its ``number`` in the text, from 0, and its length ``n_chars``. A sentence has
-    the number of its ``paragraph``, its own ``number`` in that, and ``n_chars``.
+    A paragraph has its ``number`` in the text, from 0, its length ``n_chars``, and the marks of
+    its ``sentences``.
     """
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
-    return _node("sections", _let(paragraphs, _sections))
+
+    def mark(sentence: Column) -> Column:
+        return F.xxhash64(sentence).bitwiseAND(~_LENGTH_BITS).bitwiseOR(F.length(sentence))
+
+    def leaf(paragraph: Column, number: Column) -> Column:
+        sentences = F.regexp_extract_all(paragraph, F.lit(_SENTENCE), 0)
+        return F.struct(
+            _digest("paragraph", paragraph),
+            number.alias("number"),
+            F.length(paragraph).alias("n_chars"),
+            F.transform(sentences, mark).alias("sentences"),
+        )
+
+    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf)
+    return _node("sections", _let(leaves, _sections))
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -53,7 +71,7 @@ def likeness(tree: Column, other: Column) -> Column:
         common = _characters(F.array_intersect(sides[0], sides[1]))
         return 2 * common / (_characters(F.flatten(sides)) + 1)
 
-    sides = F.array(_distinct_leaves(tree), _distinct_leaves(other))
+    sides = F.array(_distinct_marks(tree), _distinct_marks(other))
     return F.when(tree["digest"] == other["digest"], 1.0).otherwise(_let(sides, share))
 
 
@@ -66,8 +84,8 @@ def first_edit(tree: Column, other: Column) -> Column:
         return F.get(F.filter(pairs, lambda two: ~two[0]["digest"].eqNullSafe(two[1]["digest"])), 0)
 
     sections = _let(F.array(tree, other), lambda roots: first_difference(roots, "sections"))
-    paragraphs = _let(sections, lambda nodes: first_difference(nodes, "paragraphs"))
-    return F.array_min(paragraphs["number"])
+    leaves = _let(sections, lambda nodes: first_difference(nodes, "paragraphs"))
+    return F.array_min(leaves["number"])
 
 
 def new_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -77,28 +95,40 @@ def new_paragraphs(old: DataFrame, new: DataFrame) -> DataFrame:
     but not in ``old``; swap the two for the deleted ones. Only documents whose root changed are
     opened, and in them only the sections that changed. A null id matches nothing.
     """
-    return _new_nodes(old, new, "sections", "paragraphs").drop("sentences")
+    paragraphs, _ = _descend(old, new)
+    return paragraphs.drop("digest", "sentences")
 
 
 def new_sentences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Like :func:`new_paragraphs`, one level down; each sentence also has its ``paragraph``."""
-    return _new_nodes(old, new, "sections", "paragraphs", "sentences")
+    """The sentences of :func:`new_paragraphs` whose marks their document did not have in ``old``.
+
+    Returns ``doc_id``, the number of the ``paragraph``, the ``number`` in that, and ``n_chars``.
+    """
+
+    def sentences(paragraphs: DataFrame) -> DataFrame:
+        marks = F.posexplode("sentences").alias("number", "digest")
+        return paragraphs.select("doc_id", F.col("number").alias("paragraph"), marks)
 
+    found = _changed(*map(sentences, _descend(old, new)))
+    return found.withColumn("n_chars", F.col("digest").bitwiseAND(_LENGTH_BITS)).drop("digest")
 
-def _new_nodes(old: DataFrame, new: DataFrame, *levels: str) -> DataFrame:
-    def changed(nodes: DataFrame, known: DataFrame) -> DataFrame:
-        digests = known.select("doc_id", "digest").distinct()
-        return join_per_key(nodes, digests, ["doc_id", "digest"], "left_anti")
 
+def _changed(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    digests = known.select("doc_id", "digest").distinct()
+    return join_per_key(nodes, digests, ["doc_id", "digest"], "left_anti")
+
+
+def _descend(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new paragraphs, and all old paragraphs of the documents that were edited."""
     key = F.struct("doc_id").alias("key")
     known, nodes = (side.select(key, "doc_id", "tree.*") for side in (old, new))
     # Stored so that Spark knows how few they are before it decides to shuffle all trees.
-    edited = materialize(changed(nodes, known).select("key").distinct())
+    edited = materialize(_changed(nodes, known).select("key").distinct())
     known, nodes = (join_per_key(side, edited, ["key"], "left_semi") for side in (known, nodes))
-    for children in levels:
-        nodes = changed(nodes, known).select("doc_id", F.inline(children))
+    for children in ("sections", "paragraphs"):
+        nodes = _changed(nodes, known).select("doc_id", F.inline(children))
         known = known.select("doc_id", F.inline(children))
-    return changed(nodes, known).drop("digest")
+    return _changed(nodes, known), known
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -110,49 +140,31 @@ def _digest(kind: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(kind), content), 256).alias("digest")
 
 
-def _node(kind: str, children: Column, *fields: Column) -> Column:
-    def parent(nodes: Column) -> Column:
-        return F.struct(_digest(kind, nodes["digest"]), *fields, nodes.alias(kind))
-
-    return _let(children, parent)
-
-
-def _paragraph(line: Column, number: Column) -> Column:
-    def described(text: Column, place: Column) -> tuple[Column, Column]:
-        return place.alias("number"), F.length(text).alias("n_chars")
-
-    def leaf(sentence: Column, place: Column) -> Column:
-        digest = _digest("sentence", sentence)
-        return F.struct(digest, number.alias("paragraph"), *described(sentence, place))
-
-    leaves = F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), leaf)
-    return _node("sentences", leaves, *described(line, number))
+def _node(kind: str, children: Column) -> Column:
+    return _let(children, lambda nodes: F.struct(_digest(kind, nodes["digest"]), nodes.alias(kind)))
 
 
-def _sections(paragraphs: Column) -> Column:
-    def is_last(paragraph: Column) -> Column:
-        by_content = (paragraph["n_chars"] == 0) | (paragraph["digest"] < _SECTION_ENDS_BELOW)
-        return by_content | (paragraph["number"] == F.size(paragraphs) - 1)
+def _sections(leaves: Column) -> Column:
+    def is_last(leaf: Column) -> Column:
+        by_content = (leaf["n_chars"] == 0) | (leaf["digest"] < _SECTION_ENDS_BELOW)
+        return by_content | (leaf["number"] == F.size(leaves) - 1)
 
     def cut(lasts: Column) -> Column:
         def section(last: Column, place: Column) -> Column:
             numbers = F.sequence(F.coalesce(F.get(lasts, place - 1) + 1, F.lit(0)), last)
-            return _node("paragraphs", F.transform(numbers, lambda number: paragraphs[number]))
+            return _node("paragraphs", F.transform(numbers, lambda number: leaves[number]))
 
         return F.transform(lasts, section)
 
-    return _let(F.filter(paragraphs, is_last)["number"], cut)
+    return _let(F.filter(leaves, is_last)["number"], cut)
 
 
-def _distinct_leaves(tree: Column) -> Column:
-    """Leaves as ``digest:length``: Spark intersects strings by hashing, but structs pairwise."""
-    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
-    spelled = F.transform(leaves, lambda leaf: F.concat_ws(":", leaf["digest"], leaf["n_chars"]))
-    return F.array_distinct(spelled)
+def _distinct_marks(tree: Column) -> Column:
+    return F.array_distinct(F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"]))
 
 
-def _characters(leaves: Column) -> Column:
-    def add(total: Column, leaf: Column) -> Column:
-        return total + F.substring_index(leaf, ":", -1).cast("long")
+def _characters(marks: Column) -> Column:
+    def add(total: Column, mark: Column) -> Column:
+        return total + mark.bitwiseAND(_LENGTH_BITS)
 
-    return F.aggregate(leaves, F.lit(0).cast("long"), add)
+    return F.aggregate(marks, F.lit(0).cast("long"), add)
