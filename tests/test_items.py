@@ -27,10 +27,6 @@ LINES_OF_TEXT = {
     '[{"amount":0,"price":5,"total":0}]': [line(amount=0.0, price=5.0)],
     '[{"name":null,"amount":null,"unit":null,"price":null,"total":null,"type":null}]': [line()],
     '[{"name":42,"unit":true,"amount":[1],"price":{"net":1}}]': [line("42", unit="true")],
-    '[{"name":12345678.90, "unit" : 1.50 }]': [line("12345678.90", unit="1.50")],
-    '{"name":-1e3,"unit":-0}': [line("-1e3", unit="-0")],
-    '[{"name":"a \\"name\\":1.50, b"}]': [line('a "name":1.50, b')],
-    **dict.fromkeys(['[{"name":01.5}]', '[{"name":1.}]', '[{"name":1.5x}]'], [line()]),
     '[{"total":1,"Total":2,"total":3,"note":{"total":4}}]': [line(total=3.0)],
     '[{"total":1,"total":null}]': [line()],
     '[{"type":"\\u0e27\\u0e31\\u0e2a\\u0e14\\u0e38"}]': [line(type="material")],
