@@ -7,11 +7,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.texts import bag, documents, frame, odd_documents, stored
 from tillbook.llm.pii.boosting import fit_trees
-from tillbook.llm.pii.candidates import certain_spans, proposals, suspect_lines
+from tillbook.llm.pii.candidates import TRIGGER, certain_spans, proposals, suspect_lines
 from tillbook.llm.pii.detector import (
     fit_detector,
     personal_data_report,
@@ -63,6 +64,21 @@ def test_certain_spans_equal_those_of_the_plain_patterns():
         assert sorted(found) == sorted(plain_spans(text))
 
 
+def test_skipping_texts_and_lines_loses_no_proposal():
+    random = Random(0)
+    marks = [*"..@=: -\n😀", "(at)", " [at] ", "[AT)", " at ", " At ", " Dot ", "(dOt)", " [DOT] "]
+    words = ["kim", "shop", "net", "key", "a_b", "cafe", "x" * 63, "0301234567", ""]
+    texts = [
+        "".join(random.choice(words) + random.choice(marks) for _ in range(random.randrange(8)))
+        for _ in range(5000)
+    ]
+    for text, suspect in zip(texts, pc.match_substring_regex(texts, TRIGGER).to_pylist()):
+        lines = [line.span() for line in re.finditer(".+", text)]
+        expected = [span for line in lines for span in proposals(text, *line)]
+        assert [span for line in suspect_lines(text) for span in proposals(text, *line)] == expected
+        assert suspect or not expected
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a@", "+1 ", "a-", "key=", "x at "])
 def test_scanning_a_hostile_line_takes_linear_time(unit):
     text, started = unit * (50_000 // len(unit)) + "@", time.process_time()
@@ -111,6 +127,12 @@ def test_context_decides_what_is_redacted(spark, detector):
     assert [row.text for row in found] == list(cases.values())
 
 
+def test_spelled_addresses_are_redacted_in_lines_without_digits(spark, detector):
+    addresses = ["kim(at)shop.net", "kim [at] shop.org", "kim(AT)shop.net", "kim At shop Dot com"]
+    docs = documents(spark, enumerate(f"Write to {address} today" for address in addresses))
+    assert [row.text for row in redact(docs, detector).collect()] == ["Write to [EMAIL] today"] * 4
+
+
 def test_odd_rows_and_no_rows(spark, detector):
     rows, long = odd_documents(), "word " * 300_000
     docs = documents(spark, [*rows, (7, long + "a@b.example")], "spans", "changed")

@@ -10,9 +10,6 @@ from typing import NamedTuple
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*CERTAIN_KINDS, "national_id", "iban", "birth_date", "secret")
 
-# A line without any of these holds no span. Both Python and Arrow read this pattern.
-TRIGGER = r"[0-9@=:]|[\[( ](?:dot|DOT)[\]) ]"
-
 
 class Span(NamedTuple):
     """Code points ``start`` up to, but not including, ``end``."""
@@ -33,6 +30,10 @@ _AT = r"(?: ?@ ?| ?[\[(](?i:at)[\])] ?| (?i:at) )"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?| (?i:dot) )"
 _SECRET_NAME = r"(?i:password|passwd|passwort|pwd|secret|token|key)"
 
+# A line without a match holds no span: only a spelled address needs none of the first characters.
+# Both Python and Arrow read this pattern.
+TRIGGER = rf"[0-9@=:]|{_AT}[\w-]+{_DOT}[\w-]"
+
 # Each generator is tried at every position where a word starts, so its proposals may overlap.
 # The proposal is the group named ``value``, or else the whole match.
 _GENERATORS = [
@@ -53,7 +54,7 @@ _GENERATORS = [
     ]
 ]
 
-_TRIGGER = re.compile(TRIGGER)
+_TRIGGER = re.compile(TRIGGER, re.ASCII)
 _NOT_DIGIT = re.compile("[^0-9]+")
 
 
