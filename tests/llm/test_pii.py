@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import string
 import time
 from random import Random
 
@@ -49,6 +50,21 @@ def plain_spans(text):
     ]
 
 
+def made_up_key(length):
+    return "".join(Random(length).choices(string.ascii_letters + string.digits, k=length))
+
+
+# Made up for the tests: what stands before a secret, and the secret.
+LONG_SECRETS = {
+    "plain": ("token = ", made_up_key(300)),
+    "huge": ("token = ", made_up_key(100_000)),
+    "dotted": ("token = ", f"eyJ{made_up_key(33)}.{made_up_key(400)}-a_b.{made_up_key(43)}"),
+    "second name": ("/login?key=abcdef&token=", f"{made_up_key(250)}/{made_up_key(60)}"),
+    "unnamed": ("use ", "ghp_" + made_up_key(300)),
+    "late digit": ("the token is ", "xY" * 150 + "7"),
+}
+
+
 @pytest.fixture(scope="module")
 def detector(spark):
     return fit_detector(made_up_examples(spark))
@@ -86,6 +102,29 @@ def test_scanning_a_hostile_line_takes_linear_time(unit):
     assert time.process_time() - started < 3
 
 
+@pytest.mark.parametrize("case", LONG_SECRETS)
+def test_a_long_secret_is_proposed_whole(case):
+    lead, secret = LONG_SECRETS[case]
+    text = f"{lead}{secret}. Done"
+    assert ("secret", len(lead), len(lead + secret)) in proposals(text, 0, len(text))
+
+
+def test_a_long_key_is_also_proposed_from_each_word_start_inside_it():
+    text = "backup_ghp_" + made_up_key(300)
+    assert [*proposals(text, 0, len(text))] == [("secret", at, len(text)) for at in (0, 7, 11)]
+
+
+@pytest.mark.parametrize("unit", ["a1-", "1_", "key=", "token:a."])
+def test_secrets_in_a_hostile_run_reach_its_end_and_have_linear_total_length(unit):
+    def total_length(text):
+        secrets = [span for span in proposals(text, 0, len(text)) if span.kind == "secret"]
+        assert {span.end for span in secrets} == {len(text.rstrip("."))}
+        assert secrets[0].start <= len(unit)
+        return sum(span.end - span.start for span in secrets)
+
+    assert total_length(unit * 20_000) < 2.1 * total_length(unit * 10_000)
+
+
 def test_trees_learn_an_interaction_and_give_calibrated_probabilities():
     random = np.random.default_rng(0)
     features = random.random((9000, 3))
@@ -133,6 +172,14 @@ def test_spelled_addresses_are_redacted_in_lines_without_digits(spark, detector)
     assert [row.text for row in redact(docs, detector).collect()] == ["Write to [EMAIL] today"] * 4
 
 
+def test_long_secrets_are_redacted_to_their_end(spark, detector):
+    texts = [f"{lead}{secret} today" for lead, secret in LONG_SECRETS.values()]
+    found = redact(documents(spark, enumerate(texts)), detector).collect()
+    for (lead, _), row in zip(LONG_SECRETS.values(), found, strict=True):
+        kept, _, rest = row.text.partition("[SECRET]")
+        assert lead.startswith(kept) and rest == " today"
+
+
 def test_odd_rows_and_no_rows(spark, detector):
     rows, long = odd_documents(), "word " * 300_000
     docs = documents(spark, [*rows, (7, long + "a@b.example")], "spans", "changed")

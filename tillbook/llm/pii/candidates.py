@@ -4,7 +4,9 @@ No pattern crosses a line, and every one takes time linear in the length of the
 """
 
 import re
+import string
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
@@ -35,7 +37,6 @@ _SECRET_NAME = r"(?i:password|passwd|passwort|pwd|secret|token|key)"
 TRIGGER = rf"[0-9@=:]|{_AT}[\w-]+{_DOT}[\w-]"
 
 # Each generator is tried at every position where a word starts, so its proposals may overlap.
-# The proposal is the group named ``value``, or else the whole match.
 _GENERATORS = [
     (kind, re.compile(rf"(?<![A-Za-z0-9])(?=({pattern})(?![A-Za-z0-9]))", re.ASCII))
     for kind, pattern in [
@@ -49,11 +50,18 @@ _GENERATORS = [
         ("national_id", r"\d{3}[ -]?\d{2}[ -]?\d{4}|\d[ -]\d{4}[ -]\d{5}[ -]\d{2}[ -]\d"),
         ("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
         ("birth_date", r"\d{4}-\d{2}-\d{2}|\d{1,2}[./-]\d{1,2}[./-]\d{4}"),
-        ("secret", r"(?=[A-Za-z_-]{0,99}+\d)[\w-]{20,200}+"),
-        ("secret", rf"{_SECRET_NAME}[\"']? ?[=:] ?[\"']?(?P<value>[^\s\"',;]{{5,199}}[^\s\"',;.])"),
     ]
 ]
 
+_KEY_RUN = re.compile(r"(?<![\w-])[\w-]{20,}+", re.ASCII)
+_KEY_START = re.compile(r"(?<![A-Za-z0-9])(?=[\w-]{20})", re.ASCII)
+_ASSIGNMENT = re.compile(rf"(?<![A-Za-z0-9]){_SECRET_NAME}[\"']? ?[=:] ?[\"']?", re.ASCII)
+_VALUE_RUN = re.compile(r"[^\s\"',;]*+", re.ASCII)
+
+# A secret of any length is proposed whole. So many of the later starts inside it are proposed as
+# well, each to the same end; scoring all of them would take quadratic time.
+_INNER_STARTS = 200
+
 _TRIGGER = re.compile(TRIGGER, re.ASCII)
 _NOT_DIGIT = re.compile("[^0-9]+")
 
@@ -102,6 +110,28 @@ def certain_spans(text: str, start: int, end: int) -> Iterator[Span]:
 def proposals(text: str, start: int, end: int) -> Iterator[Span]:
     """Everything in a line that has roughly the shape of personal data."""
     for kind, generator in _GENERATORS:
-        group = generator.groupindex.get("value", 1)
         for found in generator.finditer(text, start, end):
-            yield Span(kind, *found.span(group))
+            yield Span(kind, *found.span(1))
+    for secrets in (_bare_keys, _assigned_values):
+        for _, (whole, *inner) in groupby(secrets(text, start, end), lambda span: span.end):
+            yield from (whole, *inner[-_INNER_STARTS:])
+
+
+def _bare_keys(text: str, start: int, end: int) -> Iterator[Span]:
+    """From each word start to the end of its run, if that gives 20 characters with a digit."""
+    for run in _KEY_RUN.finditer(text, start, end):
+        digits_end = run.start() + len(run[0].rstrip(string.ascii_letters + "_-"))
+        for found in _KEY_START.finditer(text, *run.span()):
+            if found.start() < digits_end:
+                yield Span("secret", found.start(), run.end())
+
+
+def _assigned_values(text: str, start: int, end: int) -> Iterator[Span]:
+    """Values of at least six characters after a name like ``token =``, without closing dots."""
+    run_end = value_end = start
+    for name in _ASSIGNMENT.finditer(text, start, end):
+        if name.end() >= run_end:
+            run = _VALUE_RUN.match(text, name.end(), end)
+            run_end, value_end = run.end(), run.start() + len(run[0].rstrip("."))
+        if value_end - name.end() >= 6:
+            yield Span("secret", name.end(), value_end)
