@@ -97,3 +97,11 @@ def test_all_tokens_of_a_data_folder_are_placed(spark, pieces, small_dir):
     texts = stored(small_dir, "documents", "doc_id", "text")
     assert placed == {doc_id: len(pieces.processor.encode(text)) + 2 for doc_id, text in texts}
     assert_full_batches(plan, BatchShape())
+
+
+def test_the_batches_of_a_data_folder_hold_the_ids_of_every_text(spark, pieces, small_dir):
+    batches, found = document_batches(spark, small_dir), defaultdict(list)
+    for doc_id, _, ids in sorted(batches.select("doc_id", "token_start", "ids").collect()):
+        found[doc_id] += ids
+    texts, encode = stored(small_dir, "documents", "doc_id", "text"), pieces.processor.encode
+    assert found == {doc_id: encode(text, add_bos=True, add_eos=True) for doc_id, text in texts}

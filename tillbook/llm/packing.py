@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import tables
 from tillbook.llm.arrays import bounds_of
 from tillbook.llm.piece_model import PieceModel
-from tillbook.llm.tokens import with_token_counts
+from tillbook.llm.tokens import encode
 from tillbook.operators.ordered import SplitGroups, rows_before
 from tillbook.sources.scratch import materialize, numbered, short_lived_shuffles
 
@@ -87,9 +87,9 @@ def fill_batches(docs: DataFrame, shape: BatchShape = BatchShape()) -> DataFrame
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tokens of every document and place all of them in length-bucketed batches."""
-    docs = tables.read(spark, data_dir, tables.DOCUMENTS)
-    return plan_batches(with_token_counts(docs, PieceModel.load()))
+    """Encode every document and fill length-bucketed batches with all of its token ids."""
+    docs = tables.read(spark, data_dir, tables.DOCUMENTS).select("doc_id", "text")
+    return fill_batches(encode(docs, PieceModel.load()))
 
 
 def _placed(docs: DataFrame, keys: Sequence[str], shape: BatchShape) -> DataFrame:
