@@ -13,9 +13,11 @@ def links_by_shared_key(keyed: DataFrame) -> DataFrame:
     """From rows of ``node`` and ``key``: links ``a``, ``b`` that connect all nodes of each key.
 
     Each node is linked to its key's least node only, so a key with n nodes gives n - 1 links.
+    The keys are never broadcast. They often come from an ``explode``, which Spark takes to be as
+    small as the rows that went into it.
     """
     hubs = keyed.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("nodes"))
-    spokes = join_per_key(keyed, hubs.where("nodes > 1"), ["key"])
+    spokes = join_per_key(keyed, hubs.where("nodes > 1").hint("merge"), ["key"])
     return spokes.select("a", F.col("node").alias("b"))
 
 
