@@ -16,7 +16,7 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.spelling import product_words
 from tillbook.functions.text import fingerprint
 from tillbook.operators.parsing import with_computed_once
-from tillbook.operators.skew import join_per_key
+from tillbook.operators.skew import join_hot_keys_in_place, join_per_key
 from tillbook.schemas import BILLS_ITEMS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -76,7 +76,7 @@ def train(labelled: DataFrame) -> DataFrame:
     priors = counts.where(is_prior).select("type", (seen / all_items).alias("prior"))
     lift = F.log1p(seen / (F.col("prior") * _SMOOTHING))
     evidence = F.when(is_prior, F.log("prior")).otherwise(lift).alias("evidence")
-    return join_per_key(counts, priors, ["type"]).select("kind", "value", "type", evidence)
+    return counts.join(F.broadcast(priors), "type").select("kind", "value", "type", evidence)
 
 
 def suggest(model: DataFrame, items: DataFrame) -> DataFrame:
@@ -88,8 +88,10 @@ def suggest(model: DataFrame, items: DataFrame) -> DataFrame:
         # A long name has many clues, and must not be copied to each of them.
         key = fingerprint(*part)
         clues = with_clues(descriptions.select(*part).distinct().withColumn("key", key))
+        clues = materialize(clues.drop(*part))
+        # Every offer has the prior among its clues, and a few units and words are nearly as common.
         scores = (
-            join_per_key(clues, model, ["kind", "value"])
+            join_hot_keys_in_place(clues, model, ["kind", "value"])
             .groupBy("key", "type")
             .agg(F.sum(F.col("weight") * F.col("evidence")).alias("score"))
             .groupBy("key")

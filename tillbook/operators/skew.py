@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+
 # A key with more rows than this is hot: its rows should not all go to one task.
 HOT_KEY_ROWS = 10_000
 
@@ -36,6 +38,19 @@ def join_per_key(
     )
 
 
+def join_hot_keys_in_place(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`join_per_key` of stored tables that never gathers the rows of a hot key.
+
+    Adaptive execution splits a partition by its compressed size before the join, which is too
+    late if the join multiplies its rows. So hot rows stay where they are and their matches are
+    broadcast. Those are few, since it takes ``HOT_KEY_ROWS`` rows to make one key hot.
+    """
+    keys = list(keys)
+    hot = F.broadcast(materialize(hot_keys(rows, keys)))
+    in_place = rows.join(F.broadcast(per_key.join(hot, keys, "left_semi")), keys)
+    return in_place.unionByName(join_per_key(rows.join(hot, keys, "left_anti"), per_key, keys))
+
+
 def pairs_in_tiles(
     rows: DataFrame, keys: Sequence[str], member: Column, size: str, tile_size: int = 128
 ) -> DataFrame:
