@@ -1,5 +1,6 @@
 """Parquet folders, scratch space, and tables whose rows can be replaced."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -100,6 +101,19 @@ def test_a_change_replaces_and_clears_whole_keys(spark, table):
     assert tuples(table.read(matching=wanted)) == [(2, "x")]
 
 
+def test_a_table_of_listed_keys_changes_like_any_other(spark, table):
+    listed = replace(table, path=f"{table.path}-listed", lists_keys=True)
+    listed.overwrite(table.read())
+    for change, keys in enumerate([(1, 1, 2, None), (), (None, 1, 4), (0, 1)]):
+        rows = frame(spark, PAIR, [(key, str(change)) for key in keys])
+        clear = frame(spark, "key int", [(key,) for key in (*keys, change + 1)])
+        for each in (table, listed):
+            each.replace(rows, change, clear)
+        assert tuples(listed.read()) == tuples(table.read())
+    with pytest.raises(ValueError, match="all of its keys"):
+        listed.replace(rows, "unlisted")
+
+
 def test_a_change_applies_once_also_after_compaction(spark, table):
     for change, value in enumerate("xyz"):
         table.replace(frame(spark, PAIR, [(1, value)]), change)

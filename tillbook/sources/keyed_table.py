@@ -40,6 +40,9 @@ class KeyedTable:
     """A table under ``path`` with any number of rows per non-null ``key``, and one writer.
 
     ``part`` is SQL that makes a whole number of key columns. It must never change for a table.
+
+    ``lists_keys`` promises that every change names all of its keys in ``clear``, also those of its
+    own rows. Reading then takes the changed keys from these lists and scans the rows only once.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class KeyedTable:
     key: Sequence[str]
     part: str = "0"
     max_layers: int = 8
+    lists_keys: bool = False
 
     def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later changes do not alter the returned frame.
@@ -77,6 +81,8 @@ class KeyedTable:
         A ``change_id`` that was applied before changes nothing. Either way the result is the rows
         that the change stored, so a second table can be derived from them across restarts.
         """
+        if self.lists_keys and clear is None:
+            raise ValueError(f"a change to {self.path} must name all of its keys in `clear`")
         if not self.has_change(change_id):
             layers = self._add_folder(f"change-{change_id}", rows, self._layers(), clear)
             self._rewrite([part for part, own in layers.items() if len(own) > self.max_layers])
@@ -121,6 +127,8 @@ class KeyedTable:
         if not changed:
             return plain
         changes = self._scan(_paths({part: own[1:] for part, own in changed.items()}))
+        if self.lists_keys:
+            changes = changes.where("NOT _is_row")
         changed_keys = wanted(changes.select(*self.key, "_number")).groupBy(*self.key)
         latest = changed_keys.agg(F.max("_number").alias("_latest"))
         marked = join_per_key(wanted(self._scan(_paths(changed))), latest, self.key, "left")

@@ -38,8 +38,8 @@ class NewestItemsStream(ItemJob):
 
     @cached_property
     def items(self) -> KeyedTable:
-        path = f"{self.path}/items"
-        return KeyedTable(self.spark, path, LANDED_ITEM, ["bill_id"], by_id_range("bill_id"))
+        path, part = f"{self.path}/items", by_id_range("bill_id")
+        return KeyedTable(self.spark, path, LANDED_ITEM, ["bill_id"], part, lists_keys=True)
 
     def writer(self, bills: DataFrame) -> DataStreamWriter:
         newest = newest_landed(bills.select(*ITEM_INPUTS, "extract_timestamp"))
