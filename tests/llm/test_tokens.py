@@ -17,23 +17,62 @@ def library_ids(pieces, text):
     return pieces.processor.encode(text or "", add_bos=True, add_eos=True)
 
 
-def test_odd_rows_encode_and_decode_as_in_the_library(spark, pieces):
+shuffled_and_in_place = pytest.mark.parametrize("in_place", [False, True])
+
+
+@shuffled_and_in_place
+def test_odd_rows_encode_and_decode_as_in_the_library(spark, pieces, in_place):
     rows = odd_documents()
-    encoded = tokens.encode(documents(spark, rows, "ids", "block", "packed", "shard"), pieces)
+    docs = documents(spark, rows, "ids", "block", "packed", "shard")
+    encoded = tokens.encode(docs, pieces, in_place=in_place)
     result = encoded.select("doc_id", "text", "block", "ids", tokens.decoded("ids", pieces))
     expected = [(doc_id, text, "extra", library_ids(pieces, text)) for doc_id, text in rows]
     assert bag(result.collect()) == bag((*row, pieces.processor.decode(row[3])) for row in expected)
 
 
-def test_random_texts_in_many_blocks_after_a_shuffle(spark, pieces):
+@shuffled_and_in_place
+def test_random_texts_in_many_blocks_after_a_shuffle(spark, pieces, in_place):
     random = Random(0)
     parts = [" ", " ", "  ", "▁", "\n", "\r", "\t", "the", "ing", "é", "😀", "字", "1", ".", "<s>"]
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(2000)]
     docs = documents(spark, enumerate(texts)).repartition(3)
-    result = tokens.encode(docs, pieces, with_ends=False, block_bytes=1000).select("text", "ids")
+    encoded = tokens.encode(docs, pieces, with_ends=False, block_bytes=1000, in_place=in_place)
+    result = encoded.select("text", "ids")
     assert bag(result.collect()) == bag(zip(texts, pieces.processor.encode(texts)))
 
 
+@shuffled_and_in_place
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (1, ""), (1, None)]])
+def test_a_corpus_without_a_word(spark, pieces, rows, in_place):
+    encoded = tokens.encode(documents(spark, rows), pieces, in_place=in_place)
+    expected = [(doc_id, text, library_ids(pieces, text)) for doc_id, text in rows]
+    assert bag(encoded.select("doc_id", "text", "ids").collect()) == bag(expected)
+
+
+def test_rows_that_stay_in_place_share_one_table_of_the_corpus(spark, pieces):
+    segmented = spark.sparkContext.accumulator(0)
+
+    class CountingModel(PieceModel):
+        def segment(self, chunks):
+            segmented.add(len(chunks))
+            return super().segment(chunks)
+
+    texts = [prose(seed, 500) for seed in range(12)]
+    docs, model = documents(spark, enumerate(texts)).repartition(3), CountingModel(pieces.content)
+    assert len(tokens.encode(docs, model, block_bytes=5000, in_place=True).collect()) == len(texts)
+    assert segmented.value == len(pieces.chunks(pa.array(texts)).distinct)
+
+
+def test_rows_that_are_split_anew_after_the_table_was_made(spark, pieces, configure, tmp_path):
+    rows = [(seed, prose(seed, 50)) for seed in range(12)]
+    documents(spark, rows).repartition(4).write.parquet(f"{tmp_path}/docs")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    encoded = tokens.encode(spark.read.parquet(f"{tmp_path}/docs"), pieces, in_place=True)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    expected = [(doc_id, library_ids(pieces, text)) for doc_id, text in rows]
+    assert bag(encoded.select("doc_id", "ids").collect()) == bag(expected)
+
+
 def test_a_shard_segments_each_chunk_once_however_many_blocks_ask(pieces, monkeypatch):
     segmented, segment = [], PieceModel.segment
 
@@ -71,6 +110,11 @@ def test_a_model_whose_pieces_cross_words_is_refused(pieces, monkeypatch):
         pieces.require_separable()
 
 
+def test_the_digests_shuffle_no_document(spark, small_dir):
+    plan = tokens.token_digests(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "Exchange" not in plan
+
+
 def test_the_digests_of_a_data_folder(spark, pieces, small_dir):
     expected = []
     for doc_id, text in stored(small_dir, "documents", "doc_id", "text"):

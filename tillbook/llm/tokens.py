op8 (token_digests): encode without shuffling the documents

Symptom: Encoding 0.51 GB of documents wrote and read 685 MB of shuffle, 1.35 times the input.
Evidence: 335 MB of it were the documents themselves, moved only to meet the ids of their words. The requests to the word table took 167 MB and its answers 183 MB.
Fix: With the new encode(in_place=True), which token_digests uses, the answers are stored by block in the shared checkpoint folder and each block reads its own through Arrow where it is scanned. The corpus-wide word table is unchanged. Packing keeps the default, since the stored answers would add to its later disk peak.
Effect: at 0.6 GB of input CPU 423 -> 412 s, shuffle 0.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2295 -> 1838 s, shuffle 8.21 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 312 -> 249 s, shuffle 0.22 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -5,7 +5,8 @@ its chunks in a row, and each distinct chunk of the corpus has to be segmented o
 
 1. Each block of rows lists its distinct chunks and sends them to the shards that own them.
 2. Each shard segments the chunks that are new to its table and answers with their ids.
-3. Each block meets its answers and puts the ids at the positions of its chunks.
+3. Each block meets its answers and puts the ids at the positions of its chunks. For that, either
+   the block is shuffled too, or it stays in place and reads the answers that were stored for it.
 
 A frequent word travels once per block, so no word is a hot key. Everything is shuffled as
 compressed arrays, since one row per word would weigh ten times as much as the text.
@@ -15,10 +16,13 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count, pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,8 @@ from tillbook.llm import tables
 from tillbook.llm.arrays import Chunks, binary_array, bounds_of, bytes_of, hash_ranges, sums
 from tillbook.llm.piece_model import PieceModel
 from tillbook.llm.tasks import prepare_workers, shuffle_partitions, slices, with_text_results
+from tillbook.sources.folders import qualified
+from tillbook.sources.scratch import scratch_folder, short_lived_shuffles
 
 BLOCK_BYTES = 2**23
 
@@ -44,6 +50,7 @@ def encode(
     text: str = "text",
     with_ends: bool = True,
     block_bytes: int = BLOCK_BYTES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Add ``ids``: the pieces of each whole text, exactly as the sentencepiece library gives them.
 
@@ -51,6 +58,9 @@ def encode(
     row comes back, repeated ones too, and an input column ``ids`` is replaced. No rows give no
     rows. ``docs`` is read twice and must give the same rows both times. The table has one shard
     per shuffle partition.
+
+    With ``in_place`` no row is shuffled. The table's answers are then made during this call and
+    left in the shared checkpoint folder, which the tasks must be able to open through Arrow.
     """
     model.require_separable()
     prepare_workers(docs.sparkSession)
@@ -76,10 +86,19 @@ def encode(
         ids = _ids_by_position(model.chunks(_texts(batch, text)), answers, model, shards, with_ends)
         return pa.table(batch.append_column("ids", ids))
 
+    def fetch_ids(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+        for block, batch in blocks_of(batches):
+            chunks = model.chunks(_texts(batch, text))
+            answers = _fetch_answers(folder, block, chunks, model, shards)
+            ids = _ids_by_position(chunks, answers, model, shards, with_ends)
+            yield batch.append_column("ids", ids)
+
     requests = rows.mapInArrow(list_chunks, _CHUNK_LISTS_DDL).repartitionById(shards, "shard")
     answers = requests.mapInArrow(partial(_answers, model=model), _CHUNK_LISTS_DDL)
-    blocks = rows.mapInArrow(pack_rows, "block long, packed binary")
     schema = StructType([*rows.schema, StructField("ids", ArrayType(IntegerType()))])
+    if in_place:
+        return rows.mapInArrow(partial(fetch_ids, folder=_store_answers(answers)), schema)
+    blocks = rows.mapInArrow(pack_rows, "block long, packed binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(place_ids, schema)
 
 
@@ -116,7 +135,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = PieceModel.load()
     docs = tables.read(spark, data_dir, tables.DOCUMENTS).select("doc_id", "text")
-    return encode(docs, model).select(
+    return encode(docs, model, in_place=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         ids_sha256("ids").alias("ids_sha256"),
@@ -180,6 +199,31 @@ def _answers(batches: Iterable[pa.RecordBatch], model: PieceModel) -> Iterator[p
             yield pa.record_batch([requests["shard"], requests["block"], packed], _CHUNK_LISTS)
 
 
+def _store_answers(answers: DataFrame) -> str:
+    """Write the answers to a new shared folder, partitioned by block, and return its path."""
+    spark = answers.sparkSession
+    folder = qualified(spark, scratch_folder(spark, "answers"))
+    with short_lived_shuffles(spark):
+        answers.repartition("block").write.partitionBy("block").parquet(folder, compression="none")
+    return folder
+
+
+def _fetch_answers(
+    folder: str, block: int, chunks: Chunks, model: PieceModel, shards: int
+) -> pa.Table:
+    """The answers that were stored for a block.
+
+    There are none if it has no chunks, or if Spark has split the input in another way since, as it
+    may when executors come and go. Such a block answers its own requests.
+    """
+    file_system, path = FileSystem.from_uri(quote(f"{folder}/block={block}", safe=":/@"))
+    try:
+        return pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+    except FileNotFoundError:
+        own = _answers([_requests(block, chunks, shards)], model)
+        return pa.Table.from_batches(own, _CHUNK_LISTS)
+
+
 def _ids_by_position(
     chunks: Chunks, answers: pa.Table, model: PieceModel, shards: int, with_ends: bool
 ) -> pa.ListArray:
